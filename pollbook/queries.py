@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollbook.plans import checks, jobs, lookups, reports, store_reports
+from pollbook.session import run_folder
 from pollbook.sources.feeds import Feeds
 from pollbook.sources.store import CampaignStore
+from pollbook.streaming import intake as streams
+from pollbook.streaming import live
 
 _BUILT: dict[tuple[str, str], jobs.StoreRun] = {}
 _BUILD_LOCK = threading.Lock()
@@ -344,3 +347,61 @@ def check_max_length(spark, feed_dir):
 
 def check_enum_labels(spark, feed_dir):
     return checks.check_enum_labels(feeds_of(spark, feed_dir))
+
+
+# -- streaming -------------------------------------------------------------------------------
+
+def live_turnout_by_poll(spark, feed_dir):
+    """Running record and voter counts per poll over the turnout feed read as a stream."""
+    folder = run_folder(spark, "live-turnout")
+    stream = streams.read_feed_stream(spark, feed_dir, "turnout_feed")
+    return live.live_turnout_by_poll(spark, stream, f"{folder}/counts", f"{folder}/checkpoint")
+
+
+def _stream_into(spark, feed_dir, feed, table):
+    built = built_store(spark, feed_dir)
+    store = CampaignStore(spark).copy_from(built.store, leave_empty=(table,))
+    folder = run_folder(spark, f"stream-{feed}")
+    streams.stream_loads(streams.read_feed_stream(spark, feed_dir, feed), feed, store,
+                         built.context.feeds, [table], f"{folder}/checkpoint", feed,
+                         DEFAULT_LOAD_DATE)
+    return store
+
+
+def streaming_turnout_intake(spark, feed_dir):
+    """Participation loaded from the turnout feed as a stream, against the built store."""
+    store = _stream_into(spark, feed_dir, "turnout_feed", "people_elections")
+    return store.table("people_elections").select("passport_number", "elections_id")
+
+
+def streaming_tally_intake(spark, feed_dir):
+    """Results loaded from the tally feed as a stream; the first count of a pair is kept."""
+    store = _stream_into(spark, feed_dir, "tally_feed", "political_campaign_elections")
+    return store.table("political_campaign_elections").select(
+        "political_campaign_id", "elections_id", "number_of_votes_for_candidates")
+
+
+def streaming_donation_intake(spark, feed_dir):
+    """Donors, incomes and donations loaded from the donation feed as a stream."""
+    feeds = feeds_of(spark, feed_dir)
+    store = jobs.new_store(spark, feeds)
+    folder = run_folder(spark, "stream-donations")
+    origin = f"{folder}/income-origin"
+
+    def remember(run, batch_id):
+        result = run.context.results.get("finances_income")
+        if result is not None:
+            (result.accepted.select("donation_ref", "finances_income_id")
+             .write.mode("append").parquet(origin))
+
+    streams.stream_loads(streams.read_feed_stream(spark, feed_dir, "donation_feed"),
+                         "donation_feed", store, feeds, jobs.DONATION_TABLES,
+                         f"{folder}/checkpoint", "donations", DEFAULT_LOAD_DATE,
+                         after_batch=remember, drop_copies=True)
+    links = store.table("finances_campaign_donors")
+    incomes = spark.read.parquet(origin).withColumnRenamed("finances_income_id", "financial_income_id")
+    donors = store.table("campaign_donors").select(
+        F.col("campaign_donors_id").alias("campaign_donor_id"), "bank_book_number")
+    return (links.join(incomes, "financial_income_id").join(donors, "campaign_donor_id", "left")
+            .select("donation_ref", "financial_income_id", "campaign_donor_id",
+                    "bank_book_number", "amount_of_income"))

@@ -87,10 +87,14 @@ class CampaignStore:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl}) "
                        f"USING parquet LOCATION '{self.location}/tables-{run}/{table}'")
 
-    def copy_from(self, other: "CampaignStore", with_audit: bool = True) -> "CampaignStore":
-        """Recreate this dataset holding the rows of ``other``'s model tables."""
+    def copy_from(self, other: "CampaignStore", with_audit: bool = True,
+                  leave_empty: tuple[str, ...] = ()) -> "CampaignStore":
+        """Recreate this dataset holding the rows of ``other``'s model tables, except the
+        tables in ``leave_empty``."""
         self.rebuild(with_audit)
         for t in LOAD_ORDER:
+            if t in leave_empty:
+                continue
             rows = other.table(t)
             cols = TABLES[t].column_names + ([AUDIT_COLUMN] if with_audit else [])
             rows.select(*cols).write.insertInto(self.name(t))

@@ -1,0 +1,6 @@
+"""Structured Streaming jobs: feeds arriving as files, loaded micro-batch by micro-batch."""
+
+from pollbook.streaming.intake import stream_loads
+from pollbook.streaming.live import live_turnout_by_poll
+
+__all__ = ["live_turnout_by_poll", "stream_loads"]
