@@ -102,7 +102,7 @@ def run_loads(store: CampaignStore, feeds: Feeds, tables: Sequence[str],
     """
     run_id = run_id or uuid.uuid4().hex
     done = store.logged(run_id)
-    ctx = LoadContext(store, feeds, load_date)
+    ctx = LoadContext(store, feeds, load_date, run_id=run_id)
     outcomes: dict[str, LoadOutcome] = {}
 
     def one(table: str) -> LoadOutcome:

@@ -72,6 +72,7 @@ class LoadContext:
     feeds: Feeds
     load_date: str | None = None
     results: dict[str, LoadResult] = field(default_factory=dict)
+    run_id: str = "adhoc"
 
     def table(self, name: str) -> DataFrame:
         return self.store.table(name)
@@ -188,7 +189,7 @@ def load_income(ctx: LoadContext) -> LoadResult:
 
 def load_donations(ctx: LoadContext) -> LoadResult:
     """Links each income created in this run to the one donor with its bank book number."""
-    incomes = ctx.results["finances_income"].accepted.select(
+    incomes = ctx.store.income_origin(ctx.run_id).select(
         F.col("donation_ref").alias("ref"), F.col("finances_income_id").alias("financial_income_id"))
     d = ctx.feeds.records("donation_feed").select(
         F.col("donation_ref").alias("ref"), "bank_book_number", "amount_of_income")
@@ -613,10 +614,18 @@ class LoadOutcome:
 
 
 def run_load(ctx: LoadContext, table: str) -> LoadOutcome:
-    """Run one load: quarantine its rejects, validate and append its rows."""
+    """Run one load: quarantine its rejects, validate and append its rows.
+
+    Rejects are materialised first, outside the lock that serialises appends to the shared
+    quarantine table, so that concurrent loads compute them in parallel.
+    """
     result = LOAD_BY_TABLE[table](ctx)
-    ctx.store.quarantine(result.rejects, ctx.load_date)
-    rejected = result.rejects.select("record_ref").distinct().count()
+    rejects = ctx.stage(result.rejects, f"{table}-rejects")
+    ctx.store.quarantine(rejects, ctx.load_date)
+    rejected = rejects.select("record_ref").distinct().count()
     appended = ctx.store.append(table, result.accepted, ctx.load_date)
+    if table == "finances_income":
+        ctx.store.record_income_origin(result.accepted, ctx.run_id)
+    result = LoadResult(result.table, result.feed, result.accepted, rejects)
     ctx.results[table] = result
     return LoadOutcome(table, appended, rejected, result)

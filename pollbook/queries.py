@@ -386,20 +386,12 @@ def streaming_donation_intake(spark, feed_dir):
     feeds = feeds_of(spark, feed_dir)
     store = jobs.new_store(spark, feeds)
     folder = run_folder(spark, "stream-donations")
-    origin = f"{folder}/income-origin"
-
-    def remember(run, batch_id):
-        result = run.context.results.get("finances_income")
-        if result is not None:
-            (result.accepted.select("donation_ref", "finances_income_id")
-             .write.mode("append").parquet(origin))
-
     streams.stream_loads(streams.read_feed_stream(spark, feed_dir, "donation_feed"),
                          "donation_feed", store, feeds, jobs.DONATION_TABLES,
-                         f"{folder}/checkpoint", "donations", DEFAULT_LOAD_DATE,
-                         after_batch=remember, drop_copies=True)
+                         f"{folder}/checkpoint", "donations", DEFAULT_LOAD_DATE, drop_copies=True)
     links = store.table("finances_campaign_donors")
-    incomes = spark.read.parquet(origin).withColumnRenamed("finances_income_id", "financial_income_id")
+    incomes = store.table("income_origin").select(
+        F.col("finances_income_id").alias("financial_income_id"), "donation_ref")
     donors = store.table("campaign_donors").select(
         F.col("campaign_donors_id").alias("campaign_donor_id"), "bank_book_number")
     return (links.join(incomes, "financial_income_id").join(donors, "campaign_donor_id", "left")

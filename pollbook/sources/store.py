@@ -26,6 +26,11 @@ QUARANTINE_SCHEMA = StructType([
     StructField("load_date", DateType()),
 ])
 
+INCOME_ORIGIN_SCHEMA = StructType([
+    StructField("finances_income_id", LongType()), StructField("donation_ref", LongType()),
+    StructField("run_id", StringType()),
+])
+
 LOAD_LOG_SCHEMA = StructType([
     StructField("run_id", StringType()), StructField("table_name", StringType()),
     StructField("appended_rows", LongType()), StructField("rejected_rows", LongType()),
@@ -80,6 +85,7 @@ class CampaignStore:
                 f"USING parquet LOCATION '{self.location}/tables-{run}/{t}'")
         self._create_side_table("quarantine", QUARANTINE_SCHEMA, run)
         self._create_side_table("load_log", LOAD_LOG_SCHEMA, run)
+        self._create_side_table("income_origin", INCOME_ORIGIN_SCHEMA, run)
         return self
 
     def _create_side_table(self, table: str, schema: StructType, run: str) -> None:
@@ -171,6 +177,17 @@ class CampaignStore:
                            stamp.alias("load_date")).write.insertInto(self.name("quarantine"))
             self.spark.catalog.refreshTable(self.name("quarantine"))
 
+    def record_income_origin(self, incomes: DataFrame, run_id: str) -> None:
+        """Remember which donation record each new income came from, for this run."""
+        with self._side_lock:
+            incomes.select("finances_income_id", "donation_ref", F.lit(run_id).alias("run_id")
+                           ).write.insertInto(self.name("income_origin"))
+            self.spark.catalog.refreshTable(self.name("income_origin"))
+
+    def income_origin(self, run_id: str) -> DataFrame:
+        return (self.table("income_origin").filter(F.col("run_id") == run_id)
+                .select("finances_income_id", "donation_ref"))
+
     def log_load(self, run_id: str, table: str, appended: int, rejected: int,
                  load_date: str | None, feed_day: str | None = None) -> None:
         row = [(run_id, table, int(appended), int(rejected), load_date, feed_day)]
