@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,12 +38,19 @@ def turnout_poll_counts(stream: DataFrame) -> DataFrame:
 
 def live_turnout_by_poll(spark: SparkSession, stream: DataFrame, output: str,
                          checkpoint: str) -> DataFrame:
-    """Drain ``stream`` into running counts; each micro-batch rewrites the current totals
-    at ``output``. Returns the totals after the last micro-batch."""
+    """Drain ``stream`` into running counts and return the totals after the last micro-batch.
+
+    Each micro-batch appends its complete totals to ``output`` under its batch id; a batch
+    id already written (a micro-batch replayed after a restart) is not written again, and
+    nothing under ``output`` is ever deleted.
+    """
     counts = turnout_poll_counts(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        if batch_id <= _latest_batch(spark, output):
+            return
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").partitionBy("batch_id").parquet(output))
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint)
@@ -50,15 +58,19 @@ def live_turnout_by_poll(spark: SparkSession, stream: DataFrame, output: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if query.lastProgress is None and not _exists(spark, output):
-        counts_schema = "district_key string, street_key string, voting_date date, records bigint, voters bigint"
-        spark.createDataFrame([], counts_schema).write.parquet(output)
-    return spark.read.parquet(output)
+    latest = _latest_batch(spark, output)
+    if latest < 0:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return spark.read.parquet(output).filter(F.col("batch_id") == latest).drop("batch_id")
+
+
+COUNTS_SCHEMA = "district_key string, street_key string, voting_date date, records bigint, voters bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _latest_batch(spark: SparkSession, output: str) -> int:
     try:
-        spark.read.parquet(path)
-        return True
-    except Exception:
-        return False
+        snapshots = spark.read.parquet(output)
+    except AnalysisException:
+        return -1
+    value = snapshots.select(F.max("batch_id")).first()[0]
+    return -1 if value is None else int(value)
