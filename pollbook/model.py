@@ -44,6 +44,7 @@ class Column:
     not_null: bool = False
     max_length: int | None = None
     labels: tuple[str, ...] | None = None
+    default: object = None  # value of the column when a batch omits it
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,8 @@ def _add(spec: TableSpec) -> None:
 _add(TableSpec(
     "campaign_donors",
     (_id("campaign_donors_id"), Column("bank_book_number", LongType(), not_null=True),
-     _text("name", 20), _text("surname", 20, not_null=False), _label("type_of_donor", DONOR_TYPES)),
+     _text("name", 20), Column("surname", StringType(), max_length=20, default=COMPANY_SURNAME),
+     _label("type_of_donor", DONOR_TYPES)),
     primary_key=("campaign_donors_id",), serial="campaign_donors_id", audit_not_null=True))
 _add(TableSpec(
     "finances_income",

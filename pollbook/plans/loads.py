@@ -16,6 +16,7 @@ run appended.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -73,10 +74,23 @@ class LoadContext:
     load_date: str | None = None
     results: dict[str, LoadResult] = field(default_factory=dict)
     run_id: str = "adhoc"
+    _records: dict[str, DataFrame] = field(default_factory=dict)
+    _records_lock: threading.Lock = field(default_factory=threading.Lock)
+    _feed_locks: dict[str, threading.Lock] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return self.store.table(name)
 
+    def records(self, feed: str) -> DataFrame:
+        """Distinct records of a feed, materialised once per run and shared by its loads,
+        so the shuffle that removes copies runs once per feed instead of once per load."""
+        with self._records_lock:
+            lock = self._feed_locks.setdefault(feed, threading.Lock())
+        with lock:
+            if feed not in self._records:
+                self._records[feed] = self.stage(self.feeds.records(feed), f"{feed}-records")
+            return self._records[feed]
+
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         return self.store.stage(df, label)
 
@@ -155,7 +169,7 @@ def _name_keys(prefix: str, name: str, surname: str | None = None) -> list[Colum
 
 def load_donors(ctx: LoadContext) -> LoadResult:
     """New donors: individuals keyed by name and surname, legal entities by name alone."""
-    d = ctx.feeds.records("donation_feed").select(
+    d = ctx.records("donation_feed").select(
         F.col("donation_ref").alias("ref"), "bank_book_number",
         clean("donor_name").alias("name"), clean("donor_surname").alias("surname"),
         clean("type_of_donor").alias("type_of_donor"))
@@ -179,7 +193,7 @@ def load_donors(ctx: LoadContext) -> LoadResult:
 
 def load_income(ctx: LoadContext) -> LoadResult:
     """One income per donation record with a valid income type; never guarded."""
-    d = ctx.feeds.records("donation_feed").select(
+    d = ctx.records("donation_feed").select(
         F.col("donation_ref").alias("ref"), clean("type_of_income").alias("type_of_income"))
     ok, rejects = _split(d, ctx, "finances_income", "donation_feed",
                          *_required_label("type_of_income", INCOME_TYPES))
@@ -191,7 +205,7 @@ def load_donations(ctx: LoadContext) -> LoadResult:
     """Links each income created in this run to the one donor with its bank book number."""
     incomes = ctx.store.income_origin(ctx.run_id).select(
         F.col("donation_ref").alias("ref"), F.col("finances_income_id").alias("financial_income_id"))
-    d = ctx.feeds.records("donation_feed").select(
+    d = ctx.records("donation_feed").select(
         F.col("donation_ref").alias("ref"), "bank_book_number", "amount_of_income")
     d = d.join(incomes, "ref")
     donors = ctx.table("campaign_donors").select("bank_book_number", "campaign_donors_id")
@@ -216,7 +230,7 @@ def load_donations(ctx: LoadContext) -> LoadResult:
 # -- parties, candidates, campaigns ------------------------------------------------------
 
 def load_parties(ctx: LoadContext) -> LoadResult:
-    c = ctx.feeds.records("campaign_feed").select(
+    c = ctx.records("campaign_feed").select(
         F.col("filing_ref").alias("ref"), clean("party_name").alias("name"))
     c = c.withColumn("name_key", F.upper("name"))
     ok, rejects = _split(c, ctx, "political_party", "campaign_feed", *_required_text("name", 45))
@@ -227,7 +241,7 @@ def load_parties(ctx: LoadContext) -> LoadResult:
 
 
 def _candidate_rows(ctx: LoadContext) -> DataFrame:
-    c = ctx.feeds.records("campaign_feed").select(
+    c = ctx.records("campaign_feed").select(
         F.col("filing_ref").alias("ref"), clean("candidate_name").alias("name"),
         clean("candidate_surname").alias("surname"), clean("gender").alias("gender"),
         F.col("date_of_birth").alias("dob_text"), parse_date("date_of_birth").alias("date_of_birth"))
@@ -257,7 +271,7 @@ def candidate_batch(ctx: LoadContext) -> DataFrame:
 
 
 def load_campaigns(ctx: LoadContext) -> LoadResult:
-    c = ctx.feeds.records("campaign_feed").select(
+    c = ctx.records("campaign_feed").select(
         F.col("filing_ref").alias("ref"), name_key("party_name").alias("party_key"),
         *_name_keys("cand", "candidate_name", "candidate_surname"))
     c = left_lookup(c, ix.party_index(ctx.store), ["party_key"])
@@ -275,7 +289,7 @@ def load_campaigns(ctx: LoadContext) -> LoadResult:
 # -- addresses ----------------------------------------------------------------------------
 
 def _load_named(ctx: LoadContext, table: str, name_col: str, feed_col: str) -> LoadResult:
-    a = ctx.feeds.records("address_feed").select(
+    a = ctx.records("address_feed").select(
         F.col("address_ref").alias("ref"), clean(feed_col).alias(name_col))
     a = a.withColumn("name_key", F.upper(name_col))
     ok, rejects = _split(a, ctx, table, "address_feed",
@@ -296,7 +310,7 @@ def load_cities(ctx: LoadContext) -> LoadResult:
 
 def load_districts(ctx: LoadContext) -> LoadResult:
     """One candidate per district name, from its lowest address reference."""
-    a = ctx.feeds.records("address_feed").select(
+    a = ctx.records("address_feed").select(
         F.col("address_ref").alias("ref"), clean("district_name").alias("district_name"),
         name_key("district_name").alias("district_key"),
         clean("postcode_number").alias("postcode_number"), name_key("city_name").alias("city_key"))
@@ -322,7 +336,7 @@ def load_districts(ctx: LoadContext) -> LoadResult:
 
 
 def load_district_streets(ctx: LoadContext) -> LoadResult:
-    a = ctx.feeds.records("address_feed").select(
+    a = ctx.records("address_feed").select(
         F.col("address_ref").alias("ref"), name_key("district_name").alias("district_key"),
         name_key("street_name").alias("street_key"))
     districts = ctx.table("district").select(name_key("district_name").alias("district_key"),
@@ -339,7 +353,7 @@ def load_district_streets(ctx: LoadContext) -> LoadResult:
 
 
 def load_addresses(ctx: LoadContext) -> LoadResult:
-    a = ctx.feeds.records("address_feed").select(
+    a = ctx.records("address_feed").select(
         F.col("address_ref").alias("ref"), name_key("district_name").alias("district_key"),
         name_key("street_name").alias("street_key"),
         clean("building_number").alias("building_number"),
@@ -364,7 +378,7 @@ def _address_keys() -> list[Column]:
 
 
 def load_voters(ctx: LoadContext) -> LoadResult:
-    v = ctx.feeds.records("voter_feed").select(
+    v = ctx.records("voter_feed").select(
         F.col("registration_ref").alias("ref"), "passport_number",
         clean("name").alias("name"), clean("surname").alias("surname"),
         F.col("date_of_birth").alias("dob_text"), parse_date("date_of_birth").alias("date_of_birth"),
@@ -391,7 +405,7 @@ def load_voters(ctx: LoadContext) -> LoadResult:
 
 
 def load_elections(ctx: LoadContext) -> LoadResult:
-    p = ctx.feeds.records("poll_feed").select(
+    p = ctx.records("poll_feed").select(
         F.col("poll_ref").alias("ref"), *_address_keys(),
         F.col("voting_date").alias("date_text"), parse_date("voting_date").alias("voting_date"),
         "number_of_people_who_voted", clean("type_of_votes").alias("type_of_votes"))
@@ -422,7 +436,7 @@ def load_participation(ctx: LoadContext) -> LoadResult:
     come from distinct (passport, poll) tuples, so repeated turnout rows of one voter and
     a hot poll shrink before the fan-out to elections.
     """
-    t = ctx.feeds.records("turnout_feed").select(
+    t = ctx.records("turnout_feed").select(
         F.col("turnout_ref").alias("ref"), "passport_number", *_poll_keys())
     people = ctx.table("people_info").select("passport_number").distinct().withColumn(
         "voter_known", F.lit(True))
@@ -451,7 +465,7 @@ def _campaign_keys() -> list[Column]:
 
 
 def load_results(ctx: LoadContext) -> LoadResult:
-    t = ctx.feeds.records("tally_feed").select(
+    t = ctx.records("tally_feed").select(
         F.col("tally_ref").alias("ref"), *_campaign_keys(), *_poll_keys(),
         F.col("number_of_votes").alias("number_of_votes_for_candidates"))
     t = ix.lookup_campaign(t, ix.campaign_index(ctx.store))
@@ -473,7 +487,7 @@ def load_results(ctx: LoadContext) -> LoadResult:
 # -- volunteers, shifts and events ---------------------------------------------------------
 
 def load_volunteers(ctx: LoadContext) -> LoadResult:
-    v = ctx.feeds.records("volunteer_feed").select(
+    v = ctx.records("volunteer_feed").select(
         F.col("volunteer_ref").alias("ref"), clean("name").alias("name"),
         clean("surname").alias("surname"), F.col("date_of_birth").alias("dob_text"),
         parse_date("date_of_birth").alias("date_of_birth"), clean("gender").alias("gender"),
@@ -493,7 +507,7 @@ def load_volunteers(ctx: LoadContext) -> LoadResult:
 
 
 def _shifts(ctx: LoadContext, kind: str) -> DataFrame:
-    return ctx.feeds.records("shift_feed").filter(clean("shift_kind") == kind)
+    return ctx.records("shift_feed").filter(clean("shift_kind") == kind)
 
 
 def _times() -> list[Column]:
@@ -523,7 +537,7 @@ def load_election_shifts(ctx: LoadContext) -> LoadResult:
 
 def load_events(ctx: LoadContext) -> LoadResult:
     """Events from the rally feed, appended only while the events table is empty."""
-    r = ctx.feeds.records("rally_feed").select(
+    r = ctx.records("rally_feed").select(
         F.col("rally_ref").alias("ref"), clean("type_of_event").alias("type_of_event"),
         "number_of_spectators", "number_of_mentions_on_social_networks",
         "number_of_mentions_on_television", F.col("date_of_events").alias("date_text"),
@@ -561,7 +575,7 @@ def load_event_shifts(ctx: LoadContext) -> LoadResult:
 
 
 def load_event_campaigns(ctx: LoadContext) -> LoadResult:
-    r = ctx.feeds.records("rally_feed").select(
+    r = ctx.records("rally_feed").select(
         F.col("rally_ref").alias("ref"), *_campaign_keys(),
         F.col("date_of_events").alias("date_text"), parse_date("date_of_events").alias("event_day"))
     r = ix.lookup_campaign(r, ix.campaign_index(ctx.store))

@@ -38,6 +38,17 @@ LOAD_LOG_SCHEMA = StructType([
 ])
 
 
+def with_defaults(rows: DataFrame, spec) -> DataFrame:
+    """Fill columns that ``rows`` omits with their declared default (NULL if none).
+
+    Only absent columns are filled: a column that is present keeps its NULLs.
+    """
+    for c in spec.columns:
+        if c.name not in rows.columns:
+            rows = rows.withColumn(c.name, F.lit(c.default).cast(c.dtype))
+    return rows
+
+
 class BatchRejected(Exception):
     """A batch broke at least one rule; nothing was written."""
 
@@ -152,6 +163,7 @@ class CampaignStore:
         from pollbook.operators.constraints import batch_violations
 
         spec = TABLES[table]
+        rows = with_defaults(rows, spec)
         violations = batch_violations(rows, spec, self)
         found = violations.count()
         if found:

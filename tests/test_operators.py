@@ -80,3 +80,17 @@ def test_key_rules(spark):
     parents = spark.createDataFrame([(1,)], "p long")
     assert [r.value for r in foreign_key(refs, "t", "p", parents, "p").collect()] == ["9"]
     assert check(refs, "t", "c", F.col("p") < 5, F.col("p")).count() == 1
+
+
+def test_omitted_column_takes_default_but_null_stays(spark):
+    from pollbook.model import TABLES
+    from pollbook.sources.store import with_defaults
+
+    spec = TABLES["campaign_donors"]
+    omitted = spark.createDataFrame([(1, 5, "Firm", "legal entity")],
+                                    "campaign_donors_id long, bank_book_number long, name string, type_of_donor string")
+    assert with_defaults(omitted, spec).first().surname == "This is a company"
+    explicit = spark.createDataFrame([(1, 5, "Firm", None, "legal entity")],
+                                     "campaign_donors_id long, bank_book_number long, name string, surname string, "
+                                     "type_of_donor string")
+    assert with_defaults(explicit, spec).first().surname is None
