@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollbook.model import LOAD_ORDER
-from pollbook.plans.loads import LoadContext, LoadOutcome, run_load
+from pollbook.plans.loads import LoadContext, LoadOutcome, run_load, shared_feeds
 from pollbook.sources.feeds import FEEDS, Feeds
 from pollbook.sources.store import CampaignStore
 
@@ -102,7 +102,7 @@ def run_loads(store: CampaignStore, feeds: Feeds, tables: Sequence[str],
     """
     run_id = run_id or uuid.uuid4().hex
     done = store.logged(run_id)
-    ctx = LoadContext(store, feeds, load_date, run_id=run_id)
+    ctx = LoadContext(store, feeds, load_date, run_id=run_id, shared_feeds=shared_feeds(tables))
     outcomes: dict[str, LoadOutcome] = {}
 
     def one(table: str) -> LoadOutcome:

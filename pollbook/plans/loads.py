@@ -77,13 +77,19 @@ class LoadContext:
     _records: dict[str, DataFrame] = field(default_factory=dict)
     _records_lock: threading.Lock = field(default_factory=threading.Lock)
     _feed_locks: dict[str, threading.Lock] = field(default_factory=dict)
+    shared_feeds: frozenset[str] = frozenset()
 
     def table(self, name: str) -> DataFrame:
         return self.store.table(name)
 
     def records(self, feed: str) -> DataFrame:
-        """Distinct records of a feed, materialised once per run and shared by its loads,
-        so the shuffle that removes copies runs once per feed instead of once per load."""
+        """Distinct records of a feed.
+
+        A feed that several loads of the run read (``shared_feeds``) is materialised once
+        and shared, so the shuffle that removes copies runs once per feed, not per load.
+        """
+        if feed not in self.shared_feeds:
+            return self.feeds.records(feed)
         with self._records_lock:
             lock = self._feed_locks.setdefault(feed, threading.Lock())
         with lock:
@@ -618,6 +624,25 @@ LOADS: tuple[tuple[str, Callable[[LoadContext], LoadResult]], ...] = (
 
 LOAD_BY_TABLE = dict(LOADS)
 
+# The feed each load reads its records from.
+FEED_OF_LOAD: dict[str, str] = {
+    "campaign_donors": "donation_feed", "finances_income": "donation_feed",
+    "finances_campaign_donors": "donation_feed", "political_party": "campaign_feed",
+    "candidates": "campaign_feed", "political_campaign": "campaign_feed",
+    "street": "address_feed", "city": "address_feed", "district": "address_feed",
+    "district_street": "address_feed", "registration_info": "address_feed",
+    "people_info": "voter_feed", "elections": "poll_feed", "people_elections": "turnout_feed",
+    "political_campaign_elections": "tally_feed", "campaign_volunteers": "volunteer_feed",
+    "elections_campaign_volunteers": "shift_feed", "events": "rally_feed",
+    "campaign_volunteers_events": "shift_feed", "events_campaign": "rally_feed",
+}
+
+
+def shared_feeds(tables: Sequence[str]) -> frozenset[str]:
+    """Feeds read by more than one of ``tables``' loads."""
+    feeds = [FEED_OF_LOAD[t] for t in tables]
+    return frozenset(f for f in feeds if feeds.count(f) > 1)
+
 
 @dataclass
 class LoadOutcome:
