@@ -320,7 +320,10 @@ def load_districts(ctx: LoadContext) -> LoadResult:
         F.col("address_ref").alias("ref"), clean("district_name").alias("district_name"),
         name_key("district_name").alias("district_key"),
         clean("postcode_number").alias("postcode_number"), name_key("city_name").alias("city_key"))
-    cand = first_per_key(a, ["district_key"], ["ref"])
+    # Records without a district name form one group, as NULLs do in SQL grouping.
+    a = a.withColumn("__unnamed", F.col("district_key").isNull()).withColumn(
+        "__name", F.coalesce(F.col("district_key"), F.lit("")))
+    cand = first_per_key(a, ["__unnamed", "__name"], ["ref"]).drop("__unnamed", "__name")
     cities = ctx.table("city").select(name_key("city_name").alias("city_key"), "city_id")
     cand = match_counts(cand, cities, ["city_key"], "city_id", "city")
     stored = ctx.table("district")

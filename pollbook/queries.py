@@ -256,6 +256,11 @@ def campaign_activity_summary(spark, feed_dir):
     return store_reports.campaign_activity_summary(built_store(spark, feed_dir).store)
 
 
+def volunteer_coverage_by_district(spark, feed_dir):
+    """Elections per district and the share that had at least one volunteer shift."""
+    return store_reports.volunteer_coverage_by_district(built_store(spark, feed_dir).store)
+
+
 # -- reports over the feeds ----------------------------------------------------------------
 
 def voters_per_district(spark, feed_dir):

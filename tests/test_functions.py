@@ -1,3 +1,5 @@
+"""Parsing and name keys. All values below are made up for the test, malformed ones on purpose."""
+
 import datetime as dt
 
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Operators and rule checks on small rows made up for the test."""
+
 from pyspark.sql import functions as F
 
 from pollbook.model import TABLES

@@ -130,3 +130,10 @@ def test_store_reports_on_built_rows(spark):
     recon = sorted(tuple(r) for r in sr.turnout_reconciliation(store).collect())
     assert recon == [(1, 5, 0, 5), (2, 3, 0, 3)]
     assert sorted(r.elections_id for r in sr.elections_without_volunteers(store).collect()) == [1, 2]
+    put("campaign_volunteers", [(1, "V", "W", dt.date(1990, 1, 1), "male", None, None, 1)],
+        "campaign_volunteers_id long, name string, surname string, date_of_birth date, gender string, "
+        "roles string, phone_number string, political_campaign_id long")
+    put("elections_campaign_volunteers", [(2, 1, dt.datetime(2021, 2, 1, 8), dt.datetime(2021, 2, 1, 9))],
+        "elections_id long, campaign_volunteers_id long, start_time timestamp_ntz, end_time timestamp_ntz")
+    coverage = [tuple(r) for r in sr.volunteer_coverage_by_district(store).collect()]
+    assert coverage == [(1, "D", 2, 1, 0.5)]
