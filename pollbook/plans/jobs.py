@@ -72,10 +72,15 @@ class StoreRun:
     store: CampaignStore
     context: LoadContext
     outcomes: dict[str, LoadOutcome]
+    seeded: dict[str, int] | None = None
 
     def summary(self, tables: Sequence[str] | None = None, with_rejects: bool = True) -> DataFrame:
+        """Rows appended and records rejected per table; appended rows include the
+        reference rows copied into a new dataset."""
         names = list(tables or LOAD_ORDER)
-        rows = [(t, self.outcomes[t].appended, self.outcomes[t].rejected) for t in names]
+        seeded = self.seeded or {}
+        rows = [(t, seeded.get(t, 0) + self.outcomes[t].appended, self.outcomes[t].rejected)
+                for t in names]
         df = self.store.spark.createDataFrame(rows, SUMMARY_SCHEMA)
         return df if with_rejects else df.drop("rejected_rows")
 
@@ -123,7 +128,10 @@ def rebuild(spark: SparkSession, feeds: Feeds, load_date: str | None = None,
             with_audit: bool = True, store: CampaignStore | None = None) -> StoreRun:
     """Full refresh: new dataset, seed tables, then all twenty loads parents first."""
     store = new_store(spark, feeds, with_audit, store)
-    return run_loads(store, feeds, LOAD_ORDER, load_date)
+    seeded = {t: store.table(t).count() for t in SEED_TABLES}
+    run = run_loads(store, feeds, LOAD_ORDER, load_date)
+    run.seeded = seeded
+    return run
 
 
 def replay(run: StoreRun, load_date: str | None = None) -> StoreRun:
