@@ -64,6 +64,9 @@ class TableSpec:
     checks: tuple[Check, ...] = ()
     serial: str | None = None
     audit_not_null: bool = False
+    # Columns the stored table is bucketed on: the keys that guards and key checks join on,
+    # so those joins shuffle only the new batch, never the stored rows.
+    buckets_on: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -116,11 +119,13 @@ _add(TableSpec(
     (_id("campaign_donors_id"), Column("bank_book_number", LongType(), not_null=True),
      _text("name", 20), Column("surname", StringType(), max_length=20, default=COMPANY_SURNAME),
      _label("type_of_donor", DONOR_TYPES)),
-    primary_key=("campaign_donors_id",), serial="campaign_donors_id", audit_not_null=True))
+    primary_key=("campaign_donors_id",), serial="campaign_donors_id", audit_not_null=True,
+    buckets_on=("campaign_donors_id",)))
 _add(TableSpec(
     "finances_income",
     (_id("finances_income_id"), _label("type_of_income", INCOME_TYPES)),
-    primary_key=("finances_income_id",), serial="finances_income_id", audit_not_null=True))
+    primary_key=("finances_income_id",), serial="finances_income_id", audit_not_null=True,
+    buckets_on=("finances_income_id",)))
 _add(TableSpec(
     "finances_campaign_donors",
     (Column("financial_income_id", LongType(), not_null=True), _ref("campaign_donor_id"),
@@ -129,7 +134,7 @@ _add(TableSpec(
     foreign_keys={"financial_income_id": ("finances_income", "finances_income_id"),
                   "campaign_donor_id": ("campaign_donors", "campaign_donors_id")},
     checks=(Check("positive_income", "amount_of_income", "amount_of_income > 0"),),
-    audit_not_null=True))
+    audit_not_null=True, buckets_on=("financial_income_id",)))
 _add(TableSpec(
     "candidates",
     (_id("candidates_id"), _text("name", 20), _text("surname", 20), _label("gender", GENDERS),
@@ -176,7 +181,8 @@ _add(TableSpec(
      Column("date_of_birth", DateType(), not_null=True), _label("gender", GENDERS),
      _ref("registration_id")),
     primary_key=("passport_number",),
-    foreign_keys={"registration_id": ("registration_info", "registration_id")}))
+    foreign_keys={"registration_id": ("registration_info", "registration_id")},
+    buckets_on=("passport_number",)))
 _add(TableSpec(
     "elections",
     (_id("elections_id"), _ref("address_id"), Column("voting_date", DateType(), not_null=True),
@@ -190,7 +196,8 @@ _add(TableSpec(
     "people_elections",
     (_ref("passport_number"), _ref("elections_id")),
     foreign_keys={"passport_number": ("people_info", "passport_number"),
-                  "elections_id": ("elections", "elections_id")}))
+                  "elections_id": ("elections", "elections_id")},
+    buckets_on=("passport_number", "elections_id")))
 _add(TableSpec(
     "political_campaign_elections",
     (Column("political_campaign_id", LongType(), not_null=True),
@@ -198,7 +205,8 @@ _add(TableSpec(
      Column("number_of_votes_for_candidates", IntegerType())),
     primary_key=("political_campaign_id", "elections_id"),
     foreign_keys={"political_campaign_id": ("political_campaign", "political_campaign_id"),
-                  "elections_id": ("elections", "elections_id")}))
+                  "elections_id": ("elections", "elections_id")},
+    buckets_on=("political_campaign_id", "elections_id")))
 _add(TableSpec(
     "campaign_volunteers",
     (_id("campaign_volunteers_id"), _text("name", 20), _text("surname", 20),
@@ -216,7 +224,8 @@ _add(TableSpec(
      Column("end_time", TimestampNTZType(), not_null=True)),
     primary_key=("elections_id", "campaign_volunteers_id"),
     foreign_keys={"elections_id": ("elections", "elections_id"),
-                  "campaign_volunteers_id": ("campaign_volunteers", "campaign_volunteers_id")}))
+                  "campaign_volunteers_id": ("campaign_volunteers", "campaign_volunteers_id")},
+    buckets_on=("elections_id", "campaign_volunteers_id")))
 _add(TableSpec(
     "events",
     (_id("events_id"), _label("type_of_event", EVENT_TYPES, not_null=False),
@@ -231,7 +240,8 @@ _add(TableSpec(
      Column("start_time", TimestampNTZType(), not_null=True),
      Column("end_time", TimestampNTZType(), not_null=True)),
     foreign_keys={"events_id": ("events", "events_id"),
-                  "campaign_volunteers_id": ("campaign_volunteers", "campaign_volunteers_id")}))
+                  "campaign_volunteers_id": ("campaign_volunteers", "campaign_volunteers_id")},
+    buckets_on=("events_id", "campaign_volunteers_id")))
 _add(TableSpec(
     "events_campaign",
     (Column("events_id", LongType(), not_null=True),

@@ -75,40 +75,46 @@ def not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     return out if out is not None else _empty(df)
 
 
-def _key_counts(df: DataFrame, existing: DataFrame | None, cols: list[str]) -> DataFrame:
-    """Per key: rows in the batch and rows stored, from one aggregation over both."""
-    batch = df.select(*cols, F.lit(1).alias("__new"), F.lit(0).alias("__old"))
-    if existing is not None:
-        stored = existing.select(*cols, F.lit(0).alias("__new"), F.lit(1).alias("__old"))
-        batch = batch.unionByName(stored)
-    return batch.groupBy(*cols).agg(F.sum("__new").alias("in_batch"), F.sum("__old").alias("stored"))
-
-
 def primary_key(df: DataFrame, existing: DataFrame | None, table: str,
                 columns: Sequence[str]) -> DataFrame:
-    """Key values that are NULL, repeated in the batch, or already stored."""
+    """Key values that are NULL, repeated in the batch, or already stored.
+
+    The stored table is only probed with a semi-join on its key columns; when it is
+    bucketed on them, only the batch is shuffled.
+    """
     cols = list(columns)
     key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in cols])
     any_null = F.lit(False)
     for c in cols:
         any_null = any_null | F.col(c).isNull()
-    counts = _key_counts(df, existing, cols).filter(F.col("in_batch") > 0)
+    keyed = df.select(*cols)
+    counts = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     name = (F.when(any_null, F.lit("primary_key_null"))
-            .when(F.col("in_batch") > 1, F.lit("primary_key_duplicate"))
-            .when(F.col("stored") > 0, F.lit("primary_key_stored")))
-    return (counts.select(F.lit(table).alias("table_name"), name.alias("constraint_name"),
-                          key.alias("row_key"), F.col("in_batch").cast("string").alias("value"))
-            .filter(F.col("constraint_name").isNotNull()))
+            .when(F.col("n") > 1, F.lit("primary_key_duplicate")))
+    found = (counts.select(F.lit(table).alias("table_name"), name.alias("constraint_name"),
+                           key.alias("row_key"), F.col("n").cast("string").alias("value"))
+             .filter(F.col("constraint_name").isNotNull()))
+    if existing is not None:
+        taken = (keyed.filter(~any_null).join(existing.select(*cols), cols, "left_semi")
+                 .select(F.lit(table).alias("table_name"), F.lit("primary_key_stored").alias("constraint_name"),
+                         key.alias("row_key"), F.lit(None).cast("string").alias("value")))
+        found = found.unionByName(taken)
+    return found
 
 
 def unique(df: DataFrame, existing: DataFrame | None, table: str, column: str) -> DataFrame:
     """Case-sensitive repeats of a non-NULL value in the batch or against stored rows."""
     c = F.col(column)
-    counts = _key_counts(df.filter(c.isNotNull()),
-                         existing.filter(c.isNotNull()) if existing is not None else None, [column])
-    counts = counts.filter((F.col("in_batch") > 1) | ((F.col("in_batch") > 0) & (F.col("stored") > 0)))
-    return counts.select(F.lit(table).alias("table_name"), F.lit(f"unique_{column}").alias("constraint_name"),
-                         c.alias("row_key"), c.alias("value"))
+    vals = df.select(column).filter(c.isNotNull())
+    dup = (vals.groupBy(column).count().filter(F.col("count") > 1)
+           .select(F.lit(table).alias("table_name"), F.lit(f"unique_{column}").alias("constraint_name"),
+                   c.alias("row_key"), F.col("count").cast("string").alias("value")))
+    if existing is None:
+        return dup
+    taken = (vals.join(existing.select(column), [column], "left_semi")
+             .select(F.lit(table).alias("table_name"), F.lit(f"unique_{column}_stored").alias("constraint_name"),
+                     c.alias("row_key"), c.alias("value")))
+    return dup.unionByName(taken)
 
 
 def foreign_key(df: DataFrame, table: str, column: str, parent: DataFrame,

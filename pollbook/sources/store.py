@@ -69,8 +69,10 @@ class CampaignStore:
     """The model tables of one dataset, kept as a catalog database of Parquet tables."""
 
     def __init__(self, spark: SparkSession, location: str | None = None,
-                 database: str | None = None):
+                 database: str | None = None, buckets: int | None = None):
         self.spark = spark
+        # Bucket count of the bucketed tables, fixed when the dataset is created.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.location = location or run_folder(spark, "store")
         self.database = database or f"pollbook_{uuid.uuid4().hex[:12]}"
         self._stage_ids = itertools.count()
@@ -91,9 +93,14 @@ class CampaignStore:
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
         self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.location}/db-{run}'")
         for t in LOAD_ORDER:
+            spec = TABLES[t]
+            layout = ""
+            if spec.buckets_on:
+                cols = ", ".join(f"`{c}`" for c in spec.buckets_on)
+                layout = f" CLUSTERED BY ({cols}) INTO {self.buckets} BUCKETS"
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({TABLES[t].ddl(with_audit)}) "
-                f"USING parquet LOCATION '{self.location}/tables-{run}/{t}'")
+                f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({spec.ddl(with_audit)}) "
+                f"USING parquet{layout} LOCATION '{self.location}/tables-{run}/{t}'")
         self._create_side_table("quarantine", QUARANTINE_SCHEMA, run)
         self._create_side_table("load_log", LOAD_LOG_SCHEMA, run)
         self._create_side_table("income_origin", INCOME_ORIGIN_SCHEMA, run)
@@ -114,7 +121,7 @@ class CampaignStore:
                 continue
             rows = other.table(t)
             cols = TABLES[t].column_names + ([AUDIT_COLUMN] if with_audit else [])
-            rows.select(*cols).write.insertInto(self.name(t))
+            self._bucketed(rows.select(*cols), t).write.insertInto(self.name(t))
             self.spark.catalog.refreshTable(self.name(t))
         return self
 
@@ -177,11 +184,17 @@ class CampaignStore:
             else:
                 stamp = F.lit(load_date).cast("date") if load_date else F.current_date()
             columns.append(stamp.alias(AUDIT_COLUMN))
-        out = rows.select(*columns)
+        out = self._bucketed(rows.select(*columns), table)
         out.write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
         return appended
 
+    def _bucketed(self, rows: DataFrame, table: str) -> DataFrame:
+        """Rows hash-partitioned like the table's buckets, so each write task fills exactly
+        one bucket and an append adds one file per bucket."""
+        cols = TABLES[table].buckets_on
+        return rows.repartition(self.buckets, *cols) if cols else rows
+
     def quarantine(self, rejects: DataFrame, load_date: str | None) -> None:
         stamp = F.lit(load_date).cast("date") if load_date else F.current_date()
         with self._side_lock:

@@ -42,3 +42,26 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
     assert "ReadSchema: struct<registration_ref:bigint,passport_number:bigint,district_name:string>" in text
     text = plan(queries.donor_totals(spark, folder("sf0.001")))
     assert "PushedFilters: [IsNotNull(bank_book_number)]" in text
+
+
+def test_guard_against_bucketed_table_shuffles_only_the_batch(spark):
+    from pyspark.sql import functions as F
+
+    from pollbook.operators.guards import missing
+    from pollbook.sources.store import CampaignStore
+
+    store = CampaignStore(spark).rebuild()
+    stored = spark.range(100).select(F.col("id").alias("passport_number"), (F.col("id") % 7).alias("elections_id"))
+    # Made-up participation rows; references are not validated here, only the layout matters.
+    stored.select("passport_number", "elections_id", F.lit(None).cast("date").alias("record_ts")).repartition(
+        store.buckets, "passport_number", "elections_id").write.insertInto(store.name("people_elections"))
+    batch = spark.range(50).select((F.col("id") * 3).alias("passport_number"), (F.col("id") % 5).alias("elections_id"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(missing(batch, store.table("people_elections"), ["passport_number", "elections_id"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    tree = text.split("\n\n")[0]
+    assert "Bucketed: true" in text
+    assert tree.count("Exchange (") == 1
