@@ -34,11 +34,11 @@ def assign_ids(df: DataFrame, id_column: str, order_by: Sequence[str], start: in
     ``materialise`` writes a DataFrame to reliable storage and reads it back; it fixes the
     partition numbering so that a retried task can never renumber rows.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order_by]
-    tagged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn(_ROW, F.monotonically_increasing_id()))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of the
+    # shuffle; merged partitions stay contiguous, so the numbering stays ordered.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    tagged = ranged.sortWithinPartitions(*cols).withColumn(_ROW, F.monotonically_increasing_id())
     tagged = materialise(tagged, f"ids-{id_column}")
     part = F.shiftright(F.col(_ROW), _ROW_BITS)
     counts = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("__n"))
