@@ -103,7 +103,9 @@ class LoadContext:
     def ids(self, df: DataFrame, table: str, order_by: Sequence[str]) -> DataFrame:
         spec = TABLES[table]
         start = self.store.max_id(table)
-        return assign_ids(df, spec.serial, order_by, start, self.store.stage)
+        numbered = assign_ids(df, spec.serial, order_by, start, self.store.stage)
+        # Written once, so validating, counting and appending read fixed ids.
+        return self.stage(numbered, f"{table}-accepted")
 
 
 # -- reason helpers ---------------------------------------------------------------------
