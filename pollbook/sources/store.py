@@ -90,6 +90,12 @@ class CampaignStore:
         dataset removes catalog entries only and never deletes earlier files.
         """
         run = uuid.uuid4().hex[:8]
+        if self.spark.catalog.databaseExists(self.database):
+            managed = [t.name for t in self.spark.catalog.listTables(self.database)
+                       if t.tableType == "MANAGED"]
+            if managed:
+                raise ValueError(f"{self.database} holds managed tables {managed}; dropping it "
+                                 "would delete their files, so it is not rebuilt")
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
         self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.location}/db-{run}'")
         for t in LOAD_ORDER:

@@ -170,3 +170,15 @@ def test_restarted_run_skips_tables_it_wrote(spark):
     resumed = jobs.run_loads(store, feeds, jobs.DONATION_TABLES, run_id="r1")
     assert store.table("finances_income").count() == 1
     assert resumed.outcomes["finances_campaign_donors"].appended == 1
+
+
+def test_rebuild_drops_only_catalog_entries(spark):
+    feeds = write_feeds(spark, political_party=[stored_party(1, "Alpha")])
+    store = jobs.new_store(spark, feeds)
+    old_file = store.table("political_party").inputFiles()[0]
+    again = jobs.new_store(spark, feeds, store=CampaignStore(spark, database=store.database))
+    assert again.table("political_party").count() == 1
+    assert spark.read.parquet(old_file).count() == 1  # the earlier files are still there
+    spark.sql(f"CREATE TABLE `{store.database}`.`someone_elses` (a INT) USING parquet")
+    with pytest.raises(ValueError):
+        CampaignStore(spark, database=store.database).rebuild()
