@@ -23,6 +23,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpoint_folder(spark: SparkSession) -> None:
+    """Make sure that ``DataFrame.checkpoint()`` has a folder, the shared one where it is set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the shared root, unique to one run."""
     return f"{shared_root(spark)}/pollbook/{label}-{uuid.uuid4().hex[:12]}"
