@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.llm.rows import row_id, text_hash, whole_text
+from pollbook.session import checkpoint_folder
 
 GRAM_WORDS = 20
 _REACH = 6  # lines that a gram spans at most, if they are very short
@@ -35,7 +36,7 @@ def _line(i: Column, of: str) -> Column:
 def _fingerprints(docs: DataFrame, gram_words: int) -> DataFrame:
     """(gram, id, key, at, size, before, after) of every selected gram."""
     lines = docs.select(row_id().alias("id"), text_hash().alias("key"), split_lines(whole_text()).alias("lines"))
-    trimmed = F.transform("lines", lambda x: F.trim(F.regexp_replace(x, r"\s+$", "")))
+    trimmed = F.transform("lines", lambda x: F.btrim(x, F.lit(" \t\r\n")))
     # Empty lines carry nothing to match; positions refer to the lines that are left.
     shown = F.filter(F.transform(trimmed, lambda x, i: F.struct(i.alias("at"), x.alias("x"))), lambda s: s["x"] != "")
     sized = lines.select("id", "key", shown.alias("shown")).select(
@@ -89,7 +90,8 @@ def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
     Documents are ordered by id and text hash; within a document by position. Rows that are
     equal in doc_id and text count as one document.
     """
-    prints = _fingerprints(docs, gram_words)
+    checkpoint_folder(docs.sparkSession)
+    prints = _fingerprints(docs, gram_words).checkpoint()  # hashed once, read for the first places and for matches
     place = F.struct("id", "key", "at")
     first = (prints.groupBy("gram")
              .agg(F.min(F.struct("id", "key", "at", "before", "after")).alias("first"),

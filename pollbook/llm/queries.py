@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollbook.llm import lines, packing, secrets, simhash, toxicity
+from pollbook.llm import licenses, lines, packing, secrets, simhash, toxicity, vectors
+from pollbook.llm import token_files as token_io
 from pollbook.llm.rows import read_table
+from pollbook.session import checkpoint_folder, run_folder
 
 
 def tokenizer_file(name: str) -> str:
@@ -60,3 +62,22 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that earlier documents have."""
     return lines.drop_repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes all documents as token ids to compressed files, and describes what they hold when read back."""
+    path = run_folder(spark, "tokens")
+    token_io.write_token_files(read_table(spark, sf_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_io.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def licenses_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence families named in each document, with the paragraphs that name them."""
+    checkpoint_folder(spark)
+    return licenses.find_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and components of all embeddings with equal labels and a cosine of 0.93 or more."""
+    return vectors.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))

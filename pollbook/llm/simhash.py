@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from pollbook.llm.rows import row_id, text_hash, whole_text
 from pollbook.operators.components import connected_components
+from pollbook.session import checkpoint_folder
 
 MAX_BITS = 2
 QUARTERS = 4
@@ -118,6 +119,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     all texts without words share fingerprint zero. Rows without a doc_id get a component only
     through rows that have one. An empty table gives an empty result. Other columns are ignored.
     """
+    checkpoint_folder(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).filter("id IS NOT NULL").checkpoint()
     parts = connected_components(fingerprint_links(distinct), "a", "b")
