@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollbook.llm import licenses, lines, packing, secrets, simhash, toxicity, vectors
+from pollbook.llm import licenses, lines, packing, secrets, simhash, subwords, toxicity, vectors
 from pollbook.llm import token_files as token_io
 from pollbook.llm.rows import read_table
 from pollbook.session import checkpoint_folder, run_folder
@@ -81,3 +81,11 @@ def licenses_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and components of all embeddings with equal labels and a cosine of 0.93 or more."""
     return vectors.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def subword_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and a digest of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = subwords.encode_documents(read_table(spark, sf_dir, "documents"), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+                        F.sha2(subwords.decode_ids(F.col("ids"), model), 256).alias("decoded_sha256"))

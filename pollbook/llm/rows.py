@@ -34,6 +34,6 @@ def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> Data
     return spark.range(1).select(F.inline(data))
 
 
-def literal_array(values: Sequence[float], kind: str = "double") -> Column:
+def literal_array(values: Sequence[float | str], kind: str = "double") -> Column:
     """A constant array that Spark folds once and reads by index."""
-    return F.from_json(F.lit(json.dumps([v for v in values])), f"array<{kind}>")
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
