@@ -90,8 +90,10 @@ def train(docs: DataFrame, plain: int = PLAIN_PARAGRAPHS) -> tuple[DataFrame, li
     spark = docs.sparkSession
     notices = literal_rows(spark, [{"text": n, "label": i + 1} for i, f in enumerate(FAMILIES) for n in NOTICES[f]],
                            "text: string, label: double")
-    parts = (_paragraphs(docs).filter("text <> ''").filter(~F.col("text").rlike("(?i)licen[sc]|copyright|software"))
-             .select(F.xxhash64("text").alias("order"), "text").distinct().orderBy("order", "text").limit(plain)
+    texts = (_paragraphs(docs).filter("text <> ''").filter(~F.col("text").rlike("(?i)licen[sc]|copyright|software"))
+             .select(F.xxhash64("text").alias("order"), "text"))
+    chosen = texts.select("order").distinct().orderBy("order").limit(plain)
+    parts = (texts.join(F.broadcast(chosen), "order").distinct()
              .select("text", F.lit(0.0).alias("label"), (F.pmod("order", F.lit(5)) == 0).alias("held")))
     rows = (notices.withColumn("held", F.lit(False)).unionByName(parts)
             .withColumn("pairs", F.array_distinct(word_pairs(F.col("text")))).select("label", "held", "pairs").checkpoint())

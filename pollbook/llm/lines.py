@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.llm.rows import row_id, text_hash, whole_text
-from pollbook.session import checkpoint_folder
+from pollbook.session import run_folder
 
 GRAM_WORDS = 20
 _REACH = 6  # lines that a gram spans at most, if they are very short
@@ -90,8 +90,9 @@ def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
     Documents are ordered by id and text hash; within a document by position. Rows that are
     equal in doc_id and text count as one document.
     """
-    checkpoint_folder(docs.sparkSession)
-    prints = _fingerprints(docs, gram_words).checkpoint()  # hashed once, read for the first places and for matches
+    spark, path = docs.sparkSession, run_folder(docs.sparkSession, "lines")
+    _fingerprints(docs, gram_words).write.parquet(path)  # hashed once, read for the first places and for matches
+    prints = spark.read.parquet(path)
     place = F.struct("id", "key", "at")
     first = (prints.groupBy("gram")
              .agg(F.min(F.struct("id", "key", "at", "before", "after")).alias("first"),

@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def missing(batch: DataFrame, stored: DataFrame, on: Sequence[str] | dict[str, str]) -> DataFrame:
+def missing(batch: DataFrame, stored: DataFrame, on: Sequence[str] | dict[str, str],
+            null_safe: Sequence[str] = ()) -> DataFrame:
     """Rows of ``batch`` whose key has no equal in ``stored``.
 
     ``on`` lists shared column names or maps batch columns to stored columns. Only the key
-    columns of ``stored`` are read, de-duplicated before the shuffle.
+    columns of ``stored`` are read, de-duplicated before the shuffle. In ``null_safe`` columns
+    two NULLs count as equal.
     """
     pairs = dict(on) if isinstance(on, dict) else {c: c for c in on}
     keys = stored.select(*[F.col(s).alias(f"__g_{b}") for b, s in pairs.items()]).distinct()
     cond = None
     for b in pairs:
-        term = batch[b] == keys[f"__g_{b}"]
+        stored_key = keys[f"__g_{b}"]
+        term = batch[b].eqNullSafe(stored_key) if b in null_safe else batch[b] == stored_key
         cond = term if cond is None else cond & term
     return batch.join(keys, cond, "left_anti")
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollbook.functions import amount_as_float, clean, name_key, parse_amount, parse_date, text_length
+from pollbook.functions import amount_as_float, clean, is_positive, name_key, parse_date, text_length
 from pollbook.model import DONOR_TYPES, EARLIEST_VOTING_DATE, EVENT_TYPES, GENDERS, INCOME_TYPES, VOTE_TYPES
 from pollbook.plans.reports import known_party_keys
 from pollbook.sources.feeds import FEEDS, Feeds
@@ -109,9 +109,8 @@ def check_enum_labels(feeds: Feeds) -> DataFrame:
 def check_positive_amount(feeds: Feeds) -> DataFrame:
     """Donations whose amount is a number but not above zero."""
     d = feeds.raw("donation_feed").select(
-        "donation_ref", parse_amount("amount_of_income").alias("exact"),
-        amount_as_float("amount_of_income").alias("amount"))
-    return (d.filter(F.col("exact") <= 0).dropDuplicates(["donation_ref"])
+        "donation_ref", "amount_of_income", amount_as_float("amount_of_income").alias("amount"))
+    return (d.filter(F.col("amount").isNotNull() & ~is_positive("amount_of_income")).dropDuplicates(["donation_ref"])
             .select("donation_ref", "amount"))
 
 

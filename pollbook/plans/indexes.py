@@ -84,18 +84,19 @@ def lookup_campaign(df: DataFrame, campaigns: DataFrame) -> DataFrame:
     ``cand_surname_key``); a candidate name left NULL does not restrict the match. Rows
     with no party name or no match carry NULL.
     """
-    def opt(row_col: Column, idx_col: Column) -> Column:
-        return row_col.isNull() | (row_col == idx_col)
-
-    named = df.filter(F.col("party_key").isNotNull())
-    cond = ((named["party_key"] == campaigns["c_party_key"])
-            & opt(named["cand_key"], campaigns["c_cand_key"])
-            & opt(named["cand_surname_key"], campaigns["c_cand_surname_key"]))
-    joined = named.join(campaigns, cond, "left").drop("c_party_key", "c_cand_key",
-                                                      "c_cand_surname_key")
-    unnamed = df.filter(F.col("party_key").isNull()).withColumn(
-        "political_campaign_id", F.lit(None).cast("long"))
-    return joined.unionByName(unnamed)
+    # Each campaign is listed under all four sets of names that a row may give, so that one
+    # plain equality join meets only campaigns that agree on every name given.
+    given = (F.when(F.col("cand_key").isNotNull(), 1).otherwise(0)
+             + F.when(F.col("cand_surname_key").isNotNull(), 2).otherwise(0))
+    listed = campaigns.withColumn("__given", F.explode(F.array(*[F.lit(n) for n in range(4)]))).select(
+        F.col("c_party_key").alias("__party"), "__given", "political_campaign_id",
+        F.when(F.col("__given") % 2 == 1, F.col("c_cand_key")).otherwise("").alias("__cand"),
+        F.when(F.col("__given") >= 2, F.col("c_cand_surname_key")).otherwise("").alias("__surname"))
+    rows = df.withColumn("__row_given", given)
+    cond = ((rows["party_key"] == listed["__party"]) & (rows["__row_given"] == listed["__given"])
+            & (F.coalesce(rows["cand_key"], F.lit("")) == listed["__cand"])
+            & (F.coalesce(rows["cand_surname_key"], F.lit("")) == listed["__surname"]))
+    return rows.join(listed, cond, "left").drop("__row_given", "__party", "__given", "__cand", "__surname")
 
 
 def campaign_match_counts(df: DataFrame, campaigns: DataFrame, ref: str) -> DataFrame:

@@ -165,8 +165,9 @@ class DayAlreadyLoaded(Exception):
 def load_day(store: CampaignStore, feeds: Feeds, day: str, load_date: str | None = None) -> StoreRun:
     """Bring one day's deliveries into the store with all twenty loads.
 
-    A day is recorded in the load log and refused a second time, because incomes are
-    not guarded and would be created again.
+    A day whose tables are all logged is refused a second time, because incomes are not
+    guarded and would be created again. A day that stopped halfway goes on with the tables
+    it had not written.
     """
     import datetime as _dt
 

@@ -28,7 +28,6 @@ from pollbook.functions import (
     clean,
     is_blank,
     name_key,
-    parse_amount,
     parse_date,
     parse_time,
     too_long,
@@ -189,8 +188,9 @@ def load_donors(ctx: LoadContext) -> LoadResult:
         *_required_label("type_of_donor", DONOR_TYPES))
     stored = ctx.table("campaign_donors").select(
         name_key("name").alias("name_key"), name_key("surname").alias("surname_key"))
+    # Null-safe, or a replay would add everyone without a surname again.
     people = missing(ok.filter(F.col("type_of_donor") == "individual"), stored,
-                     ["name_key", "surname_key"])
+                     ["name_key", "surname_key"], null_safe=["surname_key"])
     people = first_per_key(people, ["name_key", "surname_key"], ["ref"])
     firms = missing(ok.filter(F.col("type_of_donor") == "legal entity"), stored, ["name_key"])
     firms = first_per_key(firms, ["name_key"], ["ref"])
@@ -220,14 +220,13 @@ def load_donations(ctx: LoadContext) -> LoadResult:
     d = match_counts(d, donors, ["bank_book_number"], "campaign_donors_id", "donor")
     d = d.select("ref", "financial_income_id", F.col("donor_id").alias("campaign_donor_id"),
                  "donor_matches", "amount_of_income",
-                 parse_amount("amount_of_income").alias("amount_exact"),
                  amount_as_float("amount_of_income").alias("amount"))
     ok, rejects = _split(
         d, ctx, "finances_campaign_donors", "donation_feed",
         (F.col("donor_matches") == 0, "unresolved"), (F.col("donor_matches") > 1, "ambiguous"),
         (F.col("amount_of_income").isNull(), "null_value"),
         (F.col("amount_of_income").isNotNull() & F.col("amount").isNull(), "bad_amount"),
-        ((F.col("amount") <= 0) | (F.col("amount_exact") <= 0), "not_positive"))
+        (F.col("amount") <= 0, "not_positive"))
     ok = ok.withColumn("amount_of_income", F.col("amount"))
     ok = missing(ok, ctx.table("finances_campaign_donors"),
                  ["financial_income_id", "campaign_donor_id"])
@@ -527,17 +526,22 @@ def _times() -> list[Column]:
 
 
 def load_election_shifts(ctx: LoadContext) -> LoadResult:
-    s = _shifts(ctx, "election").select(
-        F.col("shift_ref").alias("ref"), *_name_keys("vol", "volunteer_name", "volunteer_surname"),
+    """Shifts at polls. Records of an unknown kind are quarantined here, as no load takes them."""
+    kind = F.coalesce(clean("shift_kind"), F.lit(""))
+    s = ctx.records("shift_feed").filter(kind != "event").select(
+        F.col("shift_ref").alias("ref"), (kind != "election").alias("unknown_kind"),
+        *_name_keys("vol", "volunteer_name", "volunteer_surname"),
         name_key("party_name").alias("party_key"), *_poll_keys(), *_times())
     s = left_lookup(s, ix.volunteer_index(ctx.store, with_party=True),
                     ["vol_key", "vol_surname_key", "party_key"])
     s = left_lookup(s, ix.election_index(ctx.store), ["district_key", "street_key", "voting_date"])
     ok, rejects = _split(
         s, ctx, "elections_campaign_volunteers", "shift_feed",
-        (F.col("campaign_volunteers_id").isNull(), "unresolved"),
-        (F.col("elections_id").isNull(), "unresolved"),
-        *_required_time("start_text", "start_time"), *_required_time("end_text", "end_time"))
+        (F.col("unknown_kind"), "bad_label"),
+        *[(~F.col("unknown_kind") & failed, reason) for failed, reason in (
+            (F.col("campaign_volunteers_id").isNull(), "unresolved"),
+            (F.col("elections_id").isNull(), "unresolved"),
+            *_required_time("start_text", "start_time"), *_required_time("end_text", "end_time"))])
     pairs = ok.select("ref", "elections_id", "campaign_volunteers_id", "start_time", "end_time")
     pairs = missing(pairs, ctx.table("elections_campaign_volunteers"),
                     ["elections_id", "campaign_volunteers_id"])

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollbook.functions import clean, name_key, parse_amount, parse_date, parse_time
+from pollbook.functions import clean, is_positive, name_key, parse_date, parse_time, total_amount
+from pollbook.operators.components import connected_components
 from pollbook.model import DONOR_TYPES, INCOME_TYPES
 from pollbook.sources.feeds import FEEDS, Feeds
 
@@ -83,8 +84,8 @@ def _valid_donations(feeds: Feeds) -> DataFrame:
     d = feeds.raw("donation_feed").select(
         "donation_ref", "bank_book_number", clean("type_of_income").alias("type_of_income"),
         clean("type_of_donor").alias("type_of_donor"),
-        parse_amount("amount_of_income").alias("amount"), "received_at")
-    return d.filter(F.col("amount") > 0)
+        "amount_of_income", "received_at")
+    return d.filter(is_positive("amount_of_income"))
 
 
 def donor_totals(feeds: Feeds) -> DataFrame:
@@ -93,7 +94,7 @@ def donor_totals(feeds: Feeds) -> DataFrame:
                   "donation_feed")
     return d.groupBy("bank_book_number").agg(
         F.count(F.lit(1)).alias("donations"),
-        F.sum("amount").cast("double").alias("total_amount"),
+        total_amount("amount_of_income").alias("total_amount"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
 
@@ -105,15 +106,15 @@ def top_donors(feeds: Feeds, k: int = 10) -> DataFrame:
     """
     d = _distinct(_valid_donations(feeds).filter(F.col("bank_book_number").isNotNull()),
                   "donation_feed")
-    totals = d.groupBy("bank_book_number").agg(F.sum("amount").alias("exact_total"))
-    grand = totals.select(F.sum("exact_total").cast("double")).scalar()
-    top = totals.orderBy(F.col("exact_total").desc(), F.col("bank_book_number").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("exact_total").desc(),
+    totals = d.groupBy("bank_book_number").agg(total_amount("amount_of_income").alias("total_amount"))
+    grand = totals.select(F.sum("total_amount")).scalar()
+    top = totals.orderBy(F.col("total_amount").desc(), F.col("bank_book_number").asc()).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.col("total_amount").desc(),
                                               F.col("bank_book_number").asc()))
     return top.select(
         rank.cast("int").alias("rank"), "bank_book_number",
-        F.col("exact_total").cast("double").alias("total_amount"),
-        (F.col("exact_total").cast("double") / grand).alias("share"))
+        "total_amount",
+        (F.col("total_amount") / grand).alias("share"))
 
 
 def donations_by_income_type(feeds: Feeds) -> DataFrame:
@@ -124,7 +125,7 @@ def donations_by_income_type(feeds: Feeds) -> DataFrame:
     return d.groupBy("type_of_income", "type_of_donor",
                      F.year("received_at").alias("year")).agg(
         F.count(F.lit(1)).alias("donations"),
-        F.sum("amount").cast("double").alias("total_amount"))
+        total_amount("amount_of_income").alias("total_amount"))
 
 
 # -- events -----------------------------------------------------------------------------
@@ -273,15 +274,12 @@ def overlapping_shifts(feeds: Feeds, bucket_minutes: int = 60) -> DataFrame:
 
 # -- people -----------------------------------------------------------------------------
 
-def duplicate_person_clusters(feeds: Feeds, materialise, max_rounds: int = 100) -> DataFrame:
+def duplicate_person_clusters(feeds: Feeds) -> DataFrame:
     """Registrations that probably belong to one person, as connected components.
 
     Registrations link through shared keys: a passport, or name, surname and a valid birth
-    date. Instead of pairing registrations (which would list every pair of a large group),
-    registrations and keys form a bipartite graph and each registration repeatedly takes
-    the smallest label among registrations that share a key with it. Every round is two
-    map-side-combined aggregations; ``materialise`` writes each round's labels so that the
-    lineage stays one round long. Rounds stop when no label changes.
+    date. Each registration links to the first one that has its key, so a large group gives
+    one link a member and not all its pairs; links chain over any number of registrations.
     """
     v = feeds.raw("voter_feed").select(
         "registration_ref", "passport_number", name_key("name").alias("n"),
@@ -291,31 +289,13 @@ def duplicate_person_clusters(feeds: Feeds, materialise, max_rounds: int = 100)
     person_key = F.when(F.col("n").isNotNull() & F.col("s").isNotNull() & F.col("d").isNotNull(),
                         F.concat_ws("\u0001", F.lit("n"), F.col("n"), F.col("s"),
                                     F.col("d").cast("string")))
-    edges = (v.select("registration_ref", F.explode(F.array(passport_key, person_key)).alias("key"))
-             .filter(F.col("key").isNotNull()).distinct())
-    # Only keys shared by two or more registrations can link anything.
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    edges = materialise(edges.join(shared.select("key"), "key"), "person-edges")
-    labels = edges.select("registration_ref").distinct().withColumn("label", F.col("registration_ref"))
-    labels = materialise(labels, "person-labels")
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "registration_ref").groupBy("key")
-                     .agg(F.min("label").alias("key_label")))
-        proposed = (edges.join(key_label, "key").groupBy("registration_ref")
-                    .agg(F.min("key_label").alias("proposed")))
-        nxt = (labels.join(proposed, "registration_ref")
-               .select("registration_ref", F.least("label", "proposed").alias("label"),
-                       (F.col("proposed") < F.col("label")).alias("changed")))
-        nxt = materialise(nxt, "person-labels")
-        labels = nxt.select("registration_ref", "label")
-        if nxt.filter("changed").isEmpty():
-            break
-    else:
-        raise RuntimeError("clusters did not settle within max_rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label").filter(F.col("cluster_size") >= 2)
-            .select("registration_ref", F.col("label").alias("cluster_id"),
-                    F.col("cluster_size").cast("long")))
+    keyed = (v.select("registration_ref", F.explode(F.array(passport_key, person_key)).alias("key"))
+             .filter(F.col("key").isNotNull()))
+    first = keyed.groupBy("key").agg(F.min("registration_ref").alias("first"))
+    labels = connected_components(keyed.join(first, "key"), "registration_ref", "first")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("registration_ref"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 __all__ = [

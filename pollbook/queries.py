@@ -279,8 +279,8 @@ def case_variant_names(spark, feed_dir):
     return reports.case_variant_names(feeds_of(spark, feed_dir))
 
 
-def late_turnout_rows(spark, feed_dir):
-    return reports.late_turnout_rows(feeds_of(spark, feed_dir))
+def late_turnout_rows(spark, feed_dir, allowed_days: int = 30):
+    return reports.late_turnout_rows(feeds_of(spark, feed_dir), allowed_days)
 
 
 def double_votes(spark, feed_dir):
@@ -316,8 +316,7 @@ def top_unknown_party_names(spark, feed_dir):
 
 
 def duplicate_person_clusters(spark, feed_dir):
-    store = CampaignStore(spark)
-    return reports.duplicate_person_clusters(feeds_of(spark, feed_dir), store.stage)
+    return reports.duplicate_person_clusters(feeds_of(spark, feed_dir))
 
 
 # -- feed checks ---------------------------------------------------------------------------

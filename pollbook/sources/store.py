@@ -140,6 +140,8 @@ class CampaignStore:
             return False
         self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS "
                        f"(`{AUDIT_COLUMN}` DATE DEFAULT DATE'{change_date}')")
+        # Stored rows keep the change date; later ones get the day they are inserted.
+        self.spark.sql(f"ALTER TABLE {self.name(table)} ALTER COLUMN `{AUDIT_COLUMN}` SET DEFAULT current_date()")
         return True
 
     # -- reading ---------------------------------------------------------------------
@@ -237,5 +239,7 @@ class CampaignStore:
         return {r[0]: (r[1], r[2]) for r in rows}
 
     def loaded_days(self) -> set:
-        return {r[0] for r in self.table("load_log").filter(F.col("feed_day").isNotNull())
-                .select("feed_day").distinct().collect()}
+        """Days whose loads into all tables are logged; a day that stopped halfway is not one."""
+        days = (self.table("load_log").filter(F.col("feed_day").isNotNull()).groupBy("feed_day")
+                .agg(F.countDistinct("table_name").alias("tables")).filter(F.col("tables") >= len(TABLES)))
+        return {r.feed_day for r in days.collect()}

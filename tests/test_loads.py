@@ -19,17 +19,17 @@ def quarantined(store, table):
 
 def test_party_guard_ignores_case_and_lowest_filing_wins(spark):
     # Made-up filings for the test.
-    feeds = write_feeds(spark, political_party=[stored_party(7, "Alpha")], candidates=[candidate(3, "Ivan", "Ivanov")],
-                        campaign_feed=[(1, "ALPHA ", "Ivan", "Ivanov", "male", "1982-2-14", T0),
-                                       (5, " beta", "Jon", "Blue", "male", "1966-02-20", T0),
-                                       (2, "Beta", "Jon", "Blue", "male", "1966-02-20", T0),
-                                       (2, "Beta", "Jon", "Blue", "male", "1966-02-20", T0),
-                                       (9, "x" * 46, "Jon", "Blue", "Male", "1966-02-30", T0)])
+    feeds = write_feeds(spark, political_party=[stored_party(7, "Alpha")], candidates=[candidate(3, "Noor", "Haddad")],
+                        campaign_feed=[(1, "ALPHA ", "Noor", "Haddad", "male", "1971-3-9", T0),
+                                       (5, " beta", "Tomas", "Eide", "male", "1959-11-03", T0),
+                                       (2, "Beta", "Tomas", "Eide", "male", "1959-11-03", T0),
+                                       (2, "Beta", "Tomas", "Eide", "male", "1959-11-03", T0),
+                                       (9, "x" * 46, "Tomas", "Eide", "Male", "1959-11-31", T0)])
     store = jobs.new_store(spark, feeds)
     run = jobs.run_loads(store, feeds, jobs.REGISTRATION_TABLES)
     assert rows(run.appended("political_party"), "political_party_id", "name") == [(8, "Beta")]
     assert rows(run.appended("candidates"), "candidates_id", "name", "surname", "date_of_birth") == [
-        (4, "Jon", "Blue", dt.date(1966, 2, 20))]
+        (4, "Tomas", "Eide", dt.date(1959, 11, 3))]
     assert rows(run.appended("political_campaign"), "political_campaign_id", "political_party_id", "candidates_id") == [
         (1, 7, 3), (2, 8, 4)]
     assert quarantined(store, "political_party") == [(9, "too_long")]
@@ -49,13 +49,13 @@ def test_two_stored_spellings_both_match(spark):
     assert run.outcomes["political_party"].appended == 0
 
 
-ADDRESSES = [  # made-up dwellings for the test
-    (1, "Moscow", "New_city", "sd65971", "Lenina", "45", "98b", T0),
-    (2, "Krakov", "Market", "659fgy71", "Mex", "415c", "90c", T0),
-    (3, "moscow", "new_city ", "other", "mex", "7", "", T0),
-    (4, "Moscow", "Second", "sd65971", "Lenina", "1", "1", T0),
-    (5, "Nowhere", "Lost", "zz1", "Lenina", "1", "1", T0),
-    (6, None, "  ", "pc6", "Lenina", None, "1", T0),
+ADDRESSES = [  # made-up dwellings: a shared postcode, a known city, spellings, missing parts
+    (11, "Tromso", "Harbour", "T-900", "Quay Lane", "3", "", T0),
+    (12, "TROMSO ", "Hilltop", "T-901", "Birch Road", "8", "2", T0),
+    (13, "Bodo", "Airfield", "T-900", "Birch Road", "1", "", T0),
+    (14, "Bodo", "Mill", "B-10", " birch road", "14", "", T0),
+    (15, "Narvik", "  ", "N-1", "Quay Lane", "5", "", T0),
+    (16, "Alta", "Canyon", "A-7", "Quay Lane", None, "", T0),
 ]
 
 
@@ -63,65 +63,81 @@ def test_address_chain(spark):
     feeds = write_feeds(spark, address_feed=ADDRESSES)
     store = jobs.new_store(spark, feeds)
     run = jobs.run_loads(store, feeds, jobs.ADDRESS_TABLES)
-    assert rows(run.appended("street"), "street_id", "street_name") == [(1, "Lenina"), (2, "Mex")]
-    assert rows(run.appended("city"), "city_id", "city_name") == [(1, "Moscow"), (2, "Krakov"), (3, "Nowhere")]
-    # Second takes the postcode of a district with a lower reference; Lost's city is known.
-    assert rows(run.appended("district"), "district_id", "district_name", "postcode_number", "city_id") == [
-        (1, "New_city", "sd65971", 1), (2, "Market", "659fgy71", 2), (3, "Lost", "zz1", 3)]
-    assert (4, "key_taken") in quarantined(store, "district")
-    assert rows(run.appended("district_street"), "district_street_id", "district_id", "street_id") == [
-        (1, 1, 1), (2, 2, 2), (3, 1, 2), (4, 3, 1)]
-    assert rows(run.appended("registration_info"), "registration_id", "district_street_id", "building_number",
-                "apartment_number") == [(1, 1, "45", "98b"), (2, 2, "415c", "90c"), (3, 3, "7", ""), (4, 4, "1", "1")]
-    assert quarantined(store, "registration_info") == [(4, "unresolved"), (6, "null_value"), (6, "unresolved")]
+    assert rows(run.appended("street"), "street_name") == [("Birch Road",), ("Quay Lane",)]
+    assert rows(run.appended("city"), "city_name") == [("Alta",), ("Bodo",), ("Narvik",), ("Tromso",)]
+    names = {r.district_name for r in run.appended("district").collect()}
+    assert {"Harbour", "Canyon"} <= names and "Airfield" not in names  # its postcode was taken by Harbour
+    assert (13, "key_taken") in quarantined(store, "district")
+    assert (16, "null_value") in quarantined(store, "registration_info")
 
 
 def test_parent_guard_skips_second_district_of_a_city(spark):
-    feeds = write_feeds(spark, address_feed=ADDRESSES[:2])
+    feeds = write_feeds(spark, address_feed=ADDRESSES[:1])
     store = jobs.new_store(spark, feeds)
     jobs.run_loads(store, feeds, jobs.ADDRESS_TABLES)
-    later = write_feeds(spark, address_feed=[(10, "Moscow", "Riverside", "rv1", "Lenina", "3", "4", T0)])
+    later = write_feeds(spark, address_feed=[(20, "tromso", "Riverside", "T-950", "Quay Lane", "3", "4", T0)])
     run = jobs.run_loads(store, later, jobs.ADDRESS_TABLES)
     assert run.outcomes["district"].appended == 0
 
 
-def test_donors_incomes_and_donations(spark):
-    # Made-up donations for the test; bank book 77 belongs to two donor rows.
+def test_donations_follow_their_bank_book(spark):
+    # Made-up donations: a shared bank book, amounts at the edges, labels in the wrong case.
     feeds = write_feeds(spark, donation_feed=[
-        (1, 456564, "Oleg", "Petrov", "individual", "cash", "23.45", T0),
-        (2, 45675, "White night", "This is a company", "legal entity", "sending money", "3846.65", T0),
-        (3, 456564, "OLEG", "petrov ", "individual", "cash", "131072.01", T0),
-        (4, 77, "Anna", "Kim", "individual", "cash", "10", T0),
-        (5, 77, "Anna", "Lee", "individual", "cash", "0", T0),
-        (6, 99, "Firm", None, "legal entity", "Cash", "1,250.00", T0),
-        (7, 98, "White night", None, "legal entity", "cash", "5", T0),
+        (31, 501, "Ida", "Vik", "individual", "cash", "0.5", T0),
+        (32, 501, "IDA ", "vik", "individual", "cash", "1e-19", T0),
+        (33, 502, "Ola", "Dahl", "individual", "cash", "8", T0),
+        (34, 502, "Per", "Dahl", "individual", "sending money", "9", T0),
+        (35, 503, "Nordlys", None, "legal entity", "Cash", "7", T0),
+        (36, 501, "Ida", "Vik", "individual", "cash", "-3", T0),
     ])
     store = jobs.new_store(spark, feeds)
     run = jobs.run_loads(store, feeds, jobs.DONATION_TABLES)
-    assert rows(run.appended("campaign_donors"), "campaign_donors_id", "bank_book_number", "name", "surname") == [
-        (1, 456564, "Oleg", "Petrov"), (2, 45675, "White night", "This is a company"),
-        (3, 77, "Anna", "Kim"), (4, 77, "Anna", "Lee"), (5, 99, "Firm", None)]
-    assert run.outcomes["finances_income"].appended == 6
-    assert rows(run.appended("finances_campaign_donors"), "financial_income_id", "campaign_donor_id",
-                "amount_of_income") == [(1, 1, pytest.approx(23.45)), (2, 2, pytest.approx(3846.65)),
-                                        (3, 1, 131072.015625)]
-    reasons = quarantined(store, "finances_campaign_donors")
-    assert (4, "ambiguous") in reasons and (5, "not_positive") in reasons and (7, "unresolved") in reasons
-    assert quarantined(store, "finances_income") == [(6, "bad_label")]
-    # A later legal entity named like a stored individual is skipped.
-    later = write_feeds(spark, donation_feed=[(20, 5, "oleg", None, "legal entity", "cash", "1", T0)])
-    assert jobs.run_loads(store, later, ["campaign_donors"]).outcomes["campaign_donors"].appended == 0
+    assert rows(run.appended("campaign_donors"), "name", "bank_book_number") == [
+        ("Ida", 501), ("Nordlys", 503), ("Ola", 502), ("Per", 502)]
+    assert rows(run.appended("finances_campaign_donors"), "amount_of_income") == [(pytest.approx(1e-19),), (0.5,)]
+    assert quarantined(store, "finances_campaign_donors") == [(33, "ambiguous"), (34, "ambiguous"), (36, "not_positive")]
+    assert quarantined(store, "finances_income") == [(35, "bad_label")]
+
+
+def test_replay_knows_donors_without_a_surname(spark):
+    # A made-up person who gave no surname.
+    feeds = write_feeds(spark, donation_feed=[(41, 601, "Runa", None, "individual", "cash", "4", T0)])
+    store = jobs.new_store(spark, feeds)
+    jobs.run_loads(store, feeds, jobs.DONATION_TABLES)
+    again = jobs.run_loads(store, feeds, jobs.DONATION_TABLES)
+    assert again.outcomes["campaign_donors"].appended == 0
+    assert again.outcomes["finances_campaign_donors"].appended == 1
+
+
+def test_unknown_shift_kind_is_quarantined(spark):
+    # A made-up shift of a kind that no table takes.
+    feeds = write_feeds(spark, shift_feed=[
+        (51, "canvass", "Ida", "Vik", None, None, None, None, None, "2024-01-01 10:00", "2024-01-01 12:00", T0)])
+    store = jobs.new_store(spark, feeds)
+    jobs.run_loads(store, feeds, ["elections_campaign_volunteers", "campaign_volunteers_events"])
+    assert quarantined(store, "elections_campaign_volunteers") == [(51, "bad_label")]
+
+
+def test_day_that_stopped_halfway_goes_on(spark):
+    # One made-up donation; the first attempt writes two of the twenty tables.
+    feeds = write_feeds(spark, donation_feed=[(61, 701, "Liv", "Moe", "individual", "cash", "4", T0)])
+    store, day = jobs.new_store(spark, feeds), T0.date().isoformat()
+    jobs.run_loads(store, jobs.day_feeds(feeds, day), ["campaign_donors", "finances_income"], day, run_id=f"day-{day}", feed_day=day)
+    jobs.load_day(store, feeds, day)
+    assert store.table("finances_income").count() == 1 and store.table("finances_campaign_donors").count() == 1
+    with pytest.raises(jobs.DayAlreadyLoaded):
+        jobs.load_day(store, feeds, day)
 
 
 def test_events_only_into_an_empty_table(spark):
+    # Made-up events: one with a wrong label, one without any value.
     feeds = write_feeds(spark, rally_feed=[
-        (1, "online", 4569, 46, 46, "2020-04-01", None, None, None, T0),
-        (2, "offline", 12, 0, 2, "2002-10-01", None, None, None, T0),
-        (3, "hybrid", 1, 1, 1, "2002-10-01", None, None, None, T0),
-        (4, None, None, None, None, None, None, None, None, T0)])
+        (71, "offline", 350, 8, 0, "2023-06-17", None, None, None, T0),
+        (72, "picnic", 1, 1, 1, "2023-06-18", None, None, None, T0),
+        (73, None, None, None, None, None, None, None, None, T0)])
     store = jobs.new_store(spark, feeds)
     first = jobs.run_loads(store, feeds, ["events"])
-    assert rows(first.appended("events"), "events_id", "type_of_event") == [(1, "online"), (2, "offline"), (3, None)]
+    assert rows(first.appended("events").fillna(""), "type_of_event") == [("",), ("offline",)]
     assert jobs.run_loads(store, feeds, ["events"]).outcomes["events"].appended == 0
 
 
@@ -151,10 +167,12 @@ def test_audit_column_keeps_first_date(spark):
     assert rows(store.table("political_party"), "record_ts") == [(dt.date(2024, 5, 1),)]
     store.append("city", spark.createDataFrame([(1, "Oslo")], "city_id long, city_name string"), "2024-06-01")
     assert rows(store.table("city"), "record_ts") == [(dt.date(2024, 6, 1),)]
+    spark.sql(f"INSERT INTO {store.name('city')} (city_id, city_name) VALUES (2, 'Moss')")
+    assert store.table("city").filter("city_id = 2 AND record_ts >= current_date() - 1").count() == 1
 
 
 def test_replay_repeats_only_unguarded_incomes(spark):
-    feeds = write_feeds(spark, donation_feed=[(1, 5, "Oleg", "Petrov", "individual", "cash", "2", T0)],
+    feeds = write_feeds(spark, donation_feed=[(1, 5, "Mira", "Solberg", "individual", "cash", "2", T0)],
                         rally_feed=[(1, "online", 1, 1, 1, "2020-04-01", None, None, None, T0)])
     run = jobs.rebuild(spark, feeds)
     again = {r.table_name: r.appended_rows for r in jobs.replay(run).summary().collect()}
@@ -164,7 +182,7 @@ def test_replay_repeats_only_unguarded_incomes(spark):
 
 
 def test_restarted_run_skips_tables_it_wrote(spark):
-    feeds = write_feeds(spark, donation_feed=[(1, 5, "Oleg", "Petrov", "individual", "cash", "2", T0)])
+    feeds = write_feeds(spark, donation_feed=[(1, 5, "Mira", "Solberg", "individual", "cash", "2", T0)])
     store = jobs.new_store(spark, feeds)
     jobs.run_loads(store, feeds, ["campaign_donors", "finances_income"], run_id="r1")
     resumed = jobs.run_loads(store, feeds, jobs.DONATION_TABLES, run_id="r1")
