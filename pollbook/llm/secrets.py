@@ -28,6 +28,7 @@ RUN = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 LEAST_VALUE = 8
 TRAINING_DOCUMENTS = 2000
+DIGESTS = 20  # random strings drawn for each training document, so that small corpora train well too
 LEAST_RATIO = 0.4  # nats a character pair, for a run to count as random
 
 _SPAN = "array<struct<start:int,kind:int,end:int,value:int>>"
@@ -81,8 +82,10 @@ def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> list[float]:
     text = F.col("text")
     words = F.regexp_extract_all(F.regexp_replace(F.regexp_replace(text, ASSIGN, " "), HEX + "|" + ACCESS, " "),
                                  F.lit(r"[A-Za-z0-9_-]{6,}"), F.lit(0))
-    digest = F.sha2(text, 256)
-    drawn = F.array(digest, F.base64(F.unhex(digest)), F.base64(F.unhex(F.sha2(digest, 512))))
+    # A long mix of digits and both cases may be the very kind of string that is sought.
+    words = F.filter(words, lambda w: ~((F.length(w) >= 20) & w.rlike("[0-9]") & w.rlike("[A-Z]") & w.rlike("[a-z]")))
+    digest = lambda i: F.sha2(F.concat(i.cast("string"), text), 512)
+    drawn = F.concat(F.transform(F.sequence(F.lit(1), F.lit(DIGESTS)), lambda i: F.base64(F.unhex(digest(i)))), F.array(digest(F.lit(0))))
     matched = F.regexp_extract_all(text, F.lit(HEX + "|" + ACCESS), F.lit(0))
     runs = chosen.select(F.explode(F.array(F.struct(F.lit(0).alias("random"), words.alias("runs")),
                                            F.struct(F.lit(1).alias("random"), F.concat(drawn, matched).alias("runs")))).alias("x"))
