@@ -4,6 +4,10 @@ Pieces never reach from one word into the next, so each distinct word of the cor
 once. Its substrings are joined to the piece table; the matches, grouped by word, are the edges
 of a lattice, which a fold over the word turns into its segmentation.
 
+Texts are never shuffled. The words that each make up more than a ``COMMON``-th of all words (so
+there are fewer than ``COMMON``, however large the corpus) go to every worker, which replaces
+them where the text lies. Only the other words are joined to the table of encoded words.
+
 Byte-pair models define the segmentation by merges, best piece first, and not as the path of
 the highest total score: the fold therefore merges neighbouring edges in that order. Characters
 without a piece become bytes. Words over ``LONGEST`` characters (rare) go to the library itself.
@@ -11,15 +15,22 @@ without a piece become bytes. Words over ``LONGEST`` characters (rare) go to the
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollbook.llm.rows import literal_array, row_id, text_hash, whole_text
+from pollbook.session import run_folder
 
 BLANK = "▁"
 LONGEST = 48
+COMMON = 1_000_000
+_WORD = f"{BLANK}*[^{BLANK}]+|{BLANK}+"
 
 
 def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
@@ -33,7 +44,7 @@ def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
 def split_words(text: Column) -> Column:
     """Words with the blanks before them; the text gets a blank in front, as the models expect."""
     marked = F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK)))
-    return F.when(text != "", F.regexp_extract_all(marked, F.lit(f"{BLANK}*[^{BLANK}]+|{BLANK}+"), F.lit(0)))
+    return F.when(text != "", F.regexp_extract_all(marked, F.lit(_WORD), F.lit(0)))
 
 
 def _merge(bounds: Column, edges: Column) -> Column:
@@ -46,17 +57,16 @@ def _merge(bounds: Column, edges: Column) -> Column:
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, model_path: str, first_byte: int) -> DataFrame:
-    """(word, ids) for every distinct word."""
-    distinct = words.select("word").distinct()
+    """(word, n, ids) for a table of distinct words; n is passed on."""
     size = F.length("word")
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     spans = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda s: F.transform(
         F.sequence(s + 1, F.least(s + longest, size)), lambda e: F.struct(s.alias("start"), e.alias("end")))))
-    lattice = (distinct.filter(size <= LONGEST).select("word", F.explode(spans).alias("span"))
+    lattice = (words.filter(size <= LONGEST).select("word", "n", F.explode(spans).alias("span"))
                .withColumn("piece", F.col("word").substr(F.col("span.start") + 1, F.col("span.end") - F.col("span.start")))
                .join(F.broadcast(pieces), "piece", "left")
                .filter("id IS NOT NULL OR span.end = span.start + 1")  # keeps words without any piece
-               .groupBy("word").agg(F.collect_list(F.struct("span.start", "span.end", "rank", "id")).alias("edges")))
+               .groupBy("word", "n").agg(F.collect_list(F.struct("span.start", "span.end", "rank", "id")).alias("edges")))
     bounds = F.aggregate(F.sequence(F.lit(1), size), F.sequence(F.lit(0), size), lambda b, _: _merge(b, F.col("edges")))
     cut = lattice.withColumn("bounds", bounds)
 
@@ -74,25 +84,67 @@ def encode_words(words: DataFrame, pieces: DataFrame, model_path: str, first_byt
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         return pd.Series([model.encode(w.removeprefix(BLANK).replace(BLANK, " "), num_threads=1) for w in words])
 
-    return cut.select("word", F.flatten(pairs).alias("ids")).union(
-        distinct.filter(size > LONGEST).select("word", by_library("word").alias("ids")))
-
-
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+    return cut.select("word", "n", F.flatten(pairs).alias("ids")).union(
+        words.filter(size > LONGEST).select("word", "n", by_library("word").alias("ids")))
+
+
+def _replace_common(spark: SparkSession, table: DataFrame, common: int):
+    """A function of texts: the ids between their other words (``runs``), and those words (``rare``)."""
+    total = table.agg(F.sum("n")).first()[0] or 0
+    often = table.filter((F.length("word") <= LONGEST) & (F.col("n") * common > total)).select("word", "ids").toArrow()
+    known = spark.sparkContext.broadcast({w: np.array(ids, "<i4").tobytes() for w, ids in zip(*(c.to_pylist() for c in often.columns))})
+    words_of = re.compile(_WORD).findall
+
+    @F.arrow_udf("struct<runs: array<array<int>>, rare: array<string>>")
+    def replace(texts: pa.Array) -> pa.Array:
+        look_up = known.value.get
+        parts, run_ends, text_ends, rare, n = [], [0], [0], [], 0
+        for text in texts.to_pylist():
+            words = words_of(BLANK + text.replace(" ", BLANK)) if text else []
+            ids = list(map(look_up, words))
+            gaps = [i for i, x in enumerate(ids) if x is None] if None in ids else []
+            for a, b in zip([0, *(i + 1 for i in gaps)], [*gaps, len(ids)]):
+                parts.append(b"".join(ids[a:b]))
+                n += len(parts[-1]) // 4
+                run_ends.append(n)
+            text_ends.append(len(run_ends) - 1)
+            rare.append([words[i] for i in gaps])
+        runs = pa.ListArray.from_arrays(pa.array(run_ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(text_ends, pa.int32()), runs),
+                                           pa.array(rare, pa.list_(pa.string()))], ["runs", "rare"])
+
+    return replace
+
+
+def encode_documents(docs: DataFrame, model_path: str, common: int = COMMON) -> DataFrame:
     """doc_id and ids of every document, as the SentencePiece library encodes its text.
 
     NULL and empty texts have no ids. Rows equal in doc_id and text get the same ids. Other
     columns are ignored, and an empty table gives no rows.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "subwords")
     first_byte = sentencepiece.SentencePieceProcessor(model_file=model_path).piece_to_id("<0x00>")
     rows = docs.select("doc_id", row_id().alias("id"), text_hash().alias("key"), whole_text().alias("text"))
-    words = rows.dropDuplicates(["id", "key"]).select("id", "key", F.posexplode(split_words(F.col("text"))).alias("at", "word"))
-    table = encode_words(rows.select(F.explode(split_words(F.col("text"))).alias("word")), piece_table(spark, model_path), model_path, first_byte)
-    placed = words.join(table, "word").groupBy("id", "key").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts"))
-    found = placed.select("id", "key", F.flatten("parts.ids").alias("ids"))
-    return (rows.select("doc_id", "id", "key").join(found, ["id", "key"], "left")
-            .select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")))
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    words = written(rows.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
+    table = written(encode_words(words, piece_table(spark, model_path), model_path, first_byte), "encoded")
+    replaced = _replace_common(spark, table, common)(F.col("text"))
+    placed = written(rows.select("doc_id", "id", "key", replaced.alias("found")).select("doc_id", "id", "key", "found.*"), "placed")
+
+    open_rows = placed.filter(F.size("rare") > 0)
+    missing = (open_rows.select("id", "key", "rare").dropDuplicates(["id", "key"])
+               .select("id", "key", F.posexplode("rare").alias("at", "word"))
+               .join(table.select("word", "ids"), "word")
+               .groupBy("id", "key").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts")))
+    # Each rare word follows the run of the same number; the last run has none after it.
+    none = F.array().cast("array<int>")
+    filled = F.flatten(F.zip_with("runs", "parts.ids", lambda run, word: F.concat(run, F.coalesce(word, none))))
+    return (placed.filter(F.size("rare") == 0).select("doc_id", F.flatten("runs").alias("ids"))
+            .union(open_rows.join(missing, ["id", "key"]).select("doc_id", filled.alias("ids"))))
 
 
 def decode_ids(ids: Column, model_path: str) -> Column:
