@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as joins.
 
-Pieces never reach from one word into the next, so each distinct word of the corpus is encoded
-once. Its substrings are joined to the piece table; the matches, grouped by word, are the edges
+Pieces never reach from one word into the next, nor from letters into punctuation if the model
+has no such piece, so each distinct word of the corpus is encoded once. Its substrings are joined to the piece table; the matches, grouped by word, are the edges
 of a lattice, which a fold over the word turns into its segmentation.
 
 Texts are never shuffled. The words that each make up more than a ``COMMON``-th of all words (so
@@ -30,21 +30,34 @@ from pollbook.session import run_folder
 BLANK = "▁"
 LONGEST = 48
 COMMON = 1_000_000
-_WORD = f"{BLANK}*[^{BLANK}]+|{BLANK}+"
+WORDS_A_TASK = 50_000
+_MARKS = r"\x00-\x1f!-/:-@\[-`{-~\x80-\xbf\u2000-\u206f"
 
 
-def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
-    """(piece, id, rank) of every ordinary piece; a lower rank merges first."""
+def _ordinary_pieces(model_path: str) -> pd.DataFrame:
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     rows = [(model.id_to_piece(i), i, -model.get_score(i)) for i in range(model.get_piece_size())
             if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    return spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "id", "rank"]), "piece string, id int, rank double")
+    return pd.DataFrame(rows, columns=["piece", "id", "rank"])
+
+
+def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
+    """(piece, id, rank) of every ordinary piece; a lower rank merges first."""
+    return spark.createDataFrame(_ordinary_pieces(model_path), "piece string, id int, rank double")
 
 
-def split_words(text: Column) -> Column:
+def word_pattern(model_path: str) -> str:
+    """What counts as a word: the blanks before it, then letters or marks, or both if some piece holds both."""
+    mixed = f"[{_MARKS}][^{BLANK}{_MARKS}]|[^{BLANK}{_MARKS}][{_MARKS}]"
+    if _ordinary_pieces(model_path)["piece"].str.contains(mixed).any():
+        return f"{BLANK}*[^{BLANK}]+|{BLANK}+"
+    return f"{BLANK}*(?:[{_MARKS}]+|[^{BLANK}{_MARKS}]+)|{BLANK}+"
+
+
+def split_words(text: Column, pattern: str) -> Column:
     """Words with the blanks before them; the text gets a blank in front, as the models expect."""
     marked = F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK)))
-    return F.when(text != "", F.regexp_extract_all(marked, F.lit(_WORD), F.lit(0)))
+    return F.when(text != "", F.regexp_extract_all(marked, F.lit(pattern), F.lit(0)))
 
 
 def _merge(bounds: Column, edges: Column) -> Column:
@@ -56,13 +69,24 @@ def _merge(bounds: Column, edges: Column) -> Column:
     return F.when(F.size(joining) > 0, F.array_remove(bounds, middle)).otherwise(bounds)
 
 
+def _encode_word(model: sentencepiece.SentencePieceProcessor, word: str) -> list[int]:
+    """The library puts a blank in front of what it encodes; words inside a run of text have none."""
+    if word.startswith(BLANK):
+        return model.encode(word[1:].replace(BLANK, " "), num_threads=1)
+    return model.encode("\n" + word, num_threads=1)[len(model.encode("\n", num_threads=1)):]
+
+
 def encode_words(words: DataFrame, pieces: DataFrame, model_path: str, first_byte: int) -> DataFrame:
-    """(word, n, ids) for a table of distinct words; n is passed on."""
+    """(word, n, ids) for a table of distinct words; n is passed on.
+
+    Words are dealt to tasks before they are taken apart, so a lattice never leaves its task.
+    """
+    tasks = words.count() // WORDS_A_TASK + 1
     size = F.length("word")
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
     spans = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda s: F.transform(
         F.sequence(s + 1, F.least(s + longest, size)), lambda e: F.struct(s.alias("start"), e.alias("end")))))
-    lattice = (words.filter(size <= LONGEST).select("word", "n", F.explode(spans).alias("span"))
+    lattice = (words.filter(size <= LONGEST).repartition(tasks, "word").select("word", "n", F.explode(spans).alias("span"))
                .withColumn("piece", F.col("word").substr(F.col("span.start") + 1, F.col("span.end") - F.col("span.start")))
                .join(F.broadcast(pieces), "piece", "left")
                .filter("id IS NOT NULL OR span.end = span.start + 1")  # keeps words without any piece
@@ -82,18 +106,18 @@ def encode_words(words: DataFrame, pieces: DataFrame, model_path: str, first_byt
     @F.pandas_udf("array<int>")
     def by_library(words: pd.Series) -> pd.Series:
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        return pd.Series([model.encode(w.removeprefix(BLANK).replace(BLANK, " "), num_threads=1) for w in words])
+        return pd.Series([_encode_word(model, w) for w in words])
 
     return cut.select("word", "n", F.flatten(pairs).alias("ids")).union(
         words.filter(size > LONGEST).select("word", "n", by_library("word").alias("ids")))
 
 
-def _replace_common(spark: SparkSession, table: DataFrame, common: int):
+def _replace_common(spark: SparkSession, table: DataFrame, pattern: str, common: int):
     """A function of texts: the ids between their other words (``runs``), and those words (``rare``)."""
     total = table.agg(F.sum("n")).first()[0] or 0
     often = table.filter((F.length("word") <= LONGEST) & (F.col("n") * common > total)).select("word", "ids").toArrow()
     known = spark.sparkContext.broadcast({w: np.array(ids, "<i4").tobytes() for w, ids in zip(*(c.to_pylist() for c in often.columns))})
-    words_of = re.compile(_WORD).findall
+    words_of = re.compile(pattern).findall
 
     @F.arrow_udf("struct<runs: array<array<int>>, rare: array<string>>")
     def replace(texts: pa.Array) -> pa.Array:
@@ -124,15 +148,16 @@ def encode_documents(docs: DataFrame, model_path: str, common: int = COMMON) ->
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "subwords")
     first_byte = sentencepiece.SentencePieceProcessor(model_file=model_path).piece_to_id("<0x00>")
+    pattern = word_pattern(model_path)
     rows = docs.select("doc_id", row_id().alias("id"), text_hash().alias("key"), whole_text().alias("text"))
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    words = written(rows.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
+    words = written(rows.select(F.explode(split_words(F.col("text"), pattern)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
     table = written(encode_words(words, piece_table(spark, model_path), model_path, first_byte), "encoded")
-    replaced = _replace_common(spark, table, common)(F.col("text"))
+    replaced = _replace_common(spark, table, pattern, common)(F.col("text"))
     placed = written(rows.select("doc_id", "id", "key", replaced.alias("found")).select("doc_id", "id", "key", "found.*"), "placed")
 
     open_rows = placed.filter(F.size("rare") > 0)
