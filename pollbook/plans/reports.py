@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pollbook.functions import clean, is_positive, name_key, parse_date, parse_time, total_amount
 from pollbook.operators.components import connected_components
 from pollbook.model import DONOR_TYPES, INCOME_TYPES
+from pollbook.operators.keys import assign_ids
+from pollbook.session import run_folder
 from pollbook.sources.feeds import FEEDS, Feeds
 
 
@@ -238,40 +240,72 @@ def shift_duration_quantiles(feeds: Feeds, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[2].alias("p99")))
 
 
-def overlapping_shifts(feeds: Feeds, bucket_minutes: int = 60) -> DataFrame:
+def overlapping_shifts(feeds: Feeds) -> DataFrame:
     """Pairs of shifts of one volunteer name whose time intervals overlap.
 
-    An interval join: each shift is listed under every time bucket it touches, and shifts
-    meet only on equal names and bucket. A pair is kept in the one bucket that holds the
-    start of its overlap, so it appears once and the join never forms pairs of shifts that
-    share no bucket.
+    An interval join on equal names and time bucket. Buckets are as wide as the shift is long,
+    rounded up to a power of two, so a shift touches two at most, however long it lasts. It
+    meets shifts of its own width there, and longer ones in their wider buckets.
     """
-    width = bucket_minutes * 60
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     s = (valid_shifts(feeds)
          .withColumn("start_s", F.timestamp_diff("SECOND", epoch, F.col("start_time")))
          .withColumn("end_s", F.timestamp_diff("SECOND", epoch, F.col("end_time"))))
-    first = F.floor(F.col("start_s") / width).cast("long")
-    last = F.floor((F.col("end_s") - 1) / width).cast("long")
-    s = s.withColumn("bucket", F.explode(F.sequence(first, last)))
-    a = s.select(*[F.col(c).alias(f"a_{c}") for c in s.columns])
-    b = s.select(*[F.col(c).alias(f"b_{c}") for c in s.columns])
-    overlap_start = F.greatest(F.col("a_start_s"), F.col("b_start_s"))
-    cond = ((F.col("a_name_key") == F.col("b_name_key"))
-            & (F.col("a_surname_key") == F.col("b_surname_key"))
-            & (F.col("a_bucket") == F.col("b_bucket"))
-            & (F.col("a_shift_ref") < F.col("b_shift_ref"))
-            & (F.col("a_start_time") < F.col("b_end_time"))
-            & (F.col("b_start_time") < F.col("a_end_time"))
-            & (F.col("a_bucket") == F.floor(overlap_start / width).cast("long")))
-    pairs = a.join(b, cond)
-    common = (F.least(F.col("a_end_s"), F.col("b_end_s")) - overlap_start) / F.lit(60.0)
+    width = lambda level: F.pow(F.lit(2.0), level).cast("long")
+    s = s.withColumn("level", F.greatest(F.lit(12), F.ceil(F.log2(F.col("end_s") - F.col("start_s")))).cast("int"))
+
+    def listed(shifts: DataFrame, level: Column) -> DataFrame:
+        first, last = F.floor(F.col("start_s") / width(level)), F.floor((F.col("end_s") - 1) / width(level))
+        return shifts.withColumn("bucket", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+
+    # The longer shift of a pair lies in buckets of its own level; the shorter one is listed
+    # under every level from its own up to the longest that any shift has (under 40).
+    highest = s.agg(F.max("level")).first()[0] or 12
+    longer = listed(s, F.col("level"))
+    shorter = listed(s.withColumn("own", F.col("level")).withColumn("level", F.explode(F.sequence("level", F.lit(highest)))), F.col("level"))
+    a = longer.select(*[F.col(c).alias(f"a_{c}") for c in longer.columns])
+    b = shorter.select(*[F.col(c).alias(f"b_{c}") for c in shorter.columns])
+    overlap_start = F.greatest("a_start_s", "b_start_s")
+    pairs = a.join(b, (F.col("a_name_key") == F.col("b_name_key"))
+                   & (F.col("a_surname_key") == F.col("b_surname_key"))
+                   & (F.col("a_level") == F.col("b_level")) & (F.col("a_bucket") == F.col("b_bucket"))
+                   & ((F.col("b_own") < F.col("a_level")) | (F.col("a_shift_ref") < F.col("b_shift_ref")))
+                   & (F.col("a_start_s") < F.col("b_end_s")) & (F.col("b_start_s") < F.col("a_end_s"))
+                   & (F.col("a_bucket") == F.floor(overlap_start / width(F.col("a_level")))))
+    common = (F.least("a_end_s", "b_end_s") - overlap_start) / F.lit(60.0)
     return pairs.select(
-        F.col("a_shift_ref").alias("shift_ref_a"), F.col("b_shift_ref").alias("shift_ref_b"),
+        F.least("a_shift_ref", "b_shift_ref").alias("shift_ref_a"), F.greatest("a_shift_ref", "b_shift_ref").alias("shift_ref_b"),
         F.col("a_name_key").alias("name_key"), F.col("a_surname_key").alias("surname_key"),
         common.cast("double").alias("overlap_minutes"))
 
 
+def donor_concentration(feeds: Feeds) -> DataFrame:
+    """Per year, the share of the money that the most generous 1% of bank books gave.
+
+    Bank books are numbered over all years in order of year and total, without putting a year
+    into one task; a book is at the top if its number is close enough to its year's first.
+    """
+    d = feeds.raw("donation_feed").select("donation_ref", "bank_book_number", "amount_of_income", F.year("received_at").alias("year"))
+    d = _distinct(d.filter(F.col("bank_book_number").isNotNull() & F.col("year").isNotNull() & is_positive("amount_of_income")), "donation_feed")
+    totals = (d.groupBy("year", "bank_book_number").agg(total_amount("amount_of_income").alias("amount"))
+              .withColumn("descending", -F.col("amount")))
+    ranked = assign_ids(totals, "number", ["year", "descending", "bank_book_number"], 0, _written)
+    years = ranked.groupBy("year").agg(
+        F.count(F.lit(1)).alias("accounts"), F.min("number").alias("first"), F.sum("amount").alias("total_amount"))
+    years = years.withColumn("top_accounts", F.ceil(F.col("accounts") / 100).cast("long"))
+    top = (ranked.join(years.select("year", "first", "top_accounts"), "year")
+           .filter(F.col("number") - F.col("first") < F.col("top_accounts"))
+           .groupBy("year").agg(F.sum("amount").alias("top_amount")))
+    return years.join(top, "year").select("year", "accounts", "top_accounts", "total_amount", "top_amount",
+                                          (F.col("top_amount") / F.col("total_amount")).alias("share"))
+
+
+def _written(df: DataFrame, label: str) -> DataFrame:
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # -- people -----------------------------------------------------------------------------
 
 def duplicate_person_clusters(feeds: Feeds) -> DataFrame:
@@ -298,9 +332,60 @@ def duplicate_person_clusters(feeds: Feeds) -> DataFrame:
         F.col("node").alias("registration_ref"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def voter_address_history(feeds: Feeds) -> DataFrame:
+    """Every stay of every registered person at an address, with the period it was valid."""
+    address = {"district_key": "district_name", "street_key": "street_name",
+               "building_key": "building_number", "apartment_key": "apartment_number"}
+    v = feeds.raw("voter_feed").filter("passport_number IS NOT NULL").select(
+        "registration_ref", "passport_number", "received_at", *[name_key(c).alias(k) for k, c in address.items()])
+    in_order = Window.partitionBy("passport_number").orderBy("received_at", "registration_ref")
+    here = F.struct(*address)
+    moved = _distinct(v, "voter_feed").withColumn("moved", (~here.eqNullSafe(F.lag(here).over(in_order))).cast("int"))
+    first = F.min(F.struct("received_at", "registration_ref", *address)).alias("first")
+    stays = (moved.withColumn("stay", F.sum("moved").over(in_order))
+             .groupBy("passport_number", "stay").agg(first, F.count(F.lit(1)).alias("registrations")))
+    until = F.lead("first.received_at").over(Window.partitionBy("passport_number").orderBy("stay"))
+    return stays.select("first.registration_ref", "passport_number", *[f"first.{k}" for k in address],
+                        F.col("first.received_at").alias("valid_from"), until.alias("valid_to"), "registrations")
+
+
+def turnout_by_election_day(feeds: Feeds) -> DataFrame:
+    """Per election day and district, the people registered there on that day and how many voted.
+
+    A registration counts from its day until the day of the person's next one. People are
+    counted when they enter and leave a district, so they are never listed once for each day.
+    """
+    day = parse_date("voting_date")
+    # Distinct calendar days: a few hundred a year at most.
+    days = sorted(r[0] for r in feeds.raw("poll_feed").select(day.alias("d")).filter("d IS NOT NULL").distinct().collect())
+    known = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    v = feeds.raw("voter_feed").filter("passport_number IS NOT NULL AND received_at IS NOT NULL").select(
+        "registration_ref", "passport_number", "received_at", name_key("district_name").alias("district_key"))
+    in_order = Window.partitionBy("passport_number").orderBy("received_at", "registration_ref")
+    first_day = lambda c: F.size(F.filter(known, lambda d: d < F.to_date(c)))
+    left = F.lead("received_at").over(in_order)
+    # Numbers of the election days: a person belongs to the district from enter up to, not including, leave.
+    placed = (_distinct(v, "voter_feed").withColumn("left", left)
+              .select("passport_number", "district_key", first_day("received_at").alias("enter"),
+                      F.when(F.col("left").isNull(), len(days)).otherwise(first_day("left")).alias("leave"))
+              .filter("district_key IS NOT NULL AND enter < leave"))
+    registered = (placed.groupBy("district_key", "enter", "leave").agg(F.count(F.lit(1)).alias("n"))
+                  .select("district_key", "n", F.explode(F.sequence(F.col("enter"), F.col("leave") - 1)).alias("at"))
+                  .groupBy("district_key", "at").agg(F.sum("n").alias("registered")))
+    t = (feeds.raw("turnout_feed").filter("passport_number IS NOT NULL")
+         .select("passport_number", (F.array_position(known, day) - 1).cast("int").alias("at")).filter("at >= 0").distinct())
+    voted = (placed.join(t, "passport_number").filter("at >= enter AND at < leave")
+             .groupBy("district_key", "at").agg(F.count(F.lit(1)).alias("voted")))
+    votes = F.coalesce("voted", F.lit(0)).cast("long")
+    return registered.join(voted, ["district_key", "at"], "left").select(
+        F.get(known, F.col("at")).alias("voting_date"), "district_key", "registered", votes.alias("voted"),
+        (votes / F.col("registered")).alias("rate"))
+
+
 __all__ = [
     "approx_distinct_voters_by_district", "case_variant_names", "donations_by_income_type",
-    "donor_totals", "double_votes", "duplicate_person_clusters", "event_reach_by_campaign",
+    "donor_concentration", "donor_totals", "double_votes", "duplicate_person_clusters", "event_reach_by_campaign",
     "late_turnout_rows", "overlapping_shifts", "shift_duration_quantiles", "top_donors",
-    "top_unknown_party_names", "volunteer_hours", "voters_per_district",
+    "top_unknown_party_names", "turnout_by_election_day", "volunteer_hours", "voter_address_history",
+    "voters_per_district",
 ]

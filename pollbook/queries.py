@@ -319,6 +319,26 @@ def duplicate_person_clusters(spark, feed_dir):
     return reports.duplicate_person_clusters(feeds_of(spark, feed_dir))
 
 
+def donor_concentration(spark, feed_dir):
+    """How far each year's money depends on the most generous 1% of bank books."""
+    return reports.donor_concentration(feeds_of(spark, feed_dir))
+
+
+def voter_address_history(spark, feed_dir):
+    """All addresses of every voter with their periods."""
+    return reports.voter_address_history(feeds_of(spark, feed_dir))
+
+
+def turnout_by_election_day(spark, feed_dir):
+    """Turnout of each district against the people registered there on the day."""
+    return reports.turnout_by_election_day(feeds_of(spark, feed_dir))
+
+
+def district_results_report(spark, feed_dir):
+    """Votes and shares of the parties by district, by city and overall."""
+    return store_reports.district_results_report(built_store(spark, feed_dir).store)
+
+
 # -- feed checks ---------------------------------------------------------------------------
 
 def check_not_null(spark, feed_dir):
