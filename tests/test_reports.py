@@ -36,6 +36,39 @@ def test_overlaps_found_once_across_buckets(spark):
     assert got == [(1, 2, 30.0), (1, 4, 150.0), (2, 4, 120.0), (3, 4, 60.0)]
 
 
+def test_a_shift_of_thousands_of_years_overlaps_others(spark):
+    # Made-up shifts; the first has a mistyped year.
+    times = [("2024-1-1 08:00", "9999-1-1 10:30"), ("2024-1-1 10:00", "2024-1-1 12:00"), ("2031-5-1 10:00", "2031-5-1 10:01")]
+    feeds = write_feeds(spark, shift_feed=[(i, "event", "Ann", "Lee", None, None, None, None, None, *t, T0) for i, t in enumerate(times)])
+    got = sorted((r.shift_ref_a, r.shift_ref_b, r.overlap_minutes) for r in reports.overlapping_shifts(feeds).collect())
+    assert got == [(0, 1, 120.0), (0, 2, 1.0)]
+
+
+def test_district_results_add_up_from_stored_votes(spark):
+    store = queries.built_store(spark, folder("sf0.001")).store
+    table = lambda name: [r.asDict() for r in store.table(name).collect()]
+    street_of = {r["registration_id"]: r["district_street_id"] for r in table("registration_info")}
+    district_of = {r["district_street_id"]: r["district_id"] for r in table("district_street")}
+    city_of = {r["district_id"]: r["city_id"] for r in table("district")}
+    place_of = {r["elections_id"]: district_of[street_of[r["address_id"]]] for r in table("elections")}
+    party_of = {r["political_campaign_id"]: r["political_party_id"] for r in table("political_campaign")}
+    votes, elections = {}, {}
+    for r in table("political_campaign_elections"):
+        if r["number_of_votes_for_candidates"] is not None:
+            district, party = place_of[r["elections_id"]], party_of[r["political_campaign_id"]]
+            for area in ((city_of[district], district), (city_of[district], None), (None, None)):
+                of_area = votes.setdefault(area, {})
+                of_area[party] = of_area.get(party, 0) + r["number_of_votes_for_candidates"]
+                elections.setdefault((area, party), set()).add(r["elections_id"])
+    expected = set()
+    for area, of_area in votes.items():
+        level, total = ("all", "city", "district")[sum(x is not None for x in area)], sum(of_area.values())
+        for party, n in of_area.items():
+            expected.add((level, *area, party, len(elections[area, party]), n, n / total if total > 0 else None,
+                          1 + sum(m > n for m in of_area.values())))
+    assert expected and {tuple(r) for r in queries.district_results_report(spark, folder("sf0.001")).collect()} == expected
+
+
 def _union_find_clusters(voters: pd.DataFrame) -> dict[int, tuple[int, int]]:
     v = voters.drop_duplicates("registration_ref")
     parent = {r: r for r in v.registration_ref}
