@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollbook.llm.rows import literal_array, row_id, text_hash, whole_text
+from pollbook.llm.rows import literal_array, whole_text
 from pollbook.session import run_folder
 
 BLANK = "▁"
@@ -60,13 +60,20 @@ def split_words(text: Column, pattern: str) -> Column:
     return F.when(text != "", F.regexp_extract_all(marked, F.lit(pattern), F.lit(0)))
 
 
-def _merge(bounds: Column, edges: Column) -> Column:
-    """Joins the two neighbouring pieces whose union ranks best; unchanged if there are none."""
+def _merge(state: Column) -> Column:
+    """Joins the two neighbouring pieces whose union ranks best; unchanged if there are none.
+
+    The state holds the bounds between pieces and the edges that may still join some. Edges that
+    begin or end at a bound that went are dropped with it, so later steps have less to search.
+    """
+    bounds, edges = state["bounds"], state["edges"]
     place = lambda at: F.array_position(bounds, at)
-    joining = F.filter(edges, lambda e: (place(e["start"]) > 0) & (place(e["end"]) == place(e["start"]) + 2))
-    best = F.array_min(F.transform(joining, lambda e: F.struct(e["rank"], e["start"])))
+    best = F.array_min(F.transform(F.filter(edges, lambda e: place(e["end"]) == place(e["start"]) + 2),
+                                   lambda e: F.struct(e["rank"], e["start"])))
     middle = F.get(bounds, place(best["start"]).cast("int"))
-    return F.when(F.size(joining) > 0, F.array_remove(bounds, middle)).otherwise(bounds)
+    merged = F.struct(F.array_remove(bounds, middle).alias("bounds"),
+                      F.filter(edges, lambda e: (e["start"] != middle) & (e["end"] != middle)).alias("edges"))
+    return F.when(middle.isNotNull(), merged).otherwise(state)
 
 
 def _encode_word(model: sentencepiece.SentencePieceProcessor, word: str) -> list[int]:
@@ -91,7 +98,9 @@ def encode_words(words: DataFrame, pieces: DataFrame, model_path: str, first_byt
                .join(F.broadcast(pieces), "piece", "left")
                .filter("id IS NOT NULL OR span.end = span.start + 1")  # keeps words without any piece
                .groupBy("word", "n").agg(F.collect_list(F.struct("span.start", "span.end", "rank", "id")).alias("edges")))
-    bounds = F.aggregate(F.sequence(F.lit(1), size), F.sequence(F.lit(0), size), lambda b, _: _merge(b, F.col("edges")))
+    joining = F.filter("edges", lambda e: e["end"] > e["start"] + 1)
+    begin = F.struct(F.sequence(F.lit(0), size).alias("bounds"), joining.alias("edges"))
+    bounds = F.aggregate(F.sequence(F.lit(1), size), begin, lambda state, _: _merge(state), lambda state: state["bounds"])
     cut = lattice.withColumn("bounds", bounds)
 
     def ids_of(start: Column, end: Column) -> Column:
@@ -149,7 +158,7 @@ def encode_documents(docs: DataFrame, model_path: str, common: int = COMMON) ->
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "subwords")
     first_byte = sentencepiece.SentencePieceProcessor(model_file=model_path).piece_to_id("<0x00>")
     pattern = word_pattern(model_path)
-    rows = docs.select("doc_id", row_id().alias("id"), text_hash().alias("key"), whole_text().alias("text"))
+    rows = docs.select("doc_id", whole_text().alias("text"))
 
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
@@ -158,18 +167,19 @@ def encode_documents(docs: DataFrame, model_path: str, common: int = COMMON) ->
     words = written(rows.select(F.explode(split_words(F.col("text"), pattern)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
     table = written(encode_words(words, piece_table(spark, model_path), model_path, first_byte), "encoded")
     replaced = _replace_common(spark, table, pattern, common)(F.col("text"))
-    placed = written(rows.select("doc_id", "id", "key", replaced.alias("found")).select("doc_id", "id", "key", "found.*"), "placed")
+    # The row numbers are fixed by being written; they are shorter to shuffle than ids with hashes.
+    placed = written(rows.select("doc_id", F.monotonically_increasing_id().alias("row"), replaced.alias("found"))
+                     .select("doc_id", "row", "found.*"), "placed")
 
     open_rows = placed.filter(F.size("rare") > 0)
-    missing = (open_rows.select("id", "key", "rare").dropDuplicates(["id", "key"])
-               .select("id", "key", F.posexplode("rare").alias("at", "word"))
+    missing = (open_rows.select("row", F.posexplode("rare").alias("at", "word"))
                .join(table.select("word", "ids"), "word")
-               .groupBy("id", "key").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts")))
+               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts")))
     # Each rare word follows the run of the same number; the last run has none after it.
     none = F.array().cast("array<int>")
     filled = F.flatten(F.zip_with("runs", "parts.ids", lambda run, word: F.concat(run, F.coalesce(word, none))))
     return (placed.filter(F.size("rare") == 0).select("doc_id", F.flatten("runs").alias("ids"))
-            .union(open_rows.join(missing, ["id", "key"]).select("doc_id", filled.alias("ids"))))
+            .union(open_rows.join(missing, "row").select("doc_id", filled.alias("ids"))))
 
 
 def decode_ids(ids: Column, model_path: str) -> Column:
