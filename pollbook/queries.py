@@ -132,9 +132,12 @@ def load_event_campaigns(spark, feed_dir):
 
 # -- store jobs ---------------------------------------------------------------------------
 
-def campaign_store_rebuild(spark, feed_dir):
-    """Full refresh of a new dataset: one row per model table with appended and rejected counts."""
-    return jobs.rebuild(spark, feeds_of(spark, feed_dir), DEFAULT_LOAD_DATE).summary()
+def campaign_store_rebuild(spark, feed_dir, load_date: str | None = DEFAULT_LOAD_DATE):
+    """Full refresh of a new dataset: one row per model table with appended and rejected counts.
+
+    Rows are stamped with ``load_date``, by default the current date.
+    """
+    return jobs.rebuild(spark, feeds_of(spark, feed_dir), load_date).summary()
 
 
 def campaign_store_replay(spark, feed_dir):
