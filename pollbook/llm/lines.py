@@ -41,7 +41,7 @@ def _fingerprints(docs: DataFrame, gram_words: int) -> DataFrame:
     shown = F.filter(F.transform(trimmed, lambda x, i: F.struct(i.alias("at"), x.alias("x"))), lambda s: s["x"] != "")
     sized = lines.select("id", "key", shown.alias("shown")).select(
         "id", "key", F.col("shown.at").alias("at"),
-        F.transform("shown", lambda s: F.hash(s["x"])).alias("h"),
+        F.transform("shown", lambda s: F.xxhash64(s["x"])).alias("h"),
         F.transform("shown", lambda s: F.size(F.split(s["x"], " "))).alias("w"))
 
     def gram(_, i: Column) -> Column:
