@@ -22,6 +22,8 @@ from pollbook.operators.components import connected_components
 from pollbook.session import checkpoint_folder
 
 PIVOTS = 128
+CANDIDATES = 4096  # vectors that pivots are chosen from
+APART = 0.7  # cosine that two pivots stay below
 NEAREST = 8
 SHARED = 4
 BLOCK = 1500
@@ -39,9 +41,22 @@ def _usable(vector: str = "embedding") -> F.Column:
 
 
 def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> np.ndarray:
-    """At most ``pivots`` distinct vectors, those with the smallest hashes."""
-    rows = vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(pivots).toPandas()
-    return _unit(rows["embedding"]) if len(rows) else np.zeros((0, 0))
+    """At most ``pivots`` vectors that lie apart, taken from distinct ones in the order of their hashes.
+
+    A large group of near copies gets one pivot or few. Were there many, noise alone would
+    decide which of them are nearest, and close vectors would share too few.
+    """
+    rows = (vectors.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
+            .limit(max(pivots, CANDIDATES)).toPandas())
+    if not len(rows):
+        return np.zeros((0, 0))
+    candidates, chosen = _unit(rows["embedding"]), []
+    closest = np.full(len(candidates), -1.0)
+    while len(chosen) < pivots and (closest < APART).any():
+        chosen.append(int(np.argmax(closest < APART)))
+        closest = np.maximum(closest, candidates @ candidates[chosen[-1]])
+        closest[chosen[-1]] = 1.0
+    return candidates[chosen]
 
 
 def linked_vectors(distinct: DataFrame, threshold: float, pivots: int = PIVOTS) -> DataFrame:
