@@ -1,18 +1,21 @@
-"""Removes passages that repeat earlier ones, by winnowing over line hashes.
+"""Removes passages that repeat earlier ones, by hashes of short runs of lines.
 
 A line ends at a line break or after a sentence, so a passage is found wherever it stands.
-Every line opens a gram: the shortest run of lines from it with ``gram_words`` words. Of two
-neighbouring grams only the one with the smaller hash is kept as a fingerprint (a line that
-fills a gram alone always is). A run of lines with twice ``gram_words`` words therefore has
-the same fingerprint wherever it occurs.
-
-Fingerprints meet at the first place that holds each one: a minimum per hash, never pairs of
-places. Each match is extended over equal lines both ways, and all but the first place lose
-the lines. Only hashes and positions are shuffled until the texts are rewritten.
+Every line opens a gram, the shortest run of lines from it with ``gram_words`` words, and
+every line closes one, the shortest such run up to it. A gram spans as many lines as that
+takes. In any run of lines with ``gram_words`` words or more, the grams that lie inside it
+cover all its lines: those opened by its lines reach to its last gram, and the one closed by
+its last line covers the rest. Equal runs hold equal grams, so a repeated run goes as a whole.
+
+Grams meet at the first place that holds each one: a minimum per hash, never pairs of places.
+All but the first place lose the lines. Only hashes and positions are shuffled until the texts
+are rewritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +23,6 @@ from pollbook.llm.rows import row_id, text_hash, whole_text
 from pollbook.session import run_folder
 
 GRAM_WORDS = 20
-_REACH = 6  # lines that a gram spans at most, if they are very short
-_BEFORE, _AFTER = 1, 3  # lines compared on either side of a match
 
 
 def split_lines(text: Column) -> Column:
@@ -29,59 +30,42 @@ def split_lines(text: Column) -> Column:
     return F.split(text, r"(?<=\n)|(?<=[.!?] )(?=\S)")
 
 
-def _line(i: Column, of: str) -> Column:
-    return F.get(F.col(of), i)
+def _shown(line: Column) -> Column:
+    """What of a line is compared; nothing is left of a blank one."""
+    return F.btrim(line, F.lit(" \t\r\n"))
+
+
+def _gram(i: Column, step: int, gram_words: int) -> Column:
+    """(gram, at, size) of the shortest run of lines with ``gram_words`` words from line i on, or up to it (step -1).
+
+    NULL if the text has too few. Each line has a word, so ``gram_words`` lines are always enough.
+    """
+    out, words = None, F.lit(0)
+    for n in range(gram_words):
+        words = words + F.coalesce(F.get("w", i + step * n), F.lit(0))
+        at = i if step > 0 else i - n
+        hashed = F.xxhash64(*[F.get("h", at + m) for m in range(n + 1)])
+        run = F.struct(hashed.alias("gram"), at.alias("at"), F.lit(n + 1).alias("size"))
+        out = F.when(words >= gram_words, run) if out is None else out.when(words >= gram_words, run)
+    return out
 
 
-def _fingerprints(docs: DataFrame, gram_words: int) -> DataFrame:
-    """(gram, id, key, at, size, before, after) of every selected gram."""
+def _grams(docs: DataFrame, gram_words: int) -> DataFrame:
+    """(id, key, gram, at, size) of every gram; positions count the lines that are not blank."""
     lines = docs.select(row_id().alias("id"), text_hash().alias("key"), split_lines(whole_text()).alias("lines"))
-    trimmed = F.transform("lines", lambda x: F.btrim(x, F.lit(" \t\r\n")))
-    # Empty lines carry nothing to match; positions refer to the lines that are left.
-    shown = F.filter(F.transform(trimmed, lambda x, i: F.struct(i.alias("at"), x.alias("x"))), lambda s: s["x"] != "")
+    shown = F.filter(F.transform("lines", _shown), lambda x: x != "")
     sized = lines.select("id", "key", shown.alias("shown")).select(
-        "id", "key", F.col("shown.at").alias("at"),
-        F.transform("shown", lambda s: F.xxhash64(s["x"])).alias("h"),
-        F.transform("shown", lambda s: F.size(F.split(s["x"], " "))).alias("w"))
-
-    def gram(_, i: Column) -> Column:
-        words, hashed, size = _line(i, "w"), F.xxhash64(_line(i, "h")), F.lit(1)
-        out = F.when(words >= gram_words, F.struct(hashed.alias("hash"), size.alias("size")))
-        for n in range(1, _REACH):
-            words = words + F.coalesce(_line(i + n, "w"), F.lit(0))
-            hashed = F.xxhash64(*[_line(i + m, "h") for m in range(n + 1)])
-            out = out.when(words >= gram_words, F.struct(hashed.alias("hash"), F.lit(n + 1).alias("size")))
-        return out
-
-    grams = sized.withColumn("grams", F.transform("w", gram))
-
-    def smaller(i: Column, j: Column) -> Column:
-        """Gram i wins over its later neighbour j; on a tie the later one wins."""
-        a, b = _line(i, "grams"), _line(j, "grams")
-        return b.isNull() | (a["hash"] < b["hash"])
-
-    def chosen(g: Column, i: Column) -> Column:
-        earlier = F.when(i > 0, _line(i - 1, "grams"))
-        alone = (g["size"] == 1) | earlier.isNull()
-        return g.isNotNull() & (alone | smaller(i, i + 1) | (g["hash"] <= earlier["hash"]))
-
-    picked = F.filter(F.transform("grams", lambda g, i: F.when(chosen(g, i), F.struct(
-        g["hash"].alias("gram"), i.alias("i"), g["size"].alias("size")))), lambda s: s.isNotNull())
-    around = lambda s, steps: F.array(*[F.when(s["i"] + n >= 0, F.get(F.col("h"), s["i"] + n)) for n in steps])
-    after = lambda s: F.transform(F.sequence(F.lit(0), F.lit(_AFTER - 1)), lambda n: F.get(F.col("h"), s["i"] + s["size"] + n))
-    rows = F.transform(picked, lambda s: F.struct(
-        s["gram"].alias("gram"), s["i"].alias("at"), s["size"].alias("size"),
-        around(s, range(-1, -_BEFORE - 1, -1)).alias("before"), after(s).alias("after")))
-    return grams.select("id", "key", F.inline(rows))
-
-
-def _equal_run(a: str, b: str, length: int) -> Column:
-    """How many leading lines of two neighbourhoods agree."""
-    out, same = F.lit(0), F.lit(True)
-    for n in range(length):
-        same = same & F.coalesce(F.get(a, F.lit(n)) == F.get(b, F.lit(n)), F.lit(False))
-        out = out + same.cast("int")
-    return out
+        "id", "key", F.transform("shown", lambda x: F.xxhash64(x)).alias("h"),
+        F.transform("shown", lambda x: F.size(F.split(x, " "))).alias("w"))
+    opened = sized.withColumn("opened", F.transform("w", lambda _, i: _gram(i, 1, gram_words)))
+
+    def closed(words: Column, i: Column) -> Column:
+        """The gram that line i closes, unless a line opens the same one; a long line does."""
+        return F.when(words < gram_words, _gram(i, -1, gram_words))
+
+    both = opened.withColumn("closed", F.filter(
+        F.transform("w", closed), lambda g: g.isNotNull() & (F.get("opened", g["at"])["size"] != g["size"])))
+    return both.select("id", "key", F.inline(F.concat(F.filter("opened", lambda g: g.isNotNull()), "closed")))
 
 
 def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
@@ -91,28 +75,26 @@ def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
     equal in doc_id and text count as one document.
     """
     spark, path = docs.sparkSession, run_folder(docs.sparkSession, "lines")
-    _fingerprints(docs, gram_words).write.parquet(path)  # hashed once, read for the first places and for matches
-    prints = spark.read.parquet(path)
+    _grams(docs, gram_words).write.parquet(path)  # hashed once, read for the first places and for matches
+    grams = spark.read.parquet(path)
     place = F.struct("id", "key", "at")
-    first = (prints.groupBy("gram")
-             .agg(F.min(F.struct("id", "key", "at", "before", "after")).alias("first"),
-                  F.max(place).alias("last"))
-             .filter("(first.id, first.key, first.at) <> (last.id, last.key, last.at)")
-             .select("gram", F.col("first.id").alias("first_id"), F.col("first.key").alias("first_key"),
-                     F.col("first.at").alias("first_at"), F.col("first.before").alias("first_before"),
-                     F.col("first.after").alias("first_after")))
-    later = prints.join(first, "gram").filter("(id, key, at) <> (first_id, first_key, first_at)")
-    begin = F.col("at") - _equal_run("before", "first_before", _BEFORE)
-    end = F.col("at") + F.col("size") - 1 + _equal_run("after", "first_after", _AFTER)
-    return (later.groupBy("id", "key")
-            .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence(begin, end)))).alias("gone")))
+    first = (grams.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .filter("first <> last").select("gram", "first"))
+    later = grams.join(first, "gram").filter(place != F.col("first"))
+    runs = later.groupBy("id", "key").agg(F.collect_set(F.struct("at", "size")).alias("runs"))
+    covered = F.flatten(F.transform("runs", lambda r: F.sequence(r["at"], r["at"] + r["size"] - 1)))
+    return runs.select("id", "key", F.array_distinct(covered).alias("gone"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once a row, though a function over an array reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def drop_repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
     """``docs`` with every repeated run of lines deleted from all but its first document.
 
-    Every run of at least twice ``gram_words`` words that occurred before is deleted, none with
-    fewer than ``gram_words``. All rows and columns stay, in the same order of columns; if
+    Every run of at least ``gram_words`` words that occurred before is deleted, none with fewer. All rows and columns stay, in the same order of columns; if
     n_chars is among them it counts what is left. A text that repeats earlier ones throughout
     becomes empty. Texts without repeats, NULL and empty texts are unchanged.
     """
@@ -120,11 +102,11 @@ def drop_repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFr
     joined = rows.join(repeated_lines(docs, gram_words), ["id", "key"], "left")
     lines = joined.withColumn("lines", F.when(F.col("gone").isNotNull(), split_lines(F.col("row.text"))))
     # Positions among non-empty lines, back to positions in the text.
-    filled = F.filter(F.transform("lines", lambda x, i: F.when(~x.rlike(r"^\s*$"), i)), lambda i: i.isNotNull())
-    gone = F.transform("gone", lambda i: F.get(F.col("filled"), i))
+    filled = F.filter(F.transform("lines", lambda x, i: F.when(_shown(x) != "", i)), lambda i: i.isNotNull())
+    gone = _once(filled, lambda f: F.transform("gone", lambda i: F.get(f, i)))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
-    text = F.array_join(F.transform("kept", lambda i: F.get(F.col("lines"), i)), "")
-    rewritten = (lines.withColumn("filled", filled).withColumn("removed", gone)
+    text = F.array_join(_once(F.col("lines"), lambda x: F.transform("kept", lambda i: F.get(x, i))), "")
+    rewritten = (lines.withColumn("removed", gone)
                  .withColumn("kept", F.when(F.col("lines").isNotNull(), kept))
                  .select("row", F.when(F.col("kept").isNotNull(), text).otherwise(F.col("row.text")).alias("new")))
     out = {"text": F.col("new")}
