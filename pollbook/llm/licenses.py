@@ -1,6 +1,6 @@
 """Finds licence notices in texts and names the licence family.
 
-A paragraph is classified by a sparse logistic regression over its word pairs, trained on
+A paragraph is a line, or a run of lines without a blank one between. It is classified by a sparse logistic regression over its word pairs, trained on
 licence notices and on plain paragraphs of the corpus. The class "none" competes with the
 families, and a family counts only above a probability that no held-out plain paragraph
 reaches. Each prediction must then be confirmed by its templates: most word pairs of one
@@ -77,8 +77,19 @@ def word_pairs(text: Column) -> Column:
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    return docs.select(row_id().alias("id"), text_hash().alias("key"),
-                       F.posexplode(F.split(whole_text(), r"\n")).alias("paragraph", "text"))
+    """(id, key, paragraph, wrapped, text): every line, and every run of lines without a blank one between.
+
+    A notice may fill one line or be wrapped over several. ``paragraph`` is the number of the first line.
+    """
+    blank = r"^[ \t\r]*$"
+    parts = docs.select(row_id().alias("id"), text_hash().alias("key"), F.split(whole_text(), r"\n").alias("lines"),
+                        F.filter(F.split(whole_text(), r"\n(?:[ \t\r]*\n)+"), lambda x: ~x.rlike(r"^[ \t\r\n]*$")).alias("runs"))
+    opens = F.filter(F.transform("lines", lambda x, i: F.when(
+        ~x.rlike(blank) & F.coalesce(F.get("lines", i - 1).rlike(blank), F.lit(True)), i)), lambda i: i.isNotNull())
+    runs = F.filter(F.zip_with(opens, "runs", lambda i, x: F.struct(i.alias("paragraph"), F.lit(True).alias("wrapped"), x.alias("text"))),
+                    lambda r: r["text"].contains("\n"))
+    single = F.transform("lines", lambda x, i: F.struct(i.alias("paragraph"), F.lit(False).alias("wrapped"), x.alias("text")))
+    return parts.select("id", "key", F.inline(F.concat(single, runs)))
 
 
 def train(docs: DataFrame, plain: int = PLAIN_PARAGRAPHS) -> tuple[DataFrame, list[float], float]:
@@ -130,14 +141,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     empty texts. Rows equal in doc_id and text get the same result. Other columns are ignored.
     """
     weights, intercepts, least = train(docs)
-    found = (_paragraphs(docs).select("id", "key", "paragraph", F.explode(F.array_distinct(word_pairs(F.col("text")))).alias("pair"))
-             .join(F.broadcast(weights), "pair").groupBy("id", "key", "paragraph")
+    found = (_paragraphs(docs).select("id", "key", "paragraph", "wrapped", F.explode(F.array_distinct(word_pairs(F.col("text")))).alias("pair"))
+             .join(F.broadcast(weights), "pair").groupBy("id", "key", "paragraph", "wrapped")
              .agg(*_sums(len(intercepts)), F.collect_set("pair").alias("seen")))
     known = literal_rows(docs.sparkSession, [{"family": i, "text": n} for i, f in enumerate(FAMILIES) for n in NOTICES[f]],
                          "family: int, text: string").select("family", F.array_distinct(word_pairs(F.col("text"))).alias("notice"))
     named = found.select("id", "key", "paragraph", "seen", F.inline(F.array(_best(intercepts)))).filter(F.col("p") >= least)
     confirmed = (named.join(F.broadcast(known), "family")
                  .filter(F.size(F.array_intersect("seen", "notice")) >= CONFIRMED * F.size("notice"))
+                 .groupBy("id", "key", "paragraph", "family").agg(F.max("p").alias("p"))
                  .select("id", "key", F.struct("paragraph", F.get(F.array(*[F.lit(f) for f in FAMILIES]), F.col("family")).alias("family"),
                                                F.round("p", 4).alias("probability")).alias("notice")))
     by_doc = confirmed.groupBy("id", "key").agg(F.array_sort(F.collect_set("notice")).alias("notices"))
