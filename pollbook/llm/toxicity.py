@@ -91,6 +91,10 @@ class ToxicityModel:
             z[np.searchsorted(ends, at, side="right")] += self.weights[group]
         return ends, z
 
+    def score(self, z: np.ndarray) -> float:
+        """The document's score from the log-odds of its sentences."""
+        return float(-np.expm1(-_softplus(self.bias) - _softplus(z[z > self.bias]).sum()))
+
 
 def telling_groups(texts: list[str], toxic: np.ndarray) -> list[str]:
     """Character groups found in toxic documents far more often than in plain ones."""
@@ -126,6 +130,9 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.1
         doc.append(np.full(len(ends), d))
         count += len(ends)
     doc, sentence, feature = np.concatenate(doc), np.array(sentence, dtype=np.int64), np.array(feature, dtype=np.int64)
+    # Sentences with a telling group count, and one without any for each document.
+    told, sentence = np.unique(sentence, return_inverse=True)
+    doc, count = np.concatenate([doc[told], np.arange(len(texts))]), len(told) + len(texts)
 
     theta = np.append(np.zeros(len(number)), -5.0)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
@@ -172,7 +179,7 @@ def toxicity(model: ToxicityModel, offending: float = 0.5):
         scores, found = [], []
         for text in texts:
             ends, z = model.sentences(text or "")
-            scores.append(float(-np.expm1(-_softplus(z).sum())))
+            scores.append(model.score(z))
             each = np.exp(-_softplus(-z))
             found.append([{"start": int(ends[i - 1]) if i else 0, "end": int(ends[i]), "score": float(each[i])}
                           for i in np.nonzero(each >= offending)[0]])
