@@ -112,6 +112,19 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     return found.union(met).distinct()
 
 
+def _grouped(docs: DataFrame, shingle: int) -> DataFrame:
+    """The columns of near_duplicates, and ``group``: the smallest fingerprint reachable over links."""
+    checkpoint_folder(docs.sparkSession)
+    prints = fingerprints(docs, shingle).checkpoint()
+    distinct = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).filter("first IS NOT NULL")
+                .withColumn("id", F.col("fingerprint")).checkpoint())
+    parts = connected_components(fingerprint_links(distinct), "a", "b")
+    members = (distinct.join(parts, distinct["id"] == parts["node"], "left")
+               .select("fingerprint", "first", F.coalesce("component", "id").alias("group")))
+    named = members.groupBy("group").agg(F.min("first").alias("component_id"))
+    return prints.join(members.join(named, "group").drop("first"), "fingerprint", "left")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """doc_id, text_key, fingerprint and component_id of every row of ``docs``.
 
@@ -119,24 +132,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     all texts without words share fingerprint zero. Rows without a doc_id get a component only
     through rows that have one. An empty table gives an empty result. Other columns are ignored.
     """
-    checkpoint_folder(docs.sparkSession)
-    prints = fingerprints(docs, shingle).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).filter("id IS NOT NULL").checkpoint()
-    parts = connected_components(fingerprint_links(distinct), "a", "b")
-    classes = (distinct.join(parts, distinct["id"] == parts["node"], "left")
-               .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
-    return prints.join(classes, "fingerprint", "left").select("doc_id", "text_key", "fingerprint", "component_id")
+    return _grouped(docs, shingle).select("doc_id", "text_key", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """The documents without near copies: of each component the one with the smallest doc_id.
 
     Of rows without a doc_id, one for each fingerprint stays if no document with an id shares
-    it. Rows that repeat a kept doc_id are merged into one. All columns are returned.
+    it. Rows that repeat a kept doc_id are merged into one if they are near copies. All columns are returned.
     """
-    found = near_duplicates(docs, shingle)
+    found = _grouped(docs, shingle)
     kept = (found.filter("doc_id = component_id OR component_id IS NULL")
-            .groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("fingerprint")))
+            .groupBy("doc_id", "group", F.when(F.col("doc_id").isNull(), F.col("fingerprint")))
             .agg(F.min("text_key").alias("key")).select(row_id().alias("id"), "key"))
     rows = docs.select(F.struct("*").alias("row"), row_id().alias("id"), text_hash().alias("key"))
     return rows.join(kept, ["id", "key"], "left_semi").dropDuplicates(["id", "key"]).select("row.*")
