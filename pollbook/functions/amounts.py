@@ -33,18 +33,23 @@ def is_positive(c: str | Column) -> Column:
     return is_amount(c) & F.coalesce(clean(c).rlike(r"^\+?[0.]*[1-9]"), F.lit(False))
 
 
-def total_amount(c: str) -> Column:
-    """The sum of a text column of amounts, as a double.
+def amount_sums(c: str) -> tuple[Column, Column]:
+    """Two sums of a text column of amounts, which together are its total.
 
     Ordinary amounts add up as exact decimals. Others, which that decimal type could not hold,
-    are added as doubles, so that none is lost.
+    are added as doubles, so that none is lost. Both can be summed further.
     """
     t = clean(c)
     double = t.try_cast("double")
     ordinary = (F.abs(double) < LARGEST) & (F.abs(double) >= SMALLEST)
-    exact = F.sum(F.when(ordinary, t.try_cast(EXACT))).cast("double")
-    rest = F.sum(F.when(~ordinary, double))
-    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
+    exact = F.coalesce(F.sum(F.when(ordinary, t.try_cast(EXACT))), F.lit(0).cast(EXACT))
+    return exact, F.coalesce(F.sum(F.when(~ordinary, double)), F.lit(0.0))
+
+
+def total_amount(c: str) -> Column:
+    """The sum of a text column of amounts, as a double."""
+    exact, rest = amount_sums(c)
+    return exact.cast("double") + rest
 
 
 def amount_as_float(c: str | Column) -> Column:

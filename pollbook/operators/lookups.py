@@ -28,6 +28,25 @@ def left_lookup(batch: DataFrame, dimension: DataFrame, on: Sequence[str]) -> Da
     return joined.unionByName(bypass)
 
 
+# Marks rows for which a strict lookup found several matches.
+SEVERAL = "several_matches"
+
+
+def single_lookup(batch: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``left_lookup`` that never multiplies rows: several matches set ``several_matches``.
+
+    The mark stays through further strict lookups. The columns taken from ``dimension`` are
+    meaningful only where it is false. ``dimension`` is reduced to one row per key first, so a
+    popular name costs no more than a rare one.
+    """
+    others = [c for c in dimension.columns if c not in on]
+    per_key = dimension.groupBy(*on).agg(*[F.min(c).alias(c) for c in others],
+                                         (F.count(F.lit(1)) > 1).alias("__several"))
+    found = left_lookup(batch, per_key, on)
+    before = F.col(SEVERAL) if SEVERAL in batch.columns else F.lit(False)
+    return found.withColumn(SEVERAL, before | F.coalesce("__several", F.lit(False))).drop("__several")
+
+
 def match_counts(batch: DataFrame, dimension: DataFrame, on: Sequence[str], id_column: str,
                  prefix: str) -> DataFrame:
     """Adds ``<prefix>_matches`` and ``<prefix>_id`` (the id when exactly one row matches).

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.functions import name_key
-from pollbook.operators.lookups import left_lookup
+from pollbook.operators.lookups import SEVERAL, left_lookup
 from pollbook.sources.store import CampaignStore
 
 
@@ -77,12 +77,13 @@ def event_index(store: CampaignStore) -> DataFrame:
     return store.table("events").select(F.col("date_of_events").alias("event_day"), "events_id")
 
 
-def lookup_campaign(df: DataFrame, campaigns: DataFrame) -> DataFrame:
+def lookup_campaign(df: DataFrame, campaigns: DataFrame, single: bool = False) -> DataFrame:
     """Adds ``political_campaign_id`` for every campaign that the row's names match.
 
     A row names a party (``party_key``) and optionally a candidate (``cand_key``,
     ``cand_surname_key``); a candidate name left NULL does not restrict the match. Rows
-    with no party name or no match carry NULL.
+    with no party name or no match carry NULL. ``single`` keeps one row per row of ``df`` and
+    marks it in ``several_matches`` if it names several campaigns.
     """
     # Each campaign is listed under all four sets of names that a row may give, so that one
     # plain equality join meets only campaigns that agree on every name given.
@@ -93,10 +94,17 @@ def lookup_campaign(df: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.when(F.col("__given") % 2 == 1, F.col("c_cand_key")).otherwise("").alias("__cand"),
         F.when(F.col("__given") >= 2, F.col("c_cand_surname_key")).otherwise("").alias("__surname"))
     rows = df.withColumn("__row_given", given)
+    names = ["__party", "__given", "__cand", "__surname"]
+    if single:
+        listed = listed.groupBy(*names).agg(F.min("political_campaign_id").alias("political_campaign_id"),
+                                            (F.count(F.lit(1)) > 1).alias("__several"))
     cond = ((rows["party_key"] == listed["__party"]) & (rows["__row_given"] == listed["__given"])
             & (F.coalesce(rows["cand_key"], F.lit("")) == listed["__cand"])
             & (F.coalesce(rows["cand_surname_key"], F.lit("")) == listed["__surname"]))
-    return rows.join(listed, cond, "left").drop("__row_given", "__party", "__given", "__cand", "__surname")
+    found = rows.join(listed, cond, "left").drop("__row_given", *names)
+    if single:
+        found = found.withColumn(SEVERAL, F.coalesce("__several", F.lit(False))).drop("__several")
+    return found
 
 
 def campaign_match_counts(df: DataFrame, campaigns: DataFrame, ref: str) -> DataFrame:

@@ -8,15 +8,22 @@ jobs return one summary row per table they touched.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollbook.model import LOAD_ORDER
-from pollbook.plans.loads import LoadContext, LoadOutcome, run_load, shared_feeds
+from pollbook.plans.loads import (
+    FEED_OF_LOAD,
+    LoadContext,
+    LoadOutcome,
+    LoadRules,
+    run_load,
+    shared_feeds,
+)
 from pollbook.sources.feeds import FEEDS, Feeds
 from pollbook.sources.store import CampaignStore
 
@@ -99,7 +106,7 @@ def new_store(spark: SparkSession, feeds: Feeds, with_audit: bool = True,
 
 def run_loads(store: CampaignStore, feeds: Feeds, tables: Sequence[str],
               load_date: str | None = None, run_id: str | None = None,
-              feed_day: str | None = None) -> StoreRun:
+              feed_day: str | None = None, rules: LoadRules = LoadRules()) -> StoreRun:
     """Run the loads of ``tables`` in order and log each completed table.
 
     With a ``run_id`` already in the log, tables logged by that run are not loaded again,
@@ -107,8 +114,7 @@ def run_loads(store: CampaignStore, feeds: Feeds, tables: Sequence[str],
     """
     run_id = run_id or uuid.uuid4().hex
     done = store.logged(run_id)
-    ctx = LoadContext(store, feeds, load_date, run_id=run_id, shared_feeds=shared_feeds(tables))
-    outcomes: dict[str, LoadOutcome] = {}
+    ctx = LoadContext(store, feeds, load_date, rules, run_id=run_id, shared_feeds=shared_feeds(tables))
 
     def one(table: str) -> LoadOutcome:
         if table in done:
@@ -117,23 +123,42 @@ def run_loads(store: CampaignStore, feeds: Feeds, tables: Sequence[str],
         store.log_load(run_id, table, outcome.appended, outcome.rejected, load_date, feed_day)
         return outcome
 
+    return StoreRun(store, ctx, _parents_first(tables, one))
+
+
+def _parents_first(tables: Sequence[str], load: Callable[[str], LoadOutcome]) -> dict[str, LoadOutcome]:
+    """``load`` every table after those it reads; tables of one level at the same time."""
+    outcomes: dict[str, LoadOutcome] = {}
     for level in load_levels(list(tables)):
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
-            for outcome in pool.map(one, level):
+            for outcome in pool.map(load, level):
                 outcomes[outcome.table] = outcome
-    return StoreRun(store, ctx, outcomes)
+    return outcomes
 
 
 def rebuild(spark: SparkSession, feeds: Feeds, load_date: str | None = None,
-            with_audit: bool = True, store: CampaignStore | None = None) -> StoreRun:
+            with_audit: bool = True, store: CampaignStore | None = None,
+            rules: LoadRules = LoadRules()) -> StoreRun:
     """Full refresh: new dataset, seed tables, then all twenty loads parents first."""
     store = new_store(spark, feeds, with_audit, store)
     seeded = {t: store.table(t).count() for t in SEED_TABLES}
-    run = run_loads(store, feeds, LOAD_ORDER, load_date)
+    run = run_loads(store, feeds, LOAD_ORDER, load_date, rules=rules)
     run.seeded = seeded
     return run
 
 
+def strict_rebuild(spark: SparkSession, feeds: Feeds, load_date: str | None = None) -> DataFrame:
+    """Full refresh that rejects records whose names match several stored rows.
+
+    Returns, per model table, its rows and the records that were ambiguous there.
+    """
+    run = rebuild(spark, feeds, load_date, rules=LoadRules(strict=True))
+    ambiguous = (run.store.table("quarantine").filter("reason = 'ambiguous'").groupBy("table_name")
+                 .agg(F.countDistinct("feed", "record_ref").alias("ambiguous_rows")))
+    return (run.summary(with_rejects=False).join(ambiguous, "table_name", "left")
+            .fillna(0, ["ambiguous_rows"]))
+
+
 def replay(run: StoreRun, load_date: str | None = None) -> StoreRun:
     """All twenty loads again over the same feeds against the filled store."""
     return run_loads(run.store, run.context.feeds, LOAD_ORDER, load_date)
@@ -147,34 +172,76 @@ def intake(spark: SparkSession, feeds: Feeds, tables: Sequence[str],
     return run_loads(store, feeds, tables, load_date, run_id)
 
 
+def arrived(feeds: Feeds, wanted: Callable[[Column], Column]) -> Feeds:
+    """The feed records whose arrival day is ``wanted``."""
+    frames = {name: feeds.raw(name).filter(wanted(F.to_date(F.col(spec.arrival)))) for name, spec in FEEDS.items()}
+    return feeds.with_overrides(**frames)
+
+
 def day_feeds(feeds: Feeds, day: str) -> Feeds:
     """The feed records that arrived on ``day`` (by their arrival timestamp)."""
-    frames = {}
-    for name, spec in FEEDS.items():
-        arrived = F.to_date(F.col(spec.arrival))
-        frames[name] = feeds.raw(name).filter(arrived == F.lit(day).cast("date"))
-    for t in SEED_TABLES:
-        frames[t] = feeds.stored(t)
-    return Feeds(feeds.spark, feeds.root, frames)
+    return arrived(feeds, lambda d: d == F.lit(day).cast("date"))
+
+
+@dataclass
+class LaterRun:
+    """A store filled up to a day, and the run that brought later deliveries into it."""
 
+    before: dict[str, int]
+    run: StoreRun
+    feeds: Feeds
 
-class DayAlreadyLoaded(Exception):
-    pass
+    def summary(self) -> DataFrame:
+        """Per model table, the rows stored before the run and those that it appended."""
+        rows = [(t, self.before[t], self.run.outcomes[t].appended) for t in LOAD_ORDER]
+        return self.run.store.spark.createDataFrame(
+            rows, "table_name string, stored_rows bigint, appended_rows bigint")
 
 
-def load_day(store: CampaignStore, feeds: Feeds, day: str, load_date: str | None = None) -> StoreRun:
-    """Bring one day's deliveries into the store with all twenty loads.
+def load_later(spark: SparkSession, feeds: Feeds, cutoff: str, load_date: str | None = None) -> LaterRun:
+    """Fill a new store with the records from before ``cutoff``, then load all later ones.
 
-    A day whose tables are all logged is refused a second time, because incomes are not
-    guarded and would be created again. A day that stopped halfway goes on with the tables
-    it had not written.
+    The first fill skips whatever has a stored parent row; the later deliveries are compared row
+    by row, so a city can gain districts and an address residents. Records without an
+    arrival time count as later.
     """
-    import datetime as _dt
+    day = F.lit(cutoff).cast("date")
+    first = rebuild(spark, arrived(feeds, lambda d: d < day), load_date)
+    before = {t: first.seeded.get(t, 0) + first.outcomes[t].appended for t in LOAD_ORDER}
+    later = arrived(feeds, lambda d: d.isNull() | (d >= day))
+    run = run_loads(first.store, later, LOAD_ORDER, load_date, rules=LoadRules(by_row=True))
+    return LaterRun(before, run, feeds)
+
 
-    if _dt.date.fromisoformat(day) in store.loaded_days():
-        raise DayAlreadyLoaded(day)
-    return run_loads(store, day_feeds(feeds, day), LOAD_ORDER, load_date or day,
-                     run_id=f"day-{day}", feed_day=day)
+def retry_unresolved(later: LaterRun, load_date: str | None = None) -> LaterRun:
+    """Load again the records that found no match for one of their names.
+
+    Each load takes only the records that it left unresolved itself, after the loads of the
+    tables it refers to. Records that load now leave the quarantine. Donations keep the income
+    they have.
+    """
+    store = later.run.store
+    before = {t: n + later.run.outcomes[t].appended for t, n in later.before.items()}
+    held = store.stage(store.table("quarantine"), "quarantine-before")
+    unresolved = held.filter("reason = 'unresolved'").select("table_name", "record_ref").distinct()
+
+    def again(table: str) -> LoadOutcome:
+        feed, ref = FEED_OF_LOAD[table], FEEDS[FEED_OF_LOAD[table]].ref
+        refs = unresolved.filter(F.col("table_name") == table).select(F.col("record_ref").alias(ref))
+        if refs.isEmpty():
+            return LoadOutcome(table, 0, 0, None)
+        records = later.feeds.raw(feed).join(refs, ref, "left_semi")
+        run = run_loads(store, later.feeds.with_overrides(**{feed: records}), [table], load_date,
+                        rules=LoadRules(by_row=True, any_run=True))
+        return run.outcomes[table]
+
+    outcomes = _parents_first(LOAD_ORDER, again)
+    # What the retry found out about a record replaces what was held of it.
+    kept = held.join(unresolved, ["table_name", "record_ref"], "left_anti")
+    quarantined = store.table("quarantine")
+    found = quarantined.exceptAll(held.select(quarantined.columns))
+    store.publish("quarantine", kept.select(quarantined.columns).union(found))
+    return LaterRun(before, StoreRun(store, later.run.context, outcomes), later.feeds)
 
 
 def validated_candidates(run: StoreRun, load_date: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ from pollbook.model import (
 )
 from pollbook.operators.guards import missing
 from pollbook.operators.keys import assign_ids, first_per_key
-from pollbook.operators.lookups import left_lookup, match_counts
+from pollbook.operators.lookups import SEVERAL, left_lookup, match_counts, single_lookup
 from pollbook.plans import indexes as ix
 from pollbook.sources.feeds import Feeds
 from pollbook.sources.store import CampaignStore
@@ -66,11 +66,31 @@ class LoadResult:
         return self.accepted.select(*TABLES[self.table].column_names)
 
 
+@dataclass(frozen=True)
+class LoadRules:
+    """How a run treats rows that are stored already and names that match several rows.
+
+    ``by_row``: guards look for the row itself. By default any stored row of the same parent is
+    enough to skip a new one (a city with a district gains no other), which suits a first fill
+    but not later deliveries.
+
+    ``strict``: a record whose names match several stored rows is rejected as ambiguous. By
+    default it gives one row per match.
+
+    ``any_run``: donations find the incomes of all runs, not only those of their own run.
+    """
+
+    by_row: bool = False
+    strict: bool = False
+    any_run: bool = False
+
+
 @dataclass
 class LoadContext:
     store: CampaignStore
     feeds: Feeds
     load_date: str | None = None
+    rules: LoadRules = LoadRules()
     results: dict[str, LoadResult] = field(default_factory=dict)
     run_id: str = "adhoc"
     _records: dict[str, DataFrame] = field(default_factory=dict)
@@ -99,6 +119,29 @@ class LoadContext:
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         return self.store.stage(df, label)
 
+    def lookup(self, batch: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+        """``left_lookup`` as the run's rules have it: one row per match, or strictly one."""
+        return (single_lookup if self.rules.strict else left_lookup)(batch, dimension, on)
+
+    def campaigns(self, batch: DataFrame) -> DataFrame:
+        """``batch`` with the campaigns that its names match."""
+        return ix.lookup_campaign(batch, ix.campaign_index(self.store), single=self.rules.strict)
+
+    def absent(self, rows: DataFrame, table: str, parent: str | None, own: Sequence[Column]) -> DataFrame:
+        """``rows`` without those that ``table`` has.
+
+        A row counts as stored if its ``parent`` column is; with the rule ``by_row`` if all its
+        ``own`` expressions are, and then only the first of equal new rows stays. NULL equals
+        nothing.
+        """
+        stored = self.table(table)
+        if not self.rules.by_row:
+            return missing(rows, stored, [parent]) if parent else rows
+        keys = [f"__own_{i}" for i in range(len(own))]
+        named = [c.alias(k) for c, k in zip(own, keys)]
+        new = missing(rows.select("*", *named), stored.select(*named), keys)
+        return first_per_key(new, keys, ["ref"]).drop(*keys)
+
     def ids(self, df: DataFrame, table: str, order_by: Sequence[str]) -> DataFrame:
         spec = TABLES[table]
         start = self.store.max_id(table)
@@ -148,7 +191,10 @@ def _split(prepared: DataFrame, ctx: LoadContext, table: str, feed: str,
     Both outputs are read before the target table changes, so they agree even when the
     plan is evaluated twice. ``materialise`` writes the tagged rows once instead, for
     feeds large enough that evaluating their joins twice costs more than a write.
+    Records that a strict lookup found ambiguous are rejected as such.
     """
+    if SEVERAL in prepared.columns:
+        rules = (*rules, (F.col(SEVERAL), "ambiguous"))
     tagged = prepared.withColumn("__reasons", _reasons(*rules))
     if materialise:
         tagged = ctx.stage(tagged, f"{table}-prepared")
@@ -200,18 +246,27 @@ def load_donors(ctx: LoadContext) -> LoadResult:
 
 
 def load_income(ctx: LoadContext) -> LoadResult:
-    """One income per donation record with a valid income type; never guarded."""
+    """One income per donation record with a valid income type; never guarded.
+
+    A run that stopped after it had given out its ids keeps them when it is restarted.
+    """
     d = ctx.records("donation_feed").select(
         F.col("donation_ref").alias("ref"), clean("type_of_income").alias("type_of_income"))
     ok, rejects = _split(d, ctx, "finances_income", "donation_feed",
                          *_required_label("type_of_income", INCOME_TYPES))
-    accepted = ctx.ids(ok, "finances_income", ["ref"]).withColumn("donation_ref", F.col("ref"))
+    given = ctx.store.income_origin(ctx.run_id)
+    again = not given.isEmpty()
+    new = missing(ok, given, {"ref": "donation_ref"}) if again else ok
+    accepted = ctx.ids(new, "finances_income", ["ref"]).withColumn("donation_ref", F.col("ref"))
+    if again:
+        kept = ok.join(given, F.col("ref") == F.col("donation_ref"))
+        accepted = ctx.stage(kept.unionByName(accepted), "finances_income-again")
     return LoadResult("finances_income", "donation_feed", accepted, rejects)
 
 
 def load_donations(ctx: LoadContext) -> LoadResult:
-    """Links each income created in this run to the one donor with its bank book number."""
-    incomes = ctx.store.income_origin(ctx.run_id).select(
+    """Links each income to the one donor with its bank book number; by default incomes of this run."""
+    incomes = ctx.store.income_origin(None if ctx.rules.any_run else ctx.run_id).select(
         F.col("donation_ref").alias("ref"), F.col("finances_income_id").alias("financial_income_id"))
     d = ctx.records("donation_feed").select(
         F.col("donation_ref").alias("ref"), "bank_book_number", "amount_of_income")
@@ -281,8 +336,8 @@ def load_campaigns(ctx: LoadContext) -> LoadResult:
     c = ctx.records("campaign_feed").select(
         F.col("filing_ref").alias("ref"), name_key("party_name").alias("party_key"),
         *_name_keys("cand", "candidate_name", "candidate_surname"))
-    c = left_lookup(c, ix.party_index(ctx.store), ["party_key"])
-    c = left_lookup(c, ix.candidate_index(ctx.store), ["cand_key", "cand_surname_key"])
+    c = ctx.lookup(c, ix.party_index(ctx.store), ["party_key"])
+    c = ctx.lookup(c, ix.candidate_index(ctx.store), ["cand_key", "cand_surname_key"])
     ok, rejects = _split(
         c, ctx, "political_campaign", "campaign_feed",
         (F.col("political_party_id").isNull() | F.col("candidates_id").isNull(), "unresolved"))
@@ -340,7 +395,7 @@ def load_districts(ctx: LoadContext) -> LoadResult:
         (F.col("city_matches") == 0, "unresolved"), (F.col("city_matches") > 1, "ambiguous"),
         (F.col("code_stored") | (F.col("code_first_ref") < F.col("ref")), "key_taken"))
     ok = missing(ok, stored.select(name_key("district_name").alias("district_key")), ["district_key"])
-    ok = missing(ok, stored.select("city_id"), ["city_id"])
+    ok = ctx.absent(ok, "district", "city_id", [name_key("district_name")])
     accepted = ctx.ids(ok, "district", ["ref"])
     return LoadResult("district", "address_feed", accepted, rejects)
 
@@ -352,7 +407,7 @@ def load_district_streets(ctx: LoadContext) -> LoadResult:
     districts = ctx.table("district").select(name_key("district_name").alias("district_key"),
                                              "district_id")
     streets = ctx.table("street").select(name_key("street_name").alias("street_key"), "street_id")
-    a = left_lookup(left_lookup(a, districts, ["district_key"]), streets, ["street_key"])
+    a = ctx.lookup(ctx.lookup(a, districts, ["district_key"]), streets, ["street_key"])
     ok, rejects = _split(a, ctx, "district_street", "address_feed",
                          (F.col("district_id").isNull() | F.col("street_id").isNull(), "unresolved"))
     pairs = ok.select("ref", "district_id", "street_id")
@@ -368,12 +423,13 @@ def load_addresses(ctx: LoadContext) -> LoadResult:
         name_key("street_name").alias("street_key"),
         clean("building_number").alias("building_number"),
         clean("apartment_number").alias("apartment_number"))
-    a = left_lookup(a, ix.district_street_index(ctx.store), ["district_key", "street_key"])
+    a = ctx.lookup(a, ix.district_street_index(ctx.store), ["district_key", "street_key"])
     ok, rejects = _split(
         a, ctx, "registration_info", "address_feed",
         (F.col("district_street_id").isNull(), "unresolved"),
         *_required_text("building_number", 10), *_required_text("apartment_number", 10))
-    ok = missing(ok, ctx.table("registration_info"), ["district_street_id"])
+    ok = ctx.absent(ok, "registration_info", "district_street_id",
+                    [F.col("district_street_id"), name_key("building_number"), name_key("apartment_number")])
     accepted = ctx.ids(ok, "registration_info", ["ref", "district_street_id"])
     return LoadResult("registration_info", "address_feed", accepted, rejects)
 
@@ -402,9 +458,9 @@ def load_voters(ctx: LoadContext) -> LoadResult:
         (F.col("passport_number").isNull(), "null_value"),
         *_required_text("name", 20), *_required_text("surname", 20),
         *_required_date("dob_text", "date_of_birth"), *_required_label("gender", GENDERS))
-    stored = ctx.table("people_info")
-    ok = missing(ok, stored, ["passport_number"])
-    ok = missing(ok, stored.select("registration_id"), ["registration_id"])
+    ok = missing(ok, ctx.table("people_info"), ["passport_number"])
+    if not ctx.rules.by_row:
+        ok = missing(ok, ctx.table("people_info"), ["registration_id"])
     ok = ctx.stage(ok, "people_info-guarded")
     first = first_per_key(ok, ["passport_number"], ["ref"])
     taken = (ok.join(first.select("ref"), "ref", "left_anti")
@@ -428,7 +484,7 @@ def load_elections(ctx: LoadContext) -> LoadResult:
         (F.col("voting_date") <= F.lit(EARLIEST_VOTING_DATE).cast("date"), "date_too_early"),
         (F.col("number_of_people_who_voted").isNull(), "null_value"),
         *_optional_label("type_of_votes", VOTE_TYPES))
-    ok = missing(ok, ctx.table("elections"), {"address_id": "address_id"})
+    ok = ctx.absent(ok, "elections", "address_id", [F.col("address_id"), F.col("voting_date")])
     accepted = ctx.ids(ok, "elections", ["ref"])
     return LoadResult("elections", "poll_feed", accepted, rejects)
 
@@ -451,10 +507,12 @@ def load_participation(ctx: LoadContext) -> LoadResult:
     people = ctx.table("people_info").select("passport_number").distinct().withColumn(
         "voter_known", F.lit(True))
     elections = ix.election_index(ctx.store)
-    polls = elections.select("district_key", "street_key", "voting_date").distinct().withColumn(
-        "poll_known", F.lit(True))
+    polls = elections.groupBy("district_key", "street_key", "voting_date").agg(
+        F.lit(True).alias("poll_known"), (F.count("*") > 1).alias("several_polls"))
     t = left_lookup(t, people, ["passport_number"])
     t = left_lookup(t, polls, ["district_key", "street_key", "voting_date"])
+    if ctx.rules.strict:
+        t = t.withColumn(SEVERAL, F.col("several_polls"))
     ok, rejects = _split(
         t, ctx, "people_elections", "turnout_feed",
         (F.col("passport_number").isNull() | F.col("voter_known").isNull(), "unresolved"),
@@ -478,8 +536,8 @@ def load_results(ctx: LoadContext) -> LoadResult:
     t = ctx.records("tally_feed").select(
         F.col("tally_ref").alias("ref"), *_campaign_keys(), *_poll_keys(),
         F.col("number_of_votes").alias("number_of_votes_for_candidates"))
-    t = ix.lookup_campaign(t, ix.campaign_index(ctx.store))
-    t = left_lookup(t, ix.election_index(ctx.store), ["district_key", "street_key", "voting_date"])
+    t = ctx.campaigns(t)
+    t = ctx.lookup(t, ix.election_index(ctx.store), ["district_key", "street_key", "voting_date"])
     ok, rejects = _split(
         t, ctx, "political_campaign_elections", "tally_feed",
         (F.col("political_campaign_id").isNull(), "unresolved"),
@@ -503,15 +561,15 @@ def load_volunteers(ctx: LoadContext) -> LoadResult:
         parse_date("date_of_birth").alias("date_of_birth"), clean("gender").alias("gender"),
         clean("roles").alias("roles"), clean("phone_number").alias("phone_number"),
         *_campaign_keys())
-    v = ix.lookup_campaign(v, ix.campaign_index(ctx.store))
+    v = ctx.campaigns(v)
     ok, rejects = _split(
         v, ctx, "campaign_volunteers", "volunteer_feed",
         (F.col("political_campaign_id").isNull(), "unresolved"),
         *_required_text("name", 20), *_required_text("surname", 20),
         *_required_date("dob_text", "date_of_birth"), *_required_label("gender", GENDERS),
         (too_long("phone_number", 20), "too_long"))
-    ok = missing(ok, ctx.table("campaign_volunteers").select("political_campaign_id"),
-                 ["political_campaign_id"])
+    ok = ctx.absent(ok, "campaign_volunteers", "political_campaign_id",
+                    [F.col("political_campaign_id"), name_key("name"), name_key("surname"), F.col("date_of_birth")])
     accepted = ctx.ids(ok, "campaign_volunteers", ["ref", "political_campaign_id"])
     return LoadResult("campaign_volunteers", "volunteer_feed", accepted, rejects)
 
@@ -532,9 +590,11 @@ def load_election_shifts(ctx: LoadContext) -> LoadResult:
         F.col("shift_ref").alias("ref"), (kind != "election").alias("unknown_kind"),
         *_name_keys("vol", "volunteer_name", "volunteer_surname"),
         name_key("party_name").alias("party_key"), *_poll_keys(), *_times())
-    s = left_lookup(s, ix.volunteer_index(ctx.store, with_party=True),
-                    ["vol_key", "vol_surname_key", "party_key"])
-    s = left_lookup(s, ix.election_index(ctx.store), ["district_key", "street_key", "voting_date"])
+    s = ctx.lookup(s, ix.volunteer_index(ctx.store, with_party=True),
+                   ["vol_key", "vol_surname_key", "party_key"])
+    s = ctx.lookup(s, ix.election_index(ctx.store), ["district_key", "street_key", "voting_date"])
+    if ctx.rules.strict:
+        s = s.withColumn(SEVERAL, F.col(SEVERAL) & ~F.col("unknown_kind"))
     ok, rejects = _split(
         s, ctx, "elections_campaign_volunteers", "shift_feed",
         (F.col("unknown_kind"), "bad_label"),
@@ -551,20 +611,26 @@ def load_election_shifts(ctx: LoadContext) -> LoadResult:
 
 
 def load_events(ctx: LoadContext) -> LoadResult:
-    """Events from the rally feed, appended only while the events table is empty."""
+    """Events from the rally feed, appended only while the events table is empty.
+
+    With the rule ``by_row`` an event is skipped only if one with the same five values is stored.
+    """
     r = ctx.records("rally_feed").select(
         F.col("rally_ref").alias("ref"), clean("type_of_event").alias("type_of_event"),
         "number_of_spectators", "number_of_mentions_on_social_networks",
         "number_of_mentions_on_television", F.col("date_of_events").alias("date_text"),
         parse_date("date_of_events").alias("date_of_events"))
-    if not ctx.store.is_empty("events"):
+    if not ctx.rules.by_row and not ctx.store.is_empty("events"):
         empty = ctx.stage(r.limit(0).withColumn("events_id", F.lit(None).cast("long")), "events-none")
         return LoadResult("events", "rally_feed", empty, _no_rejects(ctx))
     ok, rejects = _split(
         r, ctx, "events", "rally_feed",
         *_optional_label("type_of_event", EVENT_TYPES),
         (F.col("date_text").isNotNull() & F.col("date_of_events").isNull(), "bad_date"))
-    accepted = ctx.ids(ok, "events", ["ref"])
+    sent = [name_key("type_of_event"), *map(F.col, (
+        "number_of_spectators", "number_of_mentions_on_social_networks",
+        "number_of_mentions_on_television", "date_of_events"))]
+    accepted = ctx.ids(ctx.absent(ok, "events", None, sent), "events", ["ref"])
     return LoadResult("events", "rally_feed", accepted, rejects)
 
 
@@ -573,8 +639,8 @@ def load_event_shifts(ctx: LoadContext) -> LoadResult:
         F.col("shift_ref").alias("ref"), *_name_keys("vol", "volunteer_name", "volunteer_surname"),
         F.col("event_date").alias("date_text"), parse_date("event_date").alias("event_day"),
         *_times())
-    s = left_lookup(s, ix.event_index(ctx.store), ["event_day"])
-    s = left_lookup(s, ix.volunteer_index(ctx.store, with_party=False), ["vol_key", "vol_surname_key"])
+    s = ctx.lookup(s, ix.event_index(ctx.store), ["event_day"])
+    s = ctx.lookup(s, ix.volunteer_index(ctx.store, with_party=False), ["vol_key", "vol_surname_key"])
     ok, rejects = _split(
         s, ctx, "campaign_volunteers_events", "shift_feed",
         *_required_date("date_text", "event_day"),
@@ -593,8 +659,8 @@ def load_event_campaigns(ctx: LoadContext) -> LoadResult:
     r = ctx.records("rally_feed").select(
         F.col("rally_ref").alias("ref"), *_campaign_keys(),
         F.col("date_of_events").alias("date_text"), parse_date("date_of_events").alias("event_day"))
-    r = ix.lookup_campaign(r, ix.campaign_index(ctx.store))
-    r = left_lookup(r, ix.event_index(ctx.store), ["event_day"])
+    r = ctx.campaigns(r)
+    r = ctx.lookup(r, ix.event_index(ctx.store), ["event_day"])
     ok, rejects = _split(
         r, ctx, "events_campaign", "rally_feed",
         (F.col("date_text").isNotNull() & F.col("event_day").isNull(), "bad_date"),
@@ -661,6 +727,22 @@ class LoadOutcome:
     result: LoadResult
 
 
+def _append_incomes(ctx: LoadContext, incomes: DataFrame) -> int:
+    """Append the run's incomes, each once however often the run is restarted.
+
+    The ids and the donations they belong to are written first. A restarted run finds them,
+    and appends only the incomes that are not stored yet.
+    """
+    given, unplanned, unstored = ctx.store.income_origin(ctx.run_id), incomes, incomes
+    if not given.isEmpty():
+        key = ["finances_income_id"]
+        unplanned = ctx.stage(missing(incomes, given, key), "finances_income-unplanned")
+        unstored = ctx.stage(missing(incomes, ctx.table("finances_income"), key), "finances_income-unstored")
+    ctx.store.record_income_origin(unplanned, ctx.run_id)
+    ctx.store.append("finances_income", unstored, ctx.load_date)
+    return incomes.count()
+
+
 def run_load(ctx: LoadContext, table: str) -> LoadOutcome:
     """Run one load: quarantine its rejects, validate and append its rows.
 
@@ -671,9 +753,10 @@ def run_load(ctx: LoadContext, table: str) -> LoadOutcome:
     rejects = ctx.stage(result.rejects, f"{table}-rejects")
     ctx.store.quarantine(rejects, ctx.load_date)
     rejected = rejects.select("record_ref").distinct().count()
-    appended = ctx.store.append(table, result.accepted, ctx.load_date)
     if table == "finances_income":
-        ctx.store.record_income_origin(result.accepted, ctx.run_id)
+        appended = _append_incomes(ctx, result.accepted)
+    else:
+        appended = ctx.store.append(table, result.accepted, ctx.load_date)
     result = LoadResult(result.table, result.feed, result.accepted, rejects)
     ctx.results[table] = result
     return LoadOutcome(table, appended, rejected, result)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollbook.functions import clean, is_positive, name_key, parse_date, parse_time, total_amount
+from pollbook.functions import amount_sums, clean, is_positive, name_key, parse_date, parse_time, total_amount
 from pollbook.operators.components import connected_components
 from pollbook.model import DONOR_TYPES, INCOME_TYPES
 from pollbook.operators.keys import assign_ids
@@ -285,21 +285,50 @@ def donor_concentration(feeds: Feeds) -> DataFrame:
     Bank books are numbered over all years in order of year and total, without putting a year
     into one task; a book is at the top if its number is close enough to its year's first.
     """
-    d = feeds.raw("donation_feed").select("donation_ref", "bank_book_number", "amount_of_income", F.year("received_at").alias("year"))
-    d = _distinct(d.filter(F.col("bank_book_number").isNotNull() & F.col("year").isNotNull() & is_positive("amount_of_income")), "donation_feed")
-    totals = (d.groupBy("year", "bank_book_number").agg(total_amount("amount_of_income").alias("amount"))
-              .withColumn("descending", -F.col("amount")))
+    totals = _given_by_year(feeds).withColumn("descending", -(F.col("exact").cast("double") + F.col("rest")))
     ranked = assign_ids(totals, "number", ["year", "descending", "bank_book_number"], 0, _written)
     years = ranked.groupBy("year").agg(
-        F.count(F.lit(1)).alias("accounts"), F.min("number").alias("first"), F.sum("amount").alias("total_amount"))
+        F.count(F.lit(1)).alias("accounts"), F.min("number").alias("first"), _money().alias("total_amount"))
     years = years.withColumn("top_accounts", F.ceil(F.col("accounts") / 100).cast("long"))
     top = (ranked.join(years.select("year", "first", "top_accounts"), "year")
            .filter(F.col("number") - F.col("first") < F.col("top_accounts"))
-           .groupBy("year").agg(F.sum("amount").alias("top_amount")))
+           .groupBy("year").agg(_money().alias("top_amount")))
     return years.join(top, "year").select("year", "accounts", "top_accounts", "total_amount", "top_amount",
                                           (F.col("top_amount") / F.col("total_amount")).alias("share"))
 
 
+def _given_by_year(feeds: Feeds) -> DataFrame:
+    """What each bank book gave in each year, as the two sums of ``amount_sums``."""
+    d = feeds.raw("donation_feed").select("donation_ref", "bank_book_number", "amount_of_income", F.year("received_at").alias("year"))
+    d = _distinct(d.filter(F.col("bank_book_number").isNotNull() & F.col("year").isNotNull() & is_positive("amount_of_income")), "donation_feed")
+    exact, rest = amount_sums("amount_of_income")
+    return d.groupBy("year", "bank_book_number").agg(exact.alias("exact"), rest.alias("rest"))
+
+
+def _money() -> Column:
+    return F.sum("exact").cast("double") + F.sum("rest")
+
+
+def donor_retention(feeds: Feeds) -> DataFrame:
+    """How many of the donors who first gave in one year gave in each later year, and how much.
+
+    Donors are grouped by first year before anything is listed per year, so the years in which
+    a group gave nothing cost one row each.
+    """
+    given = _given_by_year(feeds)
+    first = given.groupBy("bank_book_number").agg(F.min("year").alias("first_year"))
+    groups = first.groupBy("first_year").agg(F.count(F.lit(1)).alias("donors"))
+    gave = (given.join(first, "bank_book_number").groupBy("first_year", "year")
+            .agg(F.count(F.lit(1)).alias("gave"), _money().alias("total_amount")))
+    last = given.agg(F.max("year").alias("last"))
+    years = (groups.crossJoin(last)  # one row
+             .select("first_year", "donors", F.explode(F.sequence("first_year", "last")).alias("year")))
+    return years.join(gave, ["first_year", "year"], "left").select(
+        "first_year", "year", "donors", F.coalesce("gave", F.lit(0)).cast("long").alias("gave"),
+        (F.coalesce("gave", F.lit(0)) / F.col("donors")).alias("rate"),
+        F.coalesce("total_amount", F.lit(0.0)).alias("total_amount"))
+
+
 def _written(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
@@ -349,6 +378,37 @@ def voter_address_history(feeds: Feeds) -> DataFrame:
                         F.col("first.received_at").alias("valid_from"), until.alias("valid_to"), "registrations")
 
 
+def voter_file(feeds: Feeds) -> DataFrame:
+    """Every registered person with current address and voting record, to choose whom to visit.
+
+    Election days are numbered, so that the days since a registration or since the last vote are
+    a difference of two numbers.
+    """
+    v = feeds.raw("voter_feed").filter("passport_number IS NOT NULL").select(
+        "passport_number", "received_at", "registration_ref",
+        *[clean(c).alias(c) for c in ("name", "surname", "district_name", "street_name", "building_number", "apartment_number")])
+    sent = [c for c in v.columns if c != "passport_number"]
+    people = v.groupBy("passport_number").agg(F.max(F.struct(*sent)).alias("now"), F.to_date(F.min("received_at")).alias("since"))
+    polls = feeds.raw("poll_feed").select(parse_date("voting_date").alias("day")).filter("day IS NOT NULL").distinct()
+    days = polls.select("day", F.row_number().over(Window.orderBy("day")).alias("number"))  # calendar days only
+    votes = (feeds.raw("turnout_feed").filter("passport_number IS NOT NULL")
+             .select("passport_number", parse_date("voting_date").alias("day")).distinct().join(days, "day"))
+    # The first election day on or after each registration day.
+    starts = people.select("since").distinct()
+    earlier = starts.select(F.col("since").alias("day"), F.lit(0).alias("polls")).unionByName(
+        days.select("day", F.lit(1).alias("polls")))
+    before = (earlier.groupBy("day").agg(F.sum("polls").alias("polls"))
+              .select(F.col("day").alias("since"), (F.sum("polls").over(Window.orderBy("day")) - F.col("polls")).alias("before")))
+    record = (votes.join(people.select("passport_number", "since"), "passport_number").filter("day >= since")
+              .groupBy("passport_number").agg(F.count(F.lit(1)).alias("voted"), F.max(F.struct("day", "number")).alias("last")))
+    total = days.count()
+    return people.join(before, people["since"].eqNullSafe(before["since"]), "left").join(record, "passport_number", "left").select(
+        "passport_number", *[f"now.{c}" for c in sent[2:]],
+        (F.lit(total) - F.coalesce("before", F.lit(total))).cast("long").alias("election_days"),
+        F.coalesce("voted", F.lit(0)).cast("long").alias("voted"), F.col("last.day").alias("last_voted"),
+        (F.lit(total) - F.coalesce("last.number", "before", F.lit(total))).cast("long").alias("missed"))
+
+
 def turnout_by_election_day(feeds: Feeds) -> DataFrame:
     """Per election day and district, the people registered there on that day and how many voted.
 
@@ -384,8 +444,8 @@ def turnout_by_election_day(feeds: Feeds) -> DataFrame:
 
 __all__ = [
     "approx_distinct_voters_by_district", "case_variant_names", "donations_by_income_type",
-    "donor_concentration", "donor_totals", "double_votes", "duplicate_person_clusters", "event_reach_by_campaign",
+    "donor_concentration", "donor_retention", "donor_totals", "double_votes", "duplicate_person_clusters", "event_reach_by_campaign",
     "late_turnout_rows", "overlapping_shifts", "shift_duration_quantiles", "top_donors",
     "top_unknown_party_names", "turnout_by_election_day", "volunteer_hours", "voter_address_history",
-    "voters_per_district",
+    "voter_file", "voters_per_district",
 ]

@@ -197,6 +197,22 @@ def _delivery_days(feeds: Feeds) -> set:
     return {r[0] for r in days.distinct().collect()}
 
 
+def later_deliveries_load(spark, feed_dir, cutoff: str = "2024-01-01"):
+    """Deliveries from ``cutoff`` on, loaded into a store filled with all earlier ones."""
+    return jobs.load_later(spark, feeds_of(spark, feed_dir), cutoff, DEFAULT_LOAD_DATE).summary()
+
+
+def quarantine_retry(spark, feed_dir, cutoff: str = "2024-01-01"):
+    """After all later deliveries, the records that had found no match are loaded again."""
+    later = jobs.load_later(spark, feeds_of(spark, feed_dir), cutoff, DEFAULT_LOAD_DATE)
+    return jobs.retry_unresolved(later, DEFAULT_LOAD_DATE).summary()
+
+
+def strict_store_rebuild(spark, feed_dir):
+    """Full refresh in which a name that matches several stored rows rejects its record."""
+    return jobs.strict_rebuild(spark, feeds_of(spark, feed_dir), DEFAULT_LOAD_DATE)
+
+
 def validated_append(spark, feed_dir):
     """All-or-nothing append of the campaign feed's new candidates to a fresh store."""
     feeds = feeds_of(spark, feed_dir)
@@ -259,6 +275,18 @@ def campaign_activity_summary(spark, feed_dir):
     return store_reports.campaign_activity_summary(built_store(spark, feed_dir).store)
 
 
+def result_corrections(spark, feed_dir):
+    """Stored vote counts that a later tally contradicts."""
+    run = built_store(spark, feed_dir)
+    return store_reports.result_corrections(run.store, run.context.feeds)
+
+
+def election_results_export(spark, feed_dir):
+    """All stored results as one flat table with names, written for analysts and read back."""
+    store = built_store(spark, feed_dir).store
+    return store.publish("election_results_export", store_reports.election_results_export(store))
+
+
 def volunteer_coverage_by_district(spark, feed_dir):
     """Elections per district and the share that had at least one volunteer shift."""
     return store_reports.volunteer_coverage_by_district(built_store(spark, feed_dir).store)
@@ -332,6 +360,18 @@ def voter_address_history(spark, feed_dir):
     return reports.voter_address_history(feeds_of(spark, feed_dir))
 
 
+def donor_retention(spark, feed_dir):
+    """Donors of each first year who gave again in later years."""
+    return reports.donor_retention(feeds_of(spark, feed_dir))
+
+
+def voter_file(spark, feed_dir):
+    """Every registered person with address and voting record, written as a table and read back."""
+    path = run_folder(spark, "voter-file")
+    reports.voter_file(feeds_of(spark, feed_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def turnout_by_election_day(spark, feed_dir):
     """Turnout of each district against the people registered there on the day."""
     return reports.turnout_by_election_day(feeds_of(spark, feed_dir))

@@ -149,9 +149,10 @@ class CampaignStore:
         return self.spark.table(self.name(table))
 
     def max_id(self, table: str) -> int:
+        """The largest id given out; for incomes also by a run that stopped before it stored them."""
         serial = TABLES[table].serial
-        value = self.table(table).agg(F.max(serial)).first()[0]
-        return int(value or 0)
+        tables = [table, "income_origin"] if table == "finances_income" else [table]
+        return max(int(self.table(t).agg(F.max(serial)).first()[0] or 0) for t in tables)
 
     def is_empty(self, table: str) -> bool:
         return self.table(table).isEmpty()
@@ -217,9 +218,28 @@ class CampaignStore:
                            ).write.insertInto(self.name("income_origin"))
             self.spark.catalog.refreshTable(self.name("income_origin"))
 
-    def income_origin(self, run_id: str) -> DataFrame:
-        return (self.table("income_origin").filter(F.col("run_id") == run_id)
-                .select("finances_income_id", "donation_ref"))
+    def income_origin(self, run_id: str | None) -> DataFrame:
+        """Which donation each income of a run came from; of all runs if ``run_id`` is None."""
+        origin = self.table("income_origin")
+        if run_id is not None:
+            origin = origin.filter(F.col("run_id") == run_id)
+        return origin.select("finances_income_id", "donation_ref")
+
+    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of everything in a table beside the model, which may be new.
+
+        They are written to a new folder, to which the table then points: readers see all the
+        old rows or all the new ones, and a stopped job leaves the old.
+        """
+        path = f"{self.location}/{table}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        with self._side_lock:
+            if self.spark.catalog.tableExists(self.name(table)):
+                self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+            else:
+                self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
+            self.spark.catalog.refreshTable(self.name(table))
+        return self.spark.table(self.name(table))
 
     def log_load(self, run_id: str, table: str, appended: int, rejected: int,
                  load_date: str | None, feed_day: str | None = None) -> None:
