@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollbook.llm import licenses, lines, packing, secrets, simhash, subwords, toxicity, vectors
+from pollbook.llm import licenses, lines, mixing, packing, secrets, simhash, subwords, toxicity, vectors
 from pollbook.llm import token_files as token_io
 from pollbook.llm.rows import read_table
 from pollbook.session import checkpoint_folder, run_folder
@@ -89,3 +89,8 @@ def subword_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = subwords.encode_documents(read_table(spark, sf_dir, "documents"), model)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
                         F.sha2(subwords.decode_ids(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, beside the target of its source."""
+    return mixing.mix_documents(read_table(spark, sf_dir, "documents")).taken()
