@@ -24,6 +24,8 @@ from pollbook.plans.loads import (
     run_load,
     shared_feeds,
 )
+from pollbook.session import settings
+from pollbook.sources.compaction import WHOLE_BUCKETS, compact
 from pollbook.sources.feeds import FEEDS, Feeds
 from pollbook.sources.store import CampaignStore
 
@@ -244,6 +246,14 @@ def retry_unresolved(later: LaterRun, load_date: str | None = None) -> LaterRun:
     return LaterRun(before, StoreRun(store, later.run.context, outcomes), later.feeds)
 
 
+def compact_store(store: CampaignStore, target_bytes: int) -> DataFrame:
+    """Merge the small files of all model tables; returns rows and data files per table."""
+    with settings(store.spark, WHOLE_BUCKETS), ThreadPoolExecutor(max_workers=4) as pool:
+        done = list(pool.map(lambda t: (t, *compact(store, t, target_bytes)), LOAD_ORDER))
+    return store.spark.createDataFrame(
+        done, "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
 def validated_candidates(run: StoreRun, load_date: str | None = None) -> DataFrame:
     """Append the candidate batch of the campaign feed only if every row is valid.
 

@@ -259,10 +259,11 @@ def overlapping_shifts(feeds: Feeds) -> DataFrame:
         return shifts.withColumn("bucket", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
 
     # The longer shift of a pair lies in buckets of its own level; the shorter one is listed
-    # under every level from its own up to the longest that any shift has (under 40).
-    highest = s.agg(F.max("level")).first()[0] or 12
+    # under every level from its own up that the volunteer's other shifts have.
+    names = ["name_key", "surname_key"]
     longer = listed(s, F.col("level"))
-    shorter = listed(s.withColumn("own", F.col("level")).withColumn("level", F.explode(F.sequence("level", F.lit(highest)))), F.col("level"))
+    shorter = s.withColumnRenamed("level", "own").join(s.select(*names, "level").distinct(), names).filter("level >= own")
+    shorter = listed(shorter, F.col("level"))
     a = longer.select(*[F.col(c).alias(f"a_{c}") for c in longer.columns])
     b = shorter.select(*[F.col(c).alias(f"b_{c}") for c in shorter.columns])
     overlap_start = F.greatest("a_start_s", "b_start_s")

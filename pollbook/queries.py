@@ -20,7 +20,7 @@ from pollbook.sources.store import CampaignStore
 from pollbook.streaming import intake as streams
 from pollbook.streaming import live
 
-_BUILT: dict[tuple[str, str], jobs.StoreRun] = {}
+_BUILT: dict[tuple[str, str], tuple[object, jobs.StoreRun]] = {}
 _BUILD_LOCK = threading.Lock()
 
 # Load date stamped into record_ts by these jobs; None stamps the current date.
@@ -32,12 +32,13 @@ def feeds_of(spark: SparkSession, feed_dir: str) -> Feeds:
 
 
 def built_store(spark: SparkSession, feed_dir: str) -> jobs.StoreRun:
-    """The store rebuilt from ``feed_dir``, built once per session and folder."""
-    key = (spark.sparkContext.applicationId, feed_dir.rstrip("/"))
+    """The store rebuilt from ``feed_dir``: once per session and folder, and again when its files change."""
+    feeds = feeds_of(spark, feed_dir)
+    key, delivered = (spark.sparkContext.applicationId, feed_dir.rstrip("/")), feeds.fingerprint()
     with _BUILD_LOCK:
-        if key not in _BUILT:
-            _BUILT[key] = jobs.rebuild(spark, feeds_of(spark, feed_dir), DEFAULT_LOAD_DATE)
-        return _BUILT[key]
+        if key not in _BUILT or _BUILT[key][0] != delivered:
+            _BUILT[key] = delivered, jobs.rebuild(spark, feeds, DEFAULT_LOAD_DATE)
+        return _BUILT[key][1]
 
 
 def _appended(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
@@ -194,7 +195,7 @@ def _delivery_days(feeds: Feeds) -> set:
     for name, spec in jobs.FEEDS.items():
         part = feeds.raw(name).select(F.to_date(F.col(spec.arrival)).alias("day"))
         days = part if days is None else days.unionByName(part)
-    return {r[0] for r in days.distinct().collect()}
+    return {r[0] for r in days.filter("day IS NOT NULL").distinct().collect()}
 
 
 def later_deliveries_load(spark, feed_dir, cutoff: str = "2024-01-01"):
@@ -208,6 +209,12 @@ def quarantine_retry(spark, feed_dir, cutoff: str = "2024-01-01"):
     return jobs.retry_unresolved(later, DEFAULT_LOAD_DATE).summary()
 
 
+def store_compaction(spark, feed_dir, target_mb: int = 128, cutoff: str = "2024-01-01"):
+    """After later deliveries, the small files of every stored table are merged."""
+    store = jobs.load_later(spark, feeds_of(spark, feed_dir), cutoff, DEFAULT_LOAD_DATE).run.store
+    return jobs.compact_store(store, target_mb * 2**20)
+
+
 def strict_store_rebuild(spark, feed_dir):
     """Full refresh in which a name that matches several stored rows rejects its record."""
     return jobs.strict_rebuild(spark, feeds_of(spark, feed_dir), DEFAULT_LOAD_DATE)
@@ -425,6 +432,13 @@ def live_turnout_by_poll(spark, feed_dir):
     return live.live_turnout_by_poll(spark, stream, f"{folder}/counts", f"{folder}/checkpoint")
 
 
+def live_results_by_party(spark, feed_dir):
+    """Each party's votes per election day over the tally feed read as a stream; corrections replace earlier counts."""
+    folder = run_folder(spark, "live-results")
+    stream = streams.read_feed_stream(spark, feed_dir, "tally_feed")
+    return live.live_results_by_party(spark, stream, f"{folder}/board", f"{folder}/checkpoint")
+
+
 def _stream_into(spark, feed_dir, feed, table):
     built = built_store(spark, feed_dir)
     store = CampaignStore(spark).copy_from(built.store, leave_empty=(table,))

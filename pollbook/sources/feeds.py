@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -106,6 +107,12 @@ class Feeds:
         """Distinct records of a feed: exact copies (same reference) count once."""
         return self.raw(name).dropDuplicates([FEEDS[name].ref])
 
+    def fingerprint(self) -> object:
+        """Changes when a file of the folder is added, removed or rewritten."""
+        names = [f"{self.root}/{n}.parquet" for n in (*FEEDS, *STORED_SCHEMAS)]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(names)
+        return files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+
     def stored(self, name: str) -> DataFrame:
         return self.raw(name)
 

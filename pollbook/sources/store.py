@@ -99,19 +99,37 @@ class CampaignStore:
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
         self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.location}/db-{run}'")
         for t in LOAD_ORDER:
-            spec = TABLES[t]
-            layout = ""
-            if spec.buckets_on:
-                cols = ", ".join(f"`{c}`" for c in spec.buckets_on)
-                layout = f" CLUSTERED BY ({cols}) INTO {self.buckets} BUCKETS"
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(t)} ({spec.ddl(with_audit)}) "
-                f"USING parquet{layout} LOCATION '{self.location}/tables-{run}/{t}'")
+            self._create_table(t, t, with_audit, f"{self.location}/tables-{run}/{t}")
         self._create_side_table("quarantine", QUARANTINE_SCHEMA, run)
         self._create_side_table("load_log", LOAD_LOG_SCHEMA, run)
         self._create_side_table("income_origin", INCOME_ORIGIN_SCHEMA, run)
         return self
 
+    def _create_table(self, name: str, like: str, with_audit: bool, path: str) -> None:
+        spec = TABLES[like]
+        layout = ""
+        if spec.buckets_on:
+            cols = ", ".join(f"`{c}`" for c in spec.buckets_on)
+            layout = f" CLUSTERED BY ({cols}) INTO {self.buckets} BUCKETS"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({spec.ddl(with_audit)}) "
+                       f"USING parquet{layout} LOCATION '{path}'")
+
+    def create_like(self, table: str, name: str) -> str:
+        """Create an empty table with the columns and buckets of ``table``; returns its folder."""
+        path = f"{self.location}/{name}"
+        self._create_table(name, table, self.has_audit_column(table), path)
+        return path
+
+    def fill(self, name: str, rows: DataFrame) -> None:
+        """Write ``rows``, partitioned as they are, to a table made by ``create_like``."""
+        rows.write.insertInto(self.name(name))
+        self.spark.catalog.refreshTable(self.name(name))
+
+    def point_to(self, table: str, path: str) -> None:
+        """Let ``table`` read the files in ``path`` from now on."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(self.name(table))
+
     def _create_side_table(self, table: str, schema: StructType, run: str) -> None:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl}) "
@@ -235,10 +253,9 @@ class CampaignStore:
         rows.write.parquet(path)
         with self._side_lock:
             if self.spark.catalog.tableExists(self.name(table)):
-                self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+                self.point_to(table, path)
             else:
                 self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
-            self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def log_load(self, run_id: str, table: str, appended: int, rejected: int,

@@ -173,3 +173,25 @@ def test_stopped_income_load_gives_each_income_once(spark, monkeypatch, stop_at)
     jobs.run_loads(store, feeds, jobs.DONATION_TABLES, run_id="r")
     assert rows(store.table("finances_income"), "finances_income_id") == [(1,), (2,), (3,)]
     assert rows(store.table("finances_campaign_donors"), "financial_income_id") == [(1,), (2,), (3,)]
+
+
+def test_compaction_keeps_every_row(spark):
+    # Made-up cities and incomes that arrive in small deliveries.
+    store = jobs.new_store(spark, write_feeds(spark))
+
+    def deliver(n):
+        ids = [n * 5 + k for k in range(1, 6)]
+        store.append("city", spark.createDataFrame([(i, f"C{i}") for i in ids], "city_id int, city_name string"), f"2024-01-0{n + 1}")
+        store.append("finances_income", spark.createDataFrame([(i, "cash") for i in ids], "finances_income_id int, type_of_income string"), f"2024-01-0{n + 1}")
+
+    for n in range(4):
+        deliver(n)
+    before = {t: rows(store.table(t), "*") for t in ("finances_income", "city")}
+    done = by_table(jobs.compact_store(store, 2**20))
+    assert done["city"][::2] == (20, 1) and done["street"] == (0, 0, 0)
+    count, files, merged = done["finances_income"]
+    assert count == 20 and merged < files and merged <= store.buckets
+    assert {t: rows(store.table(t), "*") for t in before} == before
+    assert by_table(jobs.compact_store(store, 2**20))["finances_income"] == (20, merged, merged)
+    deliver(4)
+    assert store.table("finances_income").count() == store.table("city").count() == 25
