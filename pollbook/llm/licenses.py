@@ -3,15 +3,19 @@
 A paragraph is a line, or a run of lines without a blank one between. It is classified by a sparse logistic regression over its word pairs, trained on
 licence notices and on plain paragraphs of the corpus. The class "none" competes with the
 families, and a family counts only above a probability that no held-out plain paragraph
-reaches. Each prediction must then be confirmed by its templates: most word pairs of one
-known notice have to stand in the paragraph.
+reaches; among those are paragraphs that speak of licences without being a notice. Each prediction
+must then be confirmed by its templates: most word pairs of one known notice have to stand in the
+paragraph.
 
-Only word pairs with a weight or in a template matter, and there are few of them, so the
-corpus meets them in a broadcast join and little is left to group.
+A paragraph that misses so few pairs of a notice holds at least one of a few telling words. Texts and
+paragraphs without any of them are passed over, which changes no result. Only word pairs with a
+weight or in a template matter, so the rest meets them in a broadcast join.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -67,50 +71,93 @@ NOTICES = {
 FAMILIES = sorted(NOTICES)
 PLAIN_PARAGRAPHS = 3000
 CONFIRMED = 0.7  # share of a notice's word pairs that the paragraph must hold
+VARIANTS = 12  # altered copies of each notice to train on
+
+# Repeats are possessive: they never give back what they matched, so long ones need no stack.
+_WORD = r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*+"
+_BLANK_LINES = r"\n(?:[ \t\r]*+\n)++"
+# Too common to tell a notice from other English text.
+_COMMON = {"the", "this", "that", "with", "under", "and", "any", "are", "is", "of", "to", "in", "or", "by", "not", "may", "you", "it", "all", "for", "at", "as", "on", "an", "be", "can", "has", "from", "work", "following"}
+
+
+def telling_words() -> list[str]:
+    """Words of which every confirmed paragraph has one.
+
+    For each notice, uncommon words are taken until the pairs without any of them are too few to
+    confirm it.
+    """
+    found: set[str] = set()
+    for notice in (n for family in FAMILIES for n in NOTICES[family]):
+        words = re.findall(r"[^\W_]+(?:[-.][^\W_]+)*", notice.lower())
+        pairs = set(zip(words, words[1:]))
+        while len(left := [p for p in pairs if not found & set(p)]) >= CONFIRMED * len(pairs):
+            often = Counter(w for p in left for w in set(p))
+            found.add(max(often, key=lambda w: (w not in _COMMON, often[w], w)))
+    return sorted(found)
+
+
+def _telling(text: Column) -> Column:
+    return text.rlike(r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, telling_words())) + r")(?![\p{L}\p{N}])")
 
 
 def word_pairs(text: Column) -> Column:
     """Neighbouring words in lower case; hyphens and inner points belong to a word."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"), F.lit(0))
+    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
     return F.when(F.size(words) > 1, F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
                                                 lambda a, b: F.concat_ws(" ", a, b))).otherwise(F.array().cast("array<string>"))
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    """(id, key, paragraph, wrapped, text): every line, and every run of lines without a blank one between.
+    """(id, key, paragraph, wrapped, text): lines, and runs of lines without a blank one between, with a telling word.
 
     A notice may fill one line or be wrapped over several. ``paragraph`` is the number of the first line.
     """
+    docs = docs.filter(_telling(whole_text()))
     blank = r"^[ \t\r]*$"
     parts = docs.select(row_id().alias("id"), text_hash().alias("key"), F.split(whole_text(), r"\n").alias("lines"),
-                        F.filter(F.split(whole_text(), r"\n(?:[ \t\r]*\n)+"), lambda x: ~x.rlike(r"^[ \t\r\n]*$")).alias("runs"))
+                        F.filter(F.split(whole_text(), _BLANK_LINES), lambda x: ~x.rlike(r"^[ \t\r\n]*$")).alias("runs"))
     opens = F.filter(F.transform("lines", lambda x, i: F.when(
         ~x.rlike(blank) & F.coalesce(F.get("lines", i - 1).rlike(blank), F.lit(True)), i)), lambda i: i.isNotNull())
     runs = F.filter(F.zip_with(opens, "runs", lambda i, x: F.struct(i.alias("paragraph"), F.lit(True).alias("wrapped"), x.alias("text"))),
                     lambda r: r["text"].contains("\n"))
     single = F.transform("lines", lambda x, i: F.struct(i.alias("paragraph"), F.lit(False).alias("wrapped"), x.alias("text")))
-    return parts.select("id", "key", F.inline(F.concat(single, runs)))
+    return parts.select("id", "key", F.inline(F.filter(F.concat(single, runs), lambda p: _telling(p["text"]))))
+
+
+def _smallest(texts: DataFrame, most: int) -> DataFrame:
+    """(order, text): at most ``most`` distinct texts, those with the smallest hashes."""
+    texts = texts.select(F.xxhash64("text").alias("order"), "text")
+    chosen = texts.select("order").distinct().orderBy("order").limit(most)
+    return texts.join(F.broadcast(chosen), "order").distinct()
 
 
 def train(docs: DataFrame, plain: int = PLAIN_PARAGRAPHS) -> tuple[DataFrame, list[float], float]:
     """Weights (pair, w: one per class), intercepts, and the least probability of a family.
 
-    Plain paragraphs are at most ``plain`` distinct ones of the corpus, chosen by hash; those
-    that speak of licences or copyright are left out. A fifth of them is held out to calibrate.
+    Notices are trained with altered copies, in which words are missing. Plain paragraphs are at
+    most ``plain`` distinct lines of the corpus, chosen by hash, and as many paragraphs with a telling
+    word that holds no notice. A fifth of them is kept out of training to calibrate.
     """
     spark = docs.sparkSession
     notices = literal_rows(spark, [{"text": n, "label": i + 1} for i, f in enumerate(FAMILIES) for n in NOTICES[f]],
                            "text: string, label: double")
-    texts = (_paragraphs(docs).filter("text <> ''").filter(~F.col("text").rlike("(?i)licen[sc]|copyright|software"))
-             .select(F.xxhash64("text").alias("order"), "text"))
-    chosen = texts.select("order").distinct().orderBy("order").limit(plain)
-    parts = (texts.join(F.broadcast(chosen), "order").distinct()
-             .select("text", F.lit(0.0).alias("label"), (F.pmod("order", F.lit(5)) == 0).alias("held")))
+    words = F.split("text", " ")
+    # A short notice differs from those of other families in a word or two, so it stays as it is.
+    copies = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(VARIANTS)), lambda c: F.array_join(F.filter(
+        words, lambda w, i: (c == 0) | (F.size(words) < 10) | (F.pmod(F.xxhash64(w, i, c), F.lit(8)) > 0)), " ")))
+    notices = notices.withColumn("copies", copies).select(
+        F.explode("copies").alias("text"), "label", (20.0 / F.size("copies")).alias("weight"))
+    chosen = _smallest(docs.select(whole_text().alias("text")), plain)
+    lines = chosen.select(F.explode(F.split("text", r"\n")).alias("text")).filter("text <> ''")
+    templates = F.array(*[F.array_distinct(word_pairs(F.lit(n))) for f in FAMILIES for n in NOTICES[f]])
+    hard = (_smallest(_paragraphs(docs).select("text"), plain).withColumn("pairs", word_pairs(F.col("text")))
+            .filter(~F.exists(templates, lambda n: F.size(F.array_intersect("pairs", n)) >= CONFIRMED * F.size(n))).select("order", "text"))
+    parts = (_smallest(lines, plain).unionByName(hard).distinct()
+             .select("text", F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"), (F.pmod("order", F.lit(5)) == 0).alias("held")))
     rows = (notices.withColumn("held", F.lit(False)).unionByName(parts)
-            .withColumn("pairs", F.array_distinct(word_pairs(F.col("text")))).select("label", "held", "pairs").checkpoint())
-    weight = F.when(F.col("label") == 0, 1.0).otherwise(20.0)
+            .withColumn("pairs", F.array_distinct(word_pairs(F.col("text")))).select("label", "weight", "held", "pairs").checkpoint())
     vectors = CountVectorizer(inputCol="pairs", outputCol="features", binary=True, vocabSize=20_000).fit(rows.filter("label > 0"))
-    data = vectors.transform(rows).withColumn("weight", weight)
+    data = vectors.transform(rows)
     model = LogisticRegression(family="multinomial", regParam=2e-3, elasticNetParam=0.5, maxIter=60,
                                weightCol="weight").fit(data.filter("NOT held"))
     matrix = model.coefficientMatrix.toArray()

@@ -1,15 +1,17 @@
-"""Removes passages that repeat earlier ones, by hashes of short runs of lines.
-
-A line ends at a line break or after a sentence, so a passage is found wherever it stands.
-Every line opens a gram, the shortest run of lines from it with ``gram_words`` words, and
-every line closes one, the shortest such run up to it. A gram spans as many lines as that
-takes. In any run of lines with ``gram_words`` words or more, the grams that lie inside it
-cover all its lines: those opened by its lines reach to its last gram, and the one closed by
-its last line covers the rest. Equal runs hold equal grams, so a repeated run goes as a whole.
-
-Grams meet at the first place that holds each one: a minimum per hash, never pairs of places.
-All but the first place lose the lines. Only hashes and positions are shuffled until the texts
-are rewritten.
+"""Removes passages that repeat earlier ones, by winnowing over the hashes of their lines.
+
+A line ends at a line break or after a sentence, so a passage is found wherever it stands. Of any
+``WINDOW`` lines in a row, the one with the smallest hash is an anchor (of equal ones the last), and
+so is every line of some length. Equal passages have equal anchors inside, wherever they stand. The
+fingerprints of a text are its stretches from one anchor to the next, and long lines by themselves.
+
+Fingerprints meet at the first place that holds each one: a minimum per hash, never pairs of
+places. A match is extended both ways while the lines agree; beyond ``WINDOW`` lines there is
+another fingerprint. Matches that continue each other form a run, and all but its first place
+lose it. Only hashes and positions are shuffled until the texts are rewritten.
+
+Every repeated passage of 50 words or more holds a fingerprint: a long line, or two anchors, for it
+has two lines of middling length or two windows. Runs of fewer than ``LEAST_WORDS`` words always stay.
 """
 
 from __future__ import annotations
@@ -22,7 +24,11 @@ from pyspark.sql import functions as F
 from pollbook.llm.rows import row_id, text_hash, whole_text
 from pollbook.session import run_folder
 
-GRAM_WORDS = 20
+LEAST_WORDS = 20  # of a run that is deleted
+WINDOW = 4
+ANCHOR_WORDS = 7  # a line of so many words is always an anchor
+ALONE_WORDS = 14  # and one of so many is also a fingerprint by itself
+FREQUENT = 1000  # at most so many fingerprints are in one row of so many or more
 
 
 def split_lines(text: Column) -> Column:
@@ -35,55 +41,82 @@ def _shown(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\n"))
 
 
-def _gram(i: Column, step: int, gram_words: int) -> Column:
-    """(gram, at, size) of the shortest run of lines with ``gram_words`` words from line i on, or up to it (step -1).
+def _words(line: Column) -> Column:
+    return F.size(F.split(line, " "))
 
-    NULL if the text has too few. Each line has a word, so ``gram_words`` lines are always enough.
-    """
-    out, words = None, F.lit(0)
-    for n in range(gram_words):
-        words = words + F.coalesce(F.get("w", i + step * n), F.lit(0))
-        at = i if step > 0 else i - n
-        hashed = F.xxhash64(*[F.get("h", at + m) for m in range(n + 1)])
-        run = F.struct(hashed.alias("gram"), at.alias("at"), F.lit(n + 1).alias("size"))
-        out = F.when(words >= gram_words, run) if out is None else out.when(words >= gram_words, run)
-    return out
 
+def _anchors() -> Column:
+    """The positions of the anchors among the lines with hashes ``h`` and numbers of words ``w``."""
+    def smallest(x: Column, i: Column) -> Column:
+        """Whether some window has line i as its last smallest; windows may reach beyond the text."""
+        after = [F.coalesce(F.get("h", i + k) > x, F.lit(True)) for k in range(1, WINDOW)]
+        before = [F.coalesce(F.get("h", i - k) >= x, F.lit(True)) for k in range(1, WINDOW)]
+        out = F.lit(False)
+        for k in range(WINDOW):
+            window = F.lit(True)
+            for ok in before[:k] + after[:WINDOW - 1 - k]:
+                window = window & ok
+            out = out | window
+        return out
 
-def _grams(docs: DataFrame, gram_words: int) -> DataFrame:
-    """(id, key, gram, at, size) of every gram; positions count the lines that are not blank."""
+    return F.filter(F.transform("h", lambda x, i: F.when((F.get("w", i) >= ANCHOR_WORDS) | smallest(x, i), i)), lambda i: i.isNotNull())
+
+
+def _fingerprints(docs: DataFrame) -> DataFrame:
+    """(id, key, gram, check, at, size, before, after) of every fingerprint; positions count the lines that are not blank.
+
+    ``gram`` and ``check`` are two hashes of its lines, 96 bits together, so that unrelated lines don't meet.
+    ``before`` and ``after`` are short hashes of the neighbouring lines, the nearest first.
+    """
     lines = docs.select(row_id().alias("id"), text_hash().alias("key"), split_lines(whole_text()).alias("lines"))
     shown = F.filter(F.transform("lines", _shown), lambda x: x != "")
     sized = lines.select("id", "key", shown.alias("shown")).select(
-        "id", "key", F.transform("shown", lambda x: F.xxhash64(x)).alias("h"),
-        F.transform("shown", lambda x: F.size(F.split(x, " "))).alias("w"))
-    opened = sized.withColumn("opened", F.transform("w", lambda _, i: _gram(i, 1, gram_words)))
+        "id", "key", F.transform("shown", lambda x: F.xxhash64(x)).alias("h"), F.transform("shown", _words).alias("w"))
 
-    def closed(words: Column, i: Column) -> Column:
-        """The gram that line i closes, unless a line opens the same one; a long line does."""
-        return F.when(words < gram_words, _gram(i, -1, gram_words))
+    def stretch(at: Column, size: Column) -> Column:
+        short = lambda i: F.shiftright(F.get("h", i), 32).cast("int")
+        near = lambda first, step: F.struct(*[short(first + step * k).alias(f"l{k}") for k in range(WINDOW - 1)])
+        return F.struct(F.xxhash64(F.slice("h", at + 1, size)).alias("gram"), F.hash(F.slice("h", at + 1, size)).alias("check"), at.alias("at"), size.alias("size"),
+                        near(at - 1, -1).alias("before"), near(at + size, 1).alias("after"))
 
-    both = opened.withColumn("closed", F.filter(
-        F.transform("w", closed), lambda g: g.isNotNull() & (F.get("opened", g["at"])["size"] != g["size"])))
-    return both.select("id", "key", F.inline(F.concat(F.filter("opened", lambda g: g.isNotNull()), "closed")))
+    between = F.transform("anchors", lambda p, k: F.when(F.get("anchors", k + 1).isNotNull(), stretch(p, F.get("anchors", k + 1) - p + 1)))
+    alone = F.transform("anchors", lambda p: F.when(F.get("w", p) >= ALONE_WORDS, stretch(p, F.lit(1))))
+    found = F.filter(F.concat(between, alone), lambda g: g.isNotNull())
+    return sized.withColumn("anchors", _anchors()).select("id", "key", F.inline(found))
 
 
-def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """(id, key, gone): per document the positions, among its non-empty lines, that repeat earlier ones.
+def _agreeing(side: str) -> Column:
+    """How many neighbouring lines agree with those at the first place."""
+    out = F.lit(WINDOW - 1)
+    for k in reversed(range(WINDOW - 1)):
+        out = F.when(F.col(f"{side}.l{k}") == F.col(f"first.{side}.l{k}"), out).otherwise(k)
+    return out
+
 
-    Documents are ordered by id and text hash; within a document by position. Rows that are
-    equal in doc_id and text count as one document.
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """(id, key, matches): per document its stretches of lines that an earlier place has too.
+
+    A match is (other, shift, from, to): the first place's document, how far it lies back, and the
+    lines of this document. Documents are ordered by id and text hash; within a document by
+    position. Rows that are equal in doc_id and text count as one document.
     """
     spark, path = docs.sparkSession, run_folder(docs.sparkSession, "lines")
-    _grams(docs, gram_words).write.parquet(path)  # hashed once, read for the first places and for matches
+    _fingerprints(docs).write.parquet(path)  # hashed once, read for the first places and for matches
     grams = spark.read.parquet(path)
-    place = F.struct("id", "key", "at")
-    first = (grams.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .filter("first <> last").select("gram", "first"))
-    later = grams.join(first, "gram").filter(place != F.col("first"))
-    runs = later.groupBy("id", "key").agg(F.collect_set(F.struct("at", "size")).alias("runs"))
-    covered = F.flatten(F.transform("runs", lambda r: F.sequence(r["at"], r["at"] + r["size"] - 1)))
-    return runs.select("id", "key", F.array_distinct(covered).alias("gone"))
+    gram, place = ["gram", "check"], F.struct("id", "key", "at")
+    first = (grams.groupBy(*gram).agg(F.min(F.struct("id", "key", "at", "before", "after")).alias("first"), F.max(place).alias("last"),
+                                       F.count(F.lit(1)).alias("n"))
+             .filter(F.struct("first.id", "first.key", "first.at") != F.col("last")))
+    first.write.parquet(f"{path}-first")
+    first = spark.read.parquet(f"{path}-first")
+    # A fingerprint that is everywhere would fill one task of the join; there are few such, so they
+    # go to all tasks instead.
+    often = F.broadcast(first.filter(F.col("n") >= F.lit(grams.count() / FREQUENT)).select(*gram, "first"))
+    rest = grams.join(often.select(*gram), gram, "left_anti").join(first.select(*gram, "first"), gram)
+    later = grams.join(often, gram).unionByName(rest).filter(place != F.struct("first.id", "first.key", "first.at"))
+    match = F.struct(F.struct("first.id", "first.key").alias("other"), (F.col("at") - F.col("first.at")).alias("shift"),
+                     (F.col("at") - _agreeing("before")).alias("from"), (F.col("at") + F.col("size") - 1 + _agreeing("after")).alias("to"))
+    return later.groupBy("id", "key").agg(F.sort_array(F.collect_set(match)).alias("matches"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -91,19 +124,46 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def drop_repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
+def _runs(words: Column) -> Column:
+    """The lines of all runs of ``LEAST_WORDS`` or more: matches of one other place that touch, joined."""
+    none = F.array().cast("array<struct<from:int,to:int>>")
+
+    def closed(acc: Column) -> Column:
+        """The runs so far, with the open one if it is long enough."""
+        size = acc["to"] - acc["from"] + 1
+        enough = F.aggregate(F.slice(words, acc["from"] + 1, size), F.lit(0), lambda a, b: a + b) >= LEAST_WORDS
+        return F.when((acc["to"] >= 0) & enough, F.array_append(acc["runs"], F.struct(acc["from"], acc["to"]))).otherwise(acc["runs"])
+
+    def step(acc: Column, m: Column) -> Column:
+        goes_on = (m["other"] == acc["other"]) & (m["shift"] == acc["shift"]) & (m["from"] <= acc["to"] + 1)
+        return F.when(F.coalesce(goes_on, F.lit(False)), F.struct(
+            acc["other"].alias("other"), acc["shift"].alias("shift"), acc["from"].alias("from"),
+            F.greatest(acc["to"], m["to"]).alias("to"), acc["runs"].alias("runs"))).otherwise(F.struct(
+                m["other"].alias("other"), m["shift"].alias("shift"), m["from"].alias("from"), m["to"].alias("to"), closed(acc).alias("runs")))
+
+    start = F.struct(F.lit(None).cast("struct<id:bigint,key:bigint>").alias("other"), F.lit(0).alias("shift"), F.lit(0).alias("from"),
+                     F.lit(-1).alias("to"), none.alias("runs"))
+    runs = F.aggregate("matches", start, step, closed)
+    return F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r["from"], r["to"]))))
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated run of lines deleted from all but its first document.
 
-    Every run of at least ``gram_words`` words that occurred before is deleted, none with fewer. All rows and columns stay, in the same order of columns; if
-    n_chars is among them it counts what is left. A text that repeats earlier ones throughout
-    becomes empty. Texts without repeats, NULL and empty texts are unchanged.
+    Runs of 50 words or more are always found, shorter ones mostly, and none with fewer than
+    ``LEAST_WORDS`` words goes. A few lines at the ends of a run may stay if they stood elsewhere before.
+    All rows and columns stay, in the same order of columns; if n_chars is among them it counts what is
+    left. A text that repeats earlier ones throughout becomes empty. Texts without repeats, NULL and
+    empty texts are unchanged.
     """
     rows = docs.select(F.struct("*").alias("row"), row_id().alias("id"), text_hash().alias("key"))
-    joined = rows.join(repeated_lines(docs, gram_words), ["id", "key"], "left")
-    lines = joined.withColumn("lines", F.when(F.col("gone").isNotNull(), split_lines(F.col("row.text"))))
+    joined = rows.join(repeated_stretches(docs), ["id", "key"], "left")
+    lines = joined.withColumn("lines", F.when(F.col("matches").isNotNull(), split_lines(F.col("row.text"))))
     # Positions among non-empty lines, back to positions in the text.
     filled = F.filter(F.transform("lines", lambda x, i: F.when(_shown(x) != "", i)), lambda i: i.isNotNull())
-    gone = _once(filled, lambda f: F.transform("gone", lambda i: F.get(f, i)))
+    lines = lines.withColumn("filled", filled)
+    words = F.transform("filled", lambda i: _words(_shown(F.get("lines", i))))
+    gone = F.transform(_once(words, _runs), lambda i: F.get("filled", i))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("removed"))
     text = F.array_join(_once(F.col("lines"), lambda x: F.transform("kept", lambda i: F.get(x, i))), "")
     rewritten = (lines.withColumn("removed", gone)

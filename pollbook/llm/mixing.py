@@ -29,7 +29,8 @@ BLOCK_WORDS = 256
 SHARD_BLOCKS = 16384
 
 _ROUNDS = 24
-_TOGETHER = 50_000  # rows that one task numbers in order
+_TOGETHER = 5000  # rows that are added up in order together
+_SLOTS = 20_000  # blocks of the mix that one task looks up
 
 
 def _written(df: DataFrame, label: str) -> DataFrame:
@@ -175,9 +176,11 @@ def mix_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most_repeat
     cut = cut.select("*", start.alias("start"),
                      (F.least((F.col("block") + 1) * block_words, last) - F.col("first") - start).alias("length"))
 
-    draws = _draws(sources, shard_blocks).withColumn("number", F.explode(F.sequence(F.col("before"), F.col("before") + F.col("n") - 1)))
-    shards = F.floor((F.coalesce(F.sum("taken_blocks"), F.lit(0)) - 1) / shard_blocks) + 1
-    shards = max(sources.agg(shards).first()[0], 1)
+    total = sources.agg(F.sum("taken_blocks")).first()[0] or 0
+    shards = (total - 1) // shard_blocks + 1 or 1
+    # A draw is one short row for thousands of blocks, so the draws are dealt out before they are listed.
+    draws = _draws(sources, shard_blocks).repartition(total // _SLOTS + 1, "rank", "shard", "before").withColumn(
+        "number", F.explode(F.sequence(F.col("before"), F.col("before") + F.col("n") - 1)))
     number, size = F.col("number"), F.col("blocks")
     slots = draws.join(sources.select("rank", "blocks"), "rank").select(
         "rank", F.coalesce("shard", F.pmod(F.xxhash64("rank", "number"), F.lit(shards))).alias("shard"),

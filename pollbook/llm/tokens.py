@@ -30,7 +30,8 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Marks such as <|endoftext|>, which have an id of their own wherever they stand in a text.
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
         self.pieces = _SPACED if self._whole(" ") else _LOWERED
@@ -45,8 +46,8 @@ class Encoder:
         return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
     def encode(self, text: str) -> bytes:
-        # Normalising may join characters across pieces; "<|" may open a tokenizer's own mark.
-        if "<|" in text or not unicodedata.is_normalized("NFC", text):
+        # Normalising may join characters across pieces, and so may the dot that İ leaves in lower case.
+        if "İ" in text or not unicodedata.is_normalized("NFC", text) or any(m in text for m in self.marks):
             return self._whole(text)
         pieces = self.pieces.findall(text)
         out = list(map(self.known.get, pieces))

@@ -29,6 +29,7 @@ LEAST_DEVIATION = 4.0  # standard deviations above chance
 TRAINING_DOCUMENTS = 4000
 TRAINING_CHARS = 50_000
 CONTRAST = 2  # plain documents a toxic one, when character groups are chosen
+SUSPICIOUS = -1.0  # log-odds from which a sentence adds to its document's score
 _END = re.compile(r"[\n.!?]+")
 _GAP = re.compile(r"\W")
 
@@ -92,8 +93,10 @@ class ToxicityModel:
         return ends, z
 
     def score(self, z: np.ndarray) -> float:
-        """The document's score from the log-odds of its sentences."""
-        return float(-np.expm1(-_softplus(self.bias) - _softplus(z[z > self.bias]).sum()))
+        """The document's score from the log-odds of its sentences: the noisy-or of the suspicious
+        ones, or else that of the likeliest. A long clean text has any number of others."""
+        counted = z[z > SUSPICIOUS] if z.max() > SUSPICIOUS else z.max()
+        return float(-np.expm1(-_softplus(counted).sum()))
 
 
 def telling_groups(texts: list[str], toxic: np.ndarray) -> list[str]:
