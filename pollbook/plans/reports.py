@@ -321,9 +321,8 @@ def donor_retention(feeds: Feeds) -> DataFrame:
     groups = first.groupBy("first_year").agg(F.count(F.lit(1)).alias("donors"))
     gave = (given.join(first, "bank_book_number").groupBy("first_year", "year")
             .agg(F.count(F.lit(1)).alias("gave"), _money().alias("total_amount")))
-    last = given.agg(F.max("year").alias("last"))
-    years = (groups.crossJoin(last)  # one row
-             .select("first_year", "donors", F.explode(F.sequence("first_year", "last")).alias("year")))
+    last = given.select(F.max("year")).scalar()
+    years = groups.select("first_year", "donors", F.explode(F.sequence("first_year", last)).alias("year"))
     return years.join(gave, ["first_year", "year"], "left").select(
         "first_year", "year", "donors", F.coalesce("gave", F.lit(0)).cast("long").alias("gave"),
         (F.coalesce("gave", F.lit(0)) / F.col("donors")).alias("rate"),
