@@ -2,16 +2,18 @@
 
 A line ends at a line break or after a sentence, so a passage is found wherever it stands. Of any
 ``WINDOW`` lines in a row, the one with the smallest hash is an anchor (of equal ones the last), and
-so is every line of some length. Equal passages have equal anchors inside, wherever they stand. The
-fingerprints of a text are its stretches from one anchor to the next, and long lines by themselves.
+so is every long line. Lines of middling length go before short ones, which many texts share. Equal
+passages have equal anchors inside, wherever they stand. The fingerprints of a text are its anchors,
+but short ones count only together with the lines up to the next anchor.
 
 Fingerprints meet at the first place that holds each one: a minimum per hash, never pairs of
 places. A match is extended both ways while the lines agree; beyond ``WINDOW`` lines there is
 another fingerprint. Matches that continue each other form a run, and all but its first place
 lose it. Only hashes and positions are shuffled until the texts are rewritten.
 
-Every repeated passage of 50 words or more holds a fingerprint: a long line, or two anchors, for it
-has two lines of middling length or two windows. Runs of fewer than ``LEAST_WORDS`` words always stay.
+Every repeated passage of 50 words or more holds a fingerprint. With fewer than four lines it has a
+long one; otherwise each of its lines lies in a window, so a line of middling length gives an anchor,
+and without any it has over eight lines and two anchors. Runs of fewer than ``LEAST_WORDS`` words always stay.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from pollbook.session import run_folder
 
 LEAST_WORDS = 20  # of a run that is deleted
 WINDOW = 4
-ANCHOR_WORDS = 7  # a line of so many words is always an anchor
-ALONE_WORDS = 14  # and one of so many is also a fingerprint by itself
+MIDDLING_WORDS = 7  # an anchor of so many words is a fingerprint by itself
+LONG_WORDS = 14  # a line of so many words is always an anchor
 FREQUENT = 1000  # at most so many fingerprints are in one row of so many or more
 
 
@@ -46,11 +48,11 @@ def _words(line: Column) -> Column:
 
 
 def _anchors() -> Column:
-    """The positions of the anchors among the lines with hashes ``h`` and numbers of words ``w``."""
+    """The positions of the anchors, from the lines' ranks ``r`` and numbers of words ``w``."""
     def smallest(x: Column, i: Column) -> Column:
         """Whether some window has line i as its last smallest; windows may reach beyond the text."""
-        after = [F.coalesce(F.get("h", i + k) > x, F.lit(True)) for k in range(1, WINDOW)]
-        before = [F.coalesce(F.get("h", i - k) >= x, F.lit(True)) for k in range(1, WINDOW)]
+        after = [F.coalesce(F.get("r", i + k) > x, F.lit(True)) for k in range(1, WINDOW)]
+        before = [F.coalesce(F.get("r", i - k) >= x, F.lit(True)) for k in range(1, WINDOW)]
         out = F.lit(False)
         for k in range(WINDOW):
             window = F.lit(True)
@@ -59,7 +61,7 @@ def _anchors() -> Column:
             out = out | window
         return out
 
-    return F.filter(F.transform("h", lambda x, i: F.when((F.get("w", i) >= ANCHOR_WORDS) | smallest(x, i), i)), lambda i: i.isNotNull())
+    return F.filter(F.transform("r", lambda x, i: F.when((F.get("w", i) >= LONG_WORDS) | smallest(x, i), i)), lambda i: i.isNotNull())
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
@@ -79,10 +81,14 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
         return F.struct(F.xxhash64(F.slice("h", at + 1, size)).alias("gram"), F.hash(F.slice("h", at + 1, size)).alias("check"), at.alias("at"), size.alias("size"),
                         near(at - 1, -1).alias("before"), near(at + size, 1).alias("after"))
 
-    between = F.transform("anchors", lambda p, k: F.when(F.get("anchors", k + 1).isNotNull(), stretch(p, F.get("anchors", k + 1) - p + 1)))
-    alone = F.transform("anchors", lambda p: F.when(F.get("w", p) >= ALONE_WORDS, stretch(p, F.lit(1))))
+    short = lambda at: F.get("w", at) < MIDDLING_WORDS
+    following = lambda k: F.get("anchors", k + 1)
+    between = F.transform("anchors", lambda p, k: F.when((short(p) | short(following(k))) & following(k).isNotNull(), stretch(p, following(k) - p + 1)))
+    alone = F.transform("anchors", lambda p: F.when(~short(p), stretch(p, F.lit(1))))
     found = F.filter(F.concat(between, alone), lambda g: g.isNotNull())
-    return sized.withColumn("anchors", _anchors()).select("id", "key", F.inline(found))
+    # Ranks are hashes without their sign, negative for lines that go before short ones.
+    rank = F.transform("h", lambda x, i: F.when(short(i), F.abs(F.shiftright(x, 1))).otherwise(-F.abs(F.shiftright(x, 1)) - 1))
+    return sized.withColumn("r", rank).withColumn("anchors", _anchors()).select("id", "key", F.inline(found))
 
 
 def _agreeing(side: str) -> Column:
@@ -151,7 +157,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated run of lines deleted from all but its first document.
 
     Runs of 50 words or more are always found, shorter ones mostly, and none with fewer than
-    ``LEAST_WORDS`` words goes. A few lines at the ends of a run may stay if they stood elsewhere before.
+    ``LEAST_WORDS`` words goes. Lines of a run that stood in other company before may stay, with their
+    neighbours, as each fingerprint is compared only with its first place.
     All rows and columns stay, in the same order of columns; if n_chars is among them it counts what is
     left. A text that repeats earlier ones throughout becomes empty. Texts without repeats, NULL and
     empty texts are unchanged.
