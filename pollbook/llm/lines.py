@@ -44,7 +44,7 @@ def _shown(line: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.size(F.split(line, " "))
+    return 1 + F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
 
 
 def _anchors() -> Column:
