@@ -3,6 +3,8 @@
 Each index is a join path through the model (for example election → address → district
 street → district and street) projected to name keys and the id a load needs. They are
 plain DataFrames; Spark broadcasts them when their size allows and shuffles otherwise.
+Addresses and elections are kept in the store as they are looked up, so that a load joins the
+four tables behind them for new rows only.
 """
 
 from __future__ import annotations
@@ -46,20 +48,26 @@ def district_street_index(store: CampaignStore) -> DataFrame:
 
 def address_index(store: CampaignStore) -> DataFrame:
     """Registered dwellings keyed by district, street, building and apartment."""
-    r = store.table("registration_info").select(
-        "registration_id", "district_street_id", name_key("building_number").alias("building_key"),
-        name_key("apartment_number").alias("apartment_key"))
-    return r.join(district_street_index(store), "district_street_id").select(
-        "district_key", "street_key", "building_key", "apartment_key", "registration_id")
+    def entries(dwellings: DataFrame) -> DataFrame:
+        r = dwellings.select(
+            "registration_id", "district_street_id", name_key("building_number").alias("building_key"),
+            name_key("apartment_number").alias("apartment_key"))
+        return r.join(district_street_index(store), "district_street_id").select(
+            "district_key", "street_key", "building_key", "apartment_key", "registration_id")
+
+    return store.index("address_names", "registration_info", entries)
 
 
 def election_index(store: CampaignStore) -> DataFrame:
     """Elections keyed by the poll that feeds name: district, street and voting date."""
-    e = store.table("elections").select("elections_id", F.col("address_id").alias("registration_id"),
-                                        "voting_date")
-    r = store.table("registration_info").select("registration_id", "district_street_id")
-    return (e.join(r, "registration_id").join(district_street_index(store), "district_street_id")
-            .select("district_key", "street_key", "voting_date", "elections_id"))
+    addresses = address_index(store).select("registration_id", "district_key", "street_key")
+
+    def entries(elections: DataFrame) -> DataFrame:
+        e = elections.select("elections_id", F.col("address_id").alias("registration_id"), "voting_date")
+        return e.join(addresses, "registration_id").select(
+            "district_key", "street_key", "voting_date", "elections_id")
+
+    return store.index("poll_names", "elections", entries)
 
 
 def volunteer_index(store: CampaignStore, with_party: bool) -> DataFrame:

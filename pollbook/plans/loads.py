@@ -127,6 +127,18 @@ class LoadContext:
         """``batch`` with the campaigns that its names match."""
         return ix.lookup_campaign(batch, ix.campaign_index(self.store), single=self.rules.strict)
 
+    def unstored(self, rows: DataFrame, table: str, on: Sequence[str], stored: DataFrame | None = None,
+                 null_safe: Sequence[str] = ()) -> DataFrame:
+        """``rows`` without those whose ``on`` columns a row of ``table`` has.
+
+        ``stored`` gives the table's rows where the names of its columns differ. A filled table is first
+        reduced to the keys of ``rows``, which are written out for it.
+        """
+        filled = not self.store.is_empty(table)
+        if filled:
+            rows = self.stage(rows, f"{table}-unguarded")
+        return missing(rows, self.table(table) if stored is None else stored, on, null_safe, prune=filled)
+
     def absent(self, rows: DataFrame, table: str, parent: str | None, own: Sequence[Column]) -> DataFrame:
         """``rows`` without those that ``table`` has.
 
@@ -134,12 +146,11 @@ class LoadContext:
         ``own`` expressions are, and then only the first of equal new rows stays. NULL equals
         nothing.
         """
-        stored = self.table(table)
         if not self.rules.by_row:
-            return missing(rows, stored, [parent]) if parent else rows
+            return self.unstored(rows, table, [parent]) if parent else rows
         keys = [f"__own_{i}" for i in range(len(own))]
         named = [c.alias(k) for c, k in zip(own, keys)]
-        new = missing(rows.select("*", *named), stored.select(*named), keys)
+        new = self.unstored(rows.select("*", *named), table, keys, self.table(table).select(*named))
         return first_per_key(new, keys, ["ref"]).drop(*keys)
 
     def ids(self, df: DataFrame, table: str, order_by: Sequence[str]) -> DataFrame:
@@ -235,10 +246,10 @@ def load_donors(ctx: LoadContext) -> LoadResult:
     stored = ctx.table("campaign_donors").select(
         name_key("name").alias("name_key"), name_key("surname").alias("surname_key"))
     # Null-safe, or a replay would add everyone without a surname again.
-    people = missing(ok.filter(F.col("type_of_donor") == "individual"), stored,
-                     ["name_key", "surname_key"], null_safe=["surname_key"])
+    people = ctx.unstored(ok.filter(F.col("type_of_donor") == "individual"), "campaign_donors",
+                          ["name_key", "surname_key"], stored, null_safe=["surname_key"])
     people = first_per_key(people, ["name_key", "surname_key"], ["ref"])
-    firms = missing(ok.filter(F.col("type_of_donor") == "legal entity"), stored, ["name_key"])
+    firms = ctx.unstored(ok.filter(F.col("type_of_donor") == "legal entity"), "campaign_donors", ["name_key"], stored)
     firms = first_per_key(firms, ["name_key"], ["ref"])
     new = people.unionByName(firms)
     accepted = ctx.ids(new, "campaign_donors", ["ref"])
@@ -283,8 +294,7 @@ def load_donations(ctx: LoadContext) -> LoadResult:
         (F.col("amount_of_income").isNotNull() & F.col("amount").isNull(), "bad_amount"),
         (F.col("amount") <= 0, "not_positive"))
     ok = ok.withColumn("amount_of_income", F.col("amount"))
-    ok = missing(ok, ctx.table("finances_campaign_donors"),
-                 ["financial_income_id", "campaign_donor_id"])
+    ok = ctx.unstored(ok, "finances_campaign_donors", ["financial_income_id", "campaign_donor_id"])
     accepted = ctx.stage(ok, "finances_campaign_donors-accepted")
     return LoadResult("finances_campaign_donors", "donation_feed", accepted, rejects)
 
@@ -342,7 +352,7 @@ def load_campaigns(ctx: LoadContext) -> LoadResult:
         c, ctx, "political_campaign", "campaign_feed",
         (F.col("political_party_id").isNull() | F.col("candidates_id").isNull(), "unresolved"))
     pairs = ok.select("ref", "political_party_id", "candidates_id")
-    pairs = missing(pairs, ctx.table("political_campaign"), ["political_party_id", "candidates_id"])
+    pairs = ctx.unstored(pairs, "political_campaign", ["political_party_id", "candidates_id"])
     pairs = first_per_key(pairs, ["political_party_id", "candidates_id"], ["ref"])
     accepted = ctx.ids(pairs, "political_campaign", ["ref", "political_party_id", "candidates_id"])
     return LoadResult("political_campaign", "campaign_feed", accepted, rejects)
@@ -411,7 +421,7 @@ def load_district_streets(ctx: LoadContext) -> LoadResult:
     ok, rejects = _split(a, ctx, "district_street", "address_feed",
                          (F.col("district_id").isNull() | F.col("street_id").isNull(), "unresolved"))
     pairs = ok.select("ref", "district_id", "street_id")
-    pairs = missing(pairs, ctx.table("district_street"), ["district_id", "street_id"])
+    pairs = ctx.unstored(pairs, "district_street", ["district_id", "street_id"])
     pairs = first_per_key(pairs, ["district_id", "street_id"], ["ref"])
     accepted = ctx.ids(pairs, "district_street", ["ref", "district_id", "street_id"])
     return LoadResult("district_street", "address_feed", accepted, rejects)
@@ -458,9 +468,9 @@ def load_voters(ctx: LoadContext) -> LoadResult:
         (F.col("passport_number").isNull(), "null_value"),
         *_required_text("name", 20), *_required_text("surname", 20),
         *_required_date("dob_text", "date_of_birth"), *_required_label("gender", GENDERS))
-    ok = missing(ok, ctx.table("people_info"), ["passport_number"])
+    ok = ctx.unstored(ok, "people_info", ["passport_number"])
     if not ctx.rules.by_row:
-        ok = missing(ok, ctx.table("people_info"), ["registration_id"])
+        ok = ctx.unstored(ok, "people_info", ["registration_id"])
     ok = ctx.stage(ok, "people_info-guarded")
     first = first_per_key(ok, ["passport_number"], ["ref"])
     taken = (ok.join(first.select("ref"), "ref", "left_anti")
@@ -522,7 +532,7 @@ def load_participation(ctx: LoadContext) -> LoadResult:
     tuples = ok.select("passport_number", "district_key", "street_key", "voting_date").distinct()
     pairs = (tuples.join(elections, ["district_key", "street_key", "voting_date"])
              .select("passport_number", "elections_id").distinct())
-    pairs = missing(pairs, ctx.table("people_elections"), ["passport_number", "elections_id"])
+    pairs = ctx.unstored(pairs, "people_elections", ["passport_number", "elections_id"])
     accepted = ctx.stage(pairs, "people_elections-accepted")
     return LoadResult("people_elections", "turnout_feed", accepted, rejects)
 
@@ -545,8 +555,7 @@ def load_results(ctx: LoadContext) -> LoadResult:
         (F.col("voting_date").isNotNull() & F.col("elections_id").isNull(), "unresolved"))
     pairs = ok.select("ref", "political_campaign_id", "elections_id",
                       "number_of_votes_for_candidates")
-    pairs = missing(pairs, ctx.table("political_campaign_elections"),
-                    ["political_campaign_id", "elections_id"])
+    pairs = ctx.unstored(pairs, "political_campaign_elections", ["political_campaign_id", "elections_id"])
     pairs = first_per_key(pairs, ["political_campaign_id", "elections_id"], ["ref"])
     accepted = ctx.stage(pairs, "political_campaign_elections-accepted")
     return LoadResult("political_campaign_elections", "tally_feed", accepted, rejects)
@@ -603,8 +612,7 @@ def load_election_shifts(ctx: LoadContext) -> LoadResult:
             (F.col("elections_id").isNull(), "unresolved"),
             *_required_time("start_text", "start_time"), *_required_time("end_text", "end_time"))])
     pairs = ok.select("ref", "elections_id", "campaign_volunteers_id", "start_time", "end_time")
-    pairs = missing(pairs, ctx.table("elections_campaign_volunteers"),
-                    ["elections_id", "campaign_volunteers_id"])
+    pairs = ctx.unstored(pairs, "elections_campaign_volunteers", ["elections_id", "campaign_volunteers_id"])
     pairs = first_per_key(pairs, ["elections_id", "campaign_volunteers_id"], ["ref"])
     accepted = ctx.stage(pairs, "elections_campaign_volunteers-accepted")
     return LoadResult("elections_campaign_volunteers", "shift_feed", accepted, rejects)
@@ -648,8 +656,7 @@ def load_event_shifts(ctx: LoadContext) -> LoadResult:
         (F.col("campaign_volunteers_id").isNull(), "unresolved"),
         *_required_time("start_text", "start_time"), *_required_time("end_text", "end_time"))
     pairs = ok.select("ref", "events_id", "campaign_volunteers_id", "start_time", "end_time")
-    pairs = missing(pairs, ctx.table("campaign_volunteers_events"),
-                    ["events_id", "campaign_volunteers_id"])
+    pairs = ctx.unstored(pairs, "campaign_volunteers_events", ["events_id", "campaign_volunteers_id"])
     pairs = first_per_key(pairs, ["events_id", "campaign_volunteers_id"], ["ref"])
     accepted = ctx.stage(pairs, "campaign_volunteers_events-accepted")
     return LoadResult("campaign_volunteers_events", "shift_feed", accepted, rejects)
@@ -668,7 +675,7 @@ def load_event_campaigns(ctx: LoadContext) -> LoadResult:
         (F.col("event_day").isNotNull() & F.col("events_id").isNull(), "unresolved"),
         (F.col("date_text").isNull(), "unresolved"))
     pairs = ok.select("events_id", "political_campaign_id").distinct()
-    pairs = missing(pairs, ctx.table("events_campaign"), ["events_id", "political_campaign_id"])
+    pairs = ctx.unstored(pairs, "events_campaign", ["events_id", "political_campaign_id"])
     accepted = ctx.stage(pairs, "events_campaign-accepted")
     return LoadResult("events_campaign", "rally_feed", accepted, rejects)
 

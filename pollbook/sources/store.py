@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import threading
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ INCOME_ORIGIN_SCHEMA = StructType([
     StructField("run_id", StringType()),
 ])
 
+# Table property with the largest id that an append has stored.
+LAST_ID = "pollbook.last_id"
+
 LOAD_LOG_SCHEMA = StructType([
     StructField("run_id", StringType()), StructField("table_name", StringType()),
     StructField("appended_rows", LongType()), StructField("rejected_rows", LongType()),
@@ -78,6 +82,7 @@ class CampaignStore:
         self._stage_ids = itertools.count()
         # Appends to one shared table from concurrent loads must not overlap.
         self._side_lock = threading.Lock()
+        self._index_lock = threading.RLock()
 
     # -- definition ------------------------------------------------------------------
     def name(self, table: str) -> str:
@@ -147,6 +152,8 @@ class CampaignStore:
             cols = TABLES[t].column_names + ([AUDIT_COLUMN] if with_audit else [])
             self._bucketed(rows.select(*cols), t).write.insertInto(self.name(t))
             self.spark.catalog.refreshTable(self.name(t))
+            if TABLES[t].serial:
+                self._note_last_id(t, other.max_id(t))
         return self
 
     def has_audit_column(self, table: str) -> bool:
@@ -167,10 +174,45 @@ class CampaignStore:
         return self.spark.table(self.name(table))
 
     def max_id(self, table: str) -> int:
-        """The largest id given out; for incomes also by a run that stopped before it stored them."""
-        serial = TABLES[table].serial
+        """The largest id given out; for incomes also by a run that stopped before it stored them.
+
+        Every append notes its last id with the table. Only ids above that are looked for, in case a
+        run stopped between the two, and the statistics in the Parquet files rule out all others.
+        """
+        serial, noted = TABLES[table].serial, self._noted_last_id(table)
         tables = [table, "income_origin"] if table == "finances_income" else [table]
-        return max(int(self.table(t).agg(F.max(serial)).first()[0] or 0) for t in tables)
+        return max(int(self.table(t).filter(F.col(serial) > noted).agg(F.max(serial)).first()[0] or noted)
+                   for t in tables)
+
+    def _noted_last_id(self, table: str) -> int:
+        noted = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
+        return int(noted.get(LAST_ID, 0))
+
+    def _note_last_id(self, table: str, last: int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{LAST_ID}' = '{last}')")
+
+    def index(self, name: str, table: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``build(rows of table)``, kept in the store and extended by the rows that came since.
+
+        ``build`` has to turn each row into its entries on its own. Stored rows never change and new
+        ones have larger ids, so only rows above the last id that the index covers are built. Each
+        extension is a partition, added once it is written in full: a stopped run leaves none.
+        """
+        serial = TABLES[table].serial
+        with self._index_lock:
+            last = self.max_id(table)
+            if not self.spark.catalog.tableExists(self.name(name)):
+                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in build(self.table(table)).schema)
+                self.spark.sql(f"CREATE TABLE {self.name(name)} ({columns}, up_to BIGINT) USING parquet "
+                               f"PARTITIONED BY (up_to) LOCATION '{self.location}/{name}-{uuid.uuid4().hex[:8]}'")
+            parts = self.spark.sql(f"SHOW PARTITIONS {self.name(name)}").collect()
+            covered = max((int(p.partition.split("=")[1]) for p in parts), default=0)
+            if last > covered:
+                path = f"{self.location}/{name}-{uuid.uuid4().hex[:8]}"
+                build(self.table(table).filter(F.col(serial) > covered)).write.parquet(path)
+                self.spark.sql(f"ALTER TABLE {self.name(name)} ADD PARTITION (up_to = {last}) LOCATION '{path}'")
+        # The bound makes Spark look at the sizes of the partitions when it plans a join.
+        return self.table(name).filter(F.col("up_to") <= last).drop("up_to")
 
     def is_empty(self, table: str) -> bool:
         return self.table(table).isEmpty()
@@ -203,7 +245,7 @@ class CampaignStore:
         if found:
             sample = [tuple(r) for r in violations.limit(20).collect()]
             raise BatchRejected(table, found, sample)
-        appended = rows.count()
+        appended, last = rows.agg(F.count(F.lit(1)), F.max(spec.serial) if spec.serial else F.lit(None)).first()
         columns = [F.col(c) for c in spec.column_names]
         if self.has_audit_column(table):
             if keep_audit and AUDIT_COLUMN in rows.columns:
@@ -214,6 +256,8 @@ class CampaignStore:
         out = self._bucketed(rows.select(*columns), table)
         out.write.insertInto(self.name(table))
         self.spark.catalog.refreshTable(self.name(table))
+        if last is not None:
+            self._note_last_id(table, max(last, self._noted_last_id(table)))
         return appended
 
     def _bucketed(self, rows: DataFrame, table: str) -> DataFrame:
