@@ -29,11 +29,15 @@ class _Model:
     def __init__(self, vocabulary: int):
         self.counts = np.ones(vocabulary, dtype=np.int64)
         self.seen = self.waiting = 0
-        self.next1, self.sure1 = np.zeros(vocabulary, dtype=np.int64), np.zeros(vocabulary, dtype=np.int64)
-        self.next2, self.sure2 = np.zeros(_TABLE, dtype=np.int64), np.zeros(_TABLE, dtype=np.int64)
+        # What followed last, times 16, plus how often in a row (at most _SURE).
+        self.after1, self.after2 = np.zeros(vocabulary, dtype=np.int64), np.zeros(_TABLE, dtype=np.int64)
         self.right, self.asked = np.full(512, 0.4), np.full(512, 0.8)
+        self._weigh()
         self._cumulate()
 
+    def _weigh(self) -> None:
+        self.chance = np.clip(self.right / self.asked * _FLAG, 32, _FLAG - 32).astype(np.uint64)
+
     def _cumulate(self) -> None:
         self.frequency = self.counts.astype(np.uint64)
         self.before = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.uint64)
@@ -41,20 +45,18 @@ class _Model:
 
     def predict(self, last: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The candidate of each lane, and the frequency out of _FLAG that it is right."""
-        self.last, self.pair = last, (previous * 40503 + last * 31337) % _TABLE
-        a, b = self.next1[last], self.next2[self.pair]
-        self.a, self.b = a, b
-        s1, s2 = self.sure1[last], self.sure2[self.pair]
-        self.state = (s2 * 16 + s1) * 2 + (a == b)
-        chance = self.right[self.state] / self.asked[self.state]
-        return np.where(s2 > 0, b, a), np.clip(chance * _FLAG, 32, _FLAG - 32).astype(np.uint64)
+        self.last, self.pair = last, (previous * 40503 + last * 31337) & (_TABLE - 1)
+        one, two = self.after1[last], self.after2[self.pair]
+        self.a, self.b, self.s1, self.s2 = one >> 4, two >> 4, one & _SURE, two & _SURE
+        self.state = (self.s2 * 16 + self.s1) * 2 + (self.a == self.b)
+        return np.where(self.s2 > 0, self.b, self.a), self.chance[self.state]
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
         self.right += np.bincount(self.state, hit, 512)
         self.asked += np.bincount(self.state, minlength=512)
-        self.sure1[self.last] = np.where(self.a == ids, np.minimum(self.sure1[self.last] + 1, _SURE), 1)
-        self.sure2[self.pair] = np.where(self.b == ids, np.minimum(self.sure2[self.pair] + 1, _SURE), 1)
-        self.next1[self.last], self.next2[self.pair] = ids, ids
+        self._weigh()
+        self.after1[self.last] = ids * 16 + np.where(self.a == ids, np.minimum(self.s1 + 1, _SURE), 1)
+        self.after2[self.pair] = ids * 16 + np.where(self.b == ids, np.minimum(self.s2 + 1, _SURE), 1)
         np.add.at(self.counts, ids, 24)
         self.seen += len(ids)
         self.waiting += len(ids)

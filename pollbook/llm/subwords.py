@@ -1,185 +1,117 @@
-"""SentencePiece encoding and decoding as joins.
+"""SentencePiece encoding and decoding of whole texts.
 
 Pieces never reach from one word into the next, nor from letters into punctuation if the model
-has no such piece, so each distinct word of the corpus is encoded once. Its substrings are joined to the piece table; the matches, grouped by word, are the edges
-of a lattice, which a fold over the word turns into its segmentation.
-
-Texts are never shuffled. The words that each make up more than a ``COMMON``-th of all words (so
-there are fewer than ``COMMON``, however large the corpus) go to every worker, which replaces
-them where the text lies. Only the other words are joined to the table of encoded words.
+has no such piece, so words are encoded apart, where the text lies: nothing is shuffled. A
+word is a lattice whose edges are its substrings that the piece table has. A fold over the edges
+gives the segmentation.
 
 Byte-pair models define the segmentation by merges, best piece first, and not as the path of
-the highest total score: the fold therefore merges neighbouring edges in that order. Characters
-without a piece become bytes. Words over ``LONGEST`` characters (rare) go to the library itself.
+the highest total score: the fold therefore takes the edges in that order, each as soon as two
+neighbouring pieces form it. Characters without a piece become bytes.
 """
 
 from __future__ import annotations
 
 import re
+from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollbook.llm.rows import literal_array, whole_text
-from pollbook.session import run_folder
 
 BLANK = "▁"
-LONGEST = 48
-COMMON = 1_000_000
-WORDS_A_TASK = 50_000
+_KEPT = 1_000_000  # words remembered by a worker, at most
+_LONGEST = 48  # longer words rarely repeat and are not remembered
 _MARKS = r"\x00-\x1f!-/:-@\[-`{-~\x80-\xbf\u2000-\u206f"
 
+_encoders: dict[str, "WordEncoder"] = {}
 
-def _ordinary_pieces(model_path: str) -> pd.DataFrame:
-    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    rows = [(model.id_to_piece(i), i, -model.get_score(i)) for i in range(model.get_piece_size())
-            if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-    return pd.DataFrame(rows, columns=["piece", "id", "rank"])
-
-
-def piece_table(spark: SparkSession, model_path: str) -> DataFrame:
-    """(piece, id, rank) of every ordinary piece; a lower rank merges first."""
-    return spark.createDataFrame(_ordinary_pieces(model_path), "piece string, id int, rank double")
 
-
-def word_pattern(model_path: str) -> str:
+def word_pattern(pieces: dict[str, int]) -> str:
     """What counts as a word: the blanks before it, then letters or marks, or both if some piece holds both."""
-    mixed = f"[{_MARKS}][^{BLANK}{_MARKS}]|[^{BLANK}{_MARKS}][{_MARKS}]"
-    if _ordinary_pieces(model_path)["piece"].str.contains(mixed).any():
+    mixed = re.compile(f"[{_MARKS}][^{BLANK}{_MARKS}]|[^{BLANK}{_MARKS}][{_MARKS}]")
+    if any(map(mixed.search, pieces)):
         return f"{BLANK}*[^{BLANK}]+|{BLANK}+"
     return f"{BLANK}*(?:[{_MARKS}]+|[^{BLANK}{_MARKS}]+)|{BLANK}+"
 
 
-def split_words(text: Column, pattern: str) -> Column:
-    """Words with the blanks before them; the text gets a blank in front, as the models expect."""
-    marked = F.concat(F.lit(BLANK), F.replace(text, F.lit(" "), F.lit(BLANK)))
-    return F.when(text != "", F.regexp_extract_all(marked, F.lit(pattern), F.lit(0)))
-
+class WordEncoder:
+    """Encodes texts to the bytes of little-endian 32-bit ids."""
 
-def _merge(state: Column) -> Column:
-    """Joins the two neighbouring pieces whose union ranks best; unchanged if there are none.
-
-    The state holds the bounds between pieces and the edges that may still join some. Edges that
-    begin or end at a bound that went are dropped with it, so later steps have less to search.
-    """
-    bounds, edges = state["bounds"], state["edges"]
-    place = lambda at: F.array_position(bounds, at)
-    best = F.array_min(F.transform(F.filter(edges, lambda e: place(e["end"]) == place(e["start"]) + 2),
-                                   lambda e: F.struct(e["rank"], e["start"])))
-    middle = F.get(bounds, place(best["start"]).cast("int"))
-    merged = F.struct(F.array_remove(bounds, middle).alias("bounds"),
-                      F.filter(edges, lambda e: (e["start"] != middle) & (e["end"] != middle)).alias("edges"))
-    return F.when(middle.isNotNull(), merged).otherwise(state)
-
-
-def _encode_word(model: sentencepiece.SentencePieceProcessor, word: str) -> list[int]:
-    """The library puts a blank in front of what it encodes; words inside a run of text have none."""
-    if word.startswith(BLANK):
-        return model.encode(word[1:].replace(BLANK, " "), num_threads=1)
-    return model.encode("\n" + word, num_threads=1)[len(model.encode("\n", num_threads=1)):]
-
-
-def encode_words(words: DataFrame, pieces: DataFrame, model_path: str, first_byte: int) -> DataFrame:
-    """(word, n, ids) for a table of distinct words; n is passed on.
-
-    Words are dealt to tasks before they are taken apart, so a lattice never leaves its task.
-    """
-    tasks = words.count() // WORDS_A_TASK + 1
-    size = F.length("word")
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    spans = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda s: F.transform(
-        F.sequence(s + 1, F.least(s + longest, size)), lambda e: F.struct(s.alias("start"), e.alias("end")))))
-    lattice = (words.filter(size <= LONGEST).repartition(tasks, "word").select("word", "n", F.explode(spans).alias("span"))
-               .withColumn("piece", F.col("word").substr(F.col("span.start") + 1, F.col("span.end") - F.col("span.start")))
-               .join(F.broadcast(pieces), "piece", "left")
-               .filter("id IS NOT NULL OR span.end = span.start + 1")  # keeps words without any piece
-               .groupBy("word", "n").agg(F.collect_list(F.struct("span.start", "span.end", "rank", "id")).alias("edges")))
-    joining = F.filter("edges", lambda e: e["end"] > e["start"] + 1)
-    begin = F.struct(F.sequence(F.lit(0), size).alias("bounds"), joining.alias("edges"))
-    bounds = F.aggregate(F.sequence(F.lit(1), size), begin, lambda state, _: _merge(state), lambda state: state["bounds"])
-    cut = lattice.withColumn("bounds", bounds)
-
-    def ids_of(start: Column, end: Column) -> Column:
-        known = F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end) & e["id"].isNotNull())
-        code = F.hex(F.encode(F.substring("word", start + 1, F.lit(1)), "UTF-8"))
-        as_bytes = F.transform(F.sequence(F.lit(0), (F.length(code) / 2).cast("int") - 1),
-                               lambda i: F.conv(F.substring(code, i * 2 + 1, F.lit(2)), 16, 10).cast("int") + first_byte)
-        return F.when(F.size(known) > 0, F.array(F.get(known, F.lit(0))["id"])).otherwise(as_bytes)
-
-    pairs = F.zip_with(F.slice("bounds", F.lit(1), F.size("bounds") - 1), F.slice("bounds", F.lit(2), F.size("bounds") - 1), ids_of)
-
-    @F.pandas_udf("array<int>")
-    def by_library(words: pd.Series) -> pd.Series:
+    def __init__(self, model_path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        return pd.Series([_encode_word(model, w) for w in words])
-
-    return cut.select("word", "n", F.flatten(pairs).alias("ids")).union(
-        words.filter(size > LONGEST).select("word", "n", by_library("word").alias("ids")))
-
-
-def _replace_common(spark: SparkSession, table: DataFrame, pattern: str, common: int):
-    """A function of texts: the ids between their other words (``runs``), and those words (``rare``)."""
-    total = table.agg(F.sum("n")).first()[0] or 0
-    often = table.filter((F.length("word") <= LONGEST) & (F.col("n") * common > total)).select("word", "ids").toArrow()
-    known = spark.sparkContext.broadcast({w: np.array(ids, "<i4").tobytes() for w, ids in zip(*(c.to_pylist() for c in often.columns))})
-    words_of = re.compile(pattern).findall
-
-    @F.arrow_udf("struct<runs: array<array<int>>, rare: array<string>>")
-    def replace(texts: pa.Array) -> pa.Array:
-        look_up = known.value.get
-        parts, run_ends, text_ends, rare, n = [], [0], [0], [], 0
-        for text in texts.to_pylist():
-            words = words_of(BLANK + text.replace(" ", BLANK)) if text else []
-            ids = list(map(look_up, words))
-            gaps = [i for i, x in enumerate(ids) if x is None] if None in ids else []
-            for a, b in zip([0, *(i + 1 for i in gaps)], [*gaps, len(ids)]):
-                parts.append(b"".join(ids[a:b]))
-                n += len(parts[-1]) // 4
-                run_ends.append(n)
-            text_ends.append(len(run_ends) - 1)
-            rare.append([words[i] for i in gaps])
-        runs = pa.ListArray.from_arrays(pa.array(run_ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4")))
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(text_ends, pa.int32()), runs),
-                                           pa.array(rare, pa.list_(pa.string()))], ["runs", "rare"])
-
-    return replace
-
-
-def encode_documents(docs: DataFrame, model_path: str, common: int = COMMON) -> DataFrame:
+        ordinary = [i for i in range(model.get_piece_size())
+                    if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
+        self.ids = {model.id_to_piece(i): i for i in ordinary}
+        self.ranks = {model.id_to_piece(i): -model.get_score(i) for i in ordinary}  # a lower rank merges first
+        self.first_byte = model.piece_to_id("<0x00>")
+        self.words_of = re.compile(word_pattern(self.ids)).findall
+        self.known: dict[str, bytes] = {}
+
+    def segment(self, word: str) -> list[str]:
+        """The pieces of a word, in time that hardly grows faster than its length."""
+        rank_of, size = self.ranks.get, len(word)
+        end, before = list(range(1, size + 1)), list(range(-1, size))  # of the piece that starts at each place
+        edges = [(rank, a, a + 2) for a in range(size - 1) if (rank := rank_of(word[a:a + 2])) is not None]
+        heapify(edges)
+        while edges:
+            _, a, b = heappop(edges)
+            middle = end[a]
+            if not a < middle < b or end[middle] != b:  # one of its two pieces has gone into another
+                continue
+            end[a], end[middle], before[b] = b, 0, a
+            left = before[a]
+            if left >= 0 and (rank := rank_of(word[left:b])) is not None:
+                heappush(edges, (rank, left, b))
+            if b < size and (rank := rank_of(word[a:end[b]])) is not None:
+                heappush(edges, (rank, a, end[b]))
+        return [word[a:b] for a, b in enumerate(end) if b]
+
+    def _encode_word(self, word: str) -> bytes:
+        ids: list[int] = []
+        for piece in self.segment(word):
+            if piece in self.ids:
+                ids.append(self.ids[piece])
+            else:
+                ids.extend(self.first_byte + byte for byte in piece.encode())
+        found = np.array(ids, "<i4").tobytes()
+        if len(word) <= _LONGEST:
+            if len(self.known) >= _KEPT:
+                self.known.clear()
+            self.known[word] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The text gets a blank in front, as the models expect."""
+        words = self.words_of(BLANK + text.replace(" ", BLANK)) if text else []
+        look_up = self.known.get
+        return b"".join([look_up(word) or self._encode_word(word) for word in words])
+
+
+def word_encoder(model_path: str) -> WordEncoder:
+    """This worker's encoder for a model file; what it remembers lasts over tasks."""
+    if model_path not in _encoders:
+        _encoders[model_path] = WordEncoder(model_path)
+    return _encoders[model_path]
+
+
+def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """doc_id and ids of every document, as the SentencePiece library encodes its text.
 
     NULL and empty texts have no ids. Rows equal in doc_id and text get the same ids. Other
     columns are ignored, and an empty table gives no rows.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "subwords")
-    first_byte = sentencepiece.SentencePieceProcessor(model_file=model_path).piece_to_id("<0x00>")
-    pattern = word_pattern(model_path)
-    rows = docs.select("doc_id", whole_text().alias("text"))
-
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    words = written(rows.select(F.explode(split_words(F.col("text"), pattern)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
-    table = written(encode_words(words, piece_table(spark, model_path), model_path, first_byte), "encoded")
-    replaced = _replace_common(spark, table, pattern, common)(F.col("text"))
-    # The row numbers are fixed by being written; they are shorter to shuffle than ids with hashes.
-    placed = written(rows.select("doc_id", F.monotonically_increasing_id().alias("row"), replaced.alias("found"))
-                     .select("doc_id", "row", "found.*"), "placed")
-
-    open_rows = placed.filter(F.size("rare") > 0)
-    missing = (open_rows.select("row", F.posexplode("rare").alias("at", "word"))
-               .join(table.select("word", "ids"), "word")
-               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts")))
-    # Each rare word follows the run of the same number; the last run has none after it.
-    none = F.array().cast("array<int>")
-    filled = F.flatten(F.zip_with("runs", "parts.ids", lambda run, word: F.concat(run, F.coalesce(word, none))))
-    return (placed.filter(F.size("rare") == 0).select("doc_id", F.flatten("runs").alias("ids"))
-            .union(open_rows.join(missing, "row").select("doc_id", filled.alias("ids"))))
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        found = [word_encoder(model_path).encode(text.as_py()) for text in texts]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+
+    return docs.select("doc_id", encode(whole_text()).alias("ids"))
 
 
 def decode_ids(ids: Column, model_path: str) -> Column:
