@@ -78,6 +78,7 @@ def _narrow(low, span, at, start, size, total) -> None:
 def _full(low, span, at) -> np.ndarray:
     """Which lanes of ``at`` have a finished word at the top, after closing intervals that straddle."""
     settled = (low[at] ^ (low[at] + span[at])) < _TOP
+    at = np.arange(len(low))[at]
     tight = ~settled & (span[at] < _BOTTOM)
     if tight.any():
         which = at[tight]
@@ -92,7 +93,9 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     if not n:
         return head
     lanes, steps = _lanes(n)
-    ids = ids.astype(np.int64)
+    grid = np.zeros(lanes * steps, dtype=np.int64)
+    grid[:n] = ids
+    grid = grid.reshape(lanes, steps).T.copy()  # one row for each step
     model = _Model(vocabulary)
     low, span = np.zeros(lanes, dtype=np.uint64), np.full(lanes, _ALL)
     words, used = np.zeros((lanes, 4 * steps + 8), dtype="<u2"), np.zeros(lanes, dtype=np.int64)
@@ -107,13 +110,13 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     last, previous = np.zeros(lanes, dtype=np.int64), np.zeros(lanes, dtype=np.int64)
     every = np.arange(lanes)
     for t in range(steps):
-        at = every[:max(0, -(-(n - t) // steps))]
-        now = ids[at * steps + t]
+        at = slice(max(0, -(-(n - t) // steps)))
+        now = grid[t, at]
         guess, sure = model.predict(last[at], previous[at])
         hit = guess == now
         _narrow(low, span, at, np.where(hit, np.uint64(0), sure), np.where(hit, sure, np.uint64(_FLAG) - sure), np.uint64(_FLAG))
         settle(at)
-        missed, rest = at[~hit], now[~hit]
+        missed, rest = every[at][~hit], now[~hit]
         if len(missed):
             _narrow(low, span, missed, model.before[rest], model.frequency[rest], model.before[-1])
             settle(missed)
@@ -130,7 +133,7 @@ def decode(block: bytes) -> np.ndarray:
     """The ids of a block; raises ValueError if they don't match its checksum."""
     n, vocabulary, checksum = struct.unpack_from("<III", block)
     lanes, steps = _lanes(n)
-    ids = np.zeros(lanes * steps, dtype=np.int64)
+    grid = np.zeros((steps, lanes), dtype=np.int64)
     if n:
         used = np.frombuffer(block, "<u4", lanes, 12).astype(np.int64)
         words = np.append(np.frombuffer(block, "<u2", offset=12 + 4 * lanes), np.zeros(8, "<u2")).astype(np.uint64)
@@ -153,24 +156,25 @@ def decode(block: bytes) -> np.ndarray:
             pull(every)
         last, previous = np.zeros(lanes, dtype=np.int64), np.zeros(lanes, dtype=np.int64)
         for t in range(steps):
-            at = every[:max(0, -(-(n - t) // steps))]
+            at = slice(max(0, -(-(n - t) // steps)))
             now, sure = model.predict(last[at], previous[at])
             value = (code[at] - low[at]) // (span[at] // np.uint64(_FLAG))
             hit = value < sure
             _narrow(low, span, at, np.where(hit, np.uint64(0), sure), np.where(hit, sure, np.uint64(_FLAG) - sure), np.uint64(_FLAG))
             settle(at)
-            missed = at[~hit]
+            missed = every[at][~hit]
             if len(missed):
                 total = model.before[-1]
                 value = np.minimum((code[missed] - low[missed]) // (span[missed] // total), total - _ONE)
-                rest = np.searchsorted(model.before, value, side="right") - 1
+                order, rest = np.argsort(value), np.empty(len(value), dtype=np.int64)
+                rest[order] = np.searchsorted(model.before, value[order], side="right") - 1  # faster in ascending order
                 now[~hit] = rest
                 _narrow(low, span, missed, model.before[rest], model.frequency[rest], total)
                 settle(missed)
             model.learn(now, hit)
             previous[at], last[at] = last[at], now
-            ids[at * steps + t] = now
-    out = ids[:n].astype("<u4")
+            grid[t, at] = now
+    out = grid.T.ravel()[:n].astype("<u4")
     if zlib.crc32(out.tobytes()) != checksum:
         raise ValueError("a block of token ids does not match its checksum")
     return out

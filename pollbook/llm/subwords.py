@@ -13,6 +13,7 @@ neighbouring pieces form it. Characters without a piece become bytes.
 from __future__ import annotations
 
 import re
+from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -78,18 +79,21 @@ class WordEncoder:
                 ids.append(self.ids[piece])
             else:
                 ids.extend(self.first_byte + byte for byte in piece.encode())
-        found = np.array(ids, "<i4").tobytes()
-        if len(word) <= _LONGEST:
-            if len(self.known) >= _KEPT:
-                self.known.clear()
-            self.known[word] = found
-        return found
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text gets a blank in front, as the models expect."""
         words = self.words_of(BLANK + text.replace(" ", BLANK)) if text else []
-        look_up = self.known.get
-        return b"".join([look_up(word) or self._encode_word(word) for word in words])
+        if len(self.known) > _KEPT:
+            self.known.clear()
+        new = set(words).difference(self.known)
+        for word in new:
+            self.known[word] = self._encode_word(word)
+        found = b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > _LONGEST:
+                del self.known[word]
+        return found
 
 
 def word_encoder(model_path: str) -> WordEncoder:

@@ -50,17 +50,15 @@ class Encoder:
         if "İ" in text or not unicodedata.is_normalized("NFC", text) or any(m in text for m in self.marks):
             return self._whole(text)
         pieces = self.pieces.findall(text)
-        out = list(map(self.known.get, pieces))
-        if None in out:
-            gaps = [i for i, x in enumerate(out) if x is None]
-            new = list(dict.fromkeys([pieces[i] for i in gaps]))
-            found = dict(zip(new, self._each(new)))
-            for i in gaps:
-                out[i] = found[pieces[i]]
-            if len(self.known) + len(found) > _KEPT:
-                self.known.clear()
-            self.known.update((x, y) for x, y in found.items() if len(x) <= _LONGEST)
-        return b"".join(out)
+        if len(self.known) > _KEPT:
+            self.known.clear()
+        if new := list(set(pieces).difference(self.known)):
+            self.known.update(zip(new, self._each(new)))
+        found = b"".join(map(self.known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > _LONGEST:
+                del self.known[piece]
+        return found
 
 
 def encoder(path: str) -> Encoder:
