@@ -65,3 +65,19 @@ def test_guard_against_bucketed_table_shuffles_only_the_batch(spark):
     tree = text.split("\n\n")[0]
     assert "Bucketed: true" in text
     assert tree.count("Exchange (") == 1
+
+
+def test_campaigns_are_counted_by_name_before_records_meet_them(spark):
+    from pollbook.plans.indexes import campaign_match_counts
+
+    # Made-up campaigns: three of one party, one of another.
+    campaigns = spark.createDataFrame(
+        [("ALPHA", "ANN", "LEE", 1), ("ALPHA", "BO", "LEE", 2), ("ALPHA", "CY", "ROE", 3), ("BETA", "ANN", "LEE", 4)],
+        "c_party_key string, c_cand_key string, c_cand_surname_key string, political_campaign_id long")
+    records = spark.createDataFrame(
+        [(1, "ALPHA", None, None), (2, "ALPHA", None, "LEE"), (3, "BETA", "ANN", "LEE"), (4, "OMEGA", None, None),
+         (5, None, "ANN", "LEE")], "ref long, party_key string, cand_key string, cand_surname_key string")
+    counts = campaign_match_counts(records, campaigns, "ref")
+    assert sorted(map(tuple, counts.collect())) == [(1, 3), (2, 2), (3, 1), (4, 0), (5, 0)]
+    steps = [line for line in plan(counts).splitlines() if "Join " in line or "Aggregate " in line]
+    assert "Join" in steps[0]
