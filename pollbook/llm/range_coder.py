@@ -29,6 +29,7 @@ class _Model:
     def __init__(self, vocabulary: int):
         self.counts = np.ones(vocabulary, dtype=np.int64)
         self.seen = self.waiting = 0
+        self.uncounted: list[np.ndarray] = []
         # What followed last, times 16, plus how often in a row (at most _SURE).
         self.after1, self.after2 = np.zeros(vocabulary, dtype=np.int64), np.zeros(_TABLE, dtype=np.int64)
         self.right, self.asked = np.full(512, 0.4), np.full(512, 0.8)
@@ -36,9 +37,12 @@ class _Model:
         self._cumulate()
 
     def _weigh(self) -> None:
-        self.chance = np.clip(self.right / self.asked * _FLAG, 32, _FLAG - 32).astype(np.uint64)
+        self.chance = np.minimum(np.maximum(self.right / self.asked * _FLAG, 32), _FLAG - 32).astype(np.uint64)
 
     def _cumulate(self) -> None:
+        if self.uncounted:
+            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts)) * 24
+            self.uncounted.clear()
         self.frequency = self.counts.astype(np.uint64)
         self.before = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.uint64)
         self.waiting = 0
@@ -52,12 +56,14 @@ class _Model:
         return np.where(self.s2 > 0, self.b, self.a), self.chance[self.state]
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        self.right += np.bincount(self.state, hit, 512)
-        self.asked += np.bincount(self.state, minlength=512)
+        asked = np.bincount(self.state * 2 + hit, minlength=1024).reshape(512, 2)
+        self.right += asked[:, 1]
+        self.asked += asked.sum(axis=1)
         self._weigh()
-        self.after1[self.last] = ids * 16 + np.where(self.a == ids, np.minimum(self.s1 + 1, _SURE), 1)
-        self.after2[self.pair] = ids * 16 + np.where(self.b == ids, np.minimum(self.s2 + 1, _SURE), 1)
-        np.add.at(self.counts, ids, 24)
+        once = ids * 16 + 1
+        self.after1[self.last] = once + np.minimum(self.s1, _SURE - 1) * (self.a == ids)
+        self.after2[self.pair] = once + np.minimum(self.s2, _SURE - 1) * (self.b == ids)
+        self.uncounted.append(ids)
         self.seen += len(ids)
         self.waiting += len(ids)
         if self.waiting * 8 >= self.seen:
@@ -75,15 +81,26 @@ def _narrow(low, span, at, start, size, total) -> None:
     span[at] = part * size
 
 
+def _choose(low, span, at, sure, hit) -> None:
+    """Narrows each lane to the part for a right candidate, ``sure`` out of _FLAG, or to the rest."""
+    part = span[at] >> _WORD
+    right = part * sure
+    low[at] += right * ~hit
+    span[at] = np.where(hit, right, (part << _WORD) - right)
+
+
 def _full(low, span, at) -> np.ndarray:
     """Which lanes of ``at`` have a finished word at the top, after closing intervals that straddle."""
-    settled = (low[at] ^ (low[at] + span[at])) < _TOP
-    at = np.arange(len(low))[at]
-    tight = ~settled & (span[at] < _BOTTOM)
-    if tight.any():
-        which = at[tight]
-        span[which] = (~low[which] + _ONE) & (_BOTTOM - _ONE)
-    return at[settled | tight]
+    bottom, width = low[at], span[at]
+    found = np.flatnonzero(((bottom ^ (bottom + width)) < _TOP) | (width < _BOTTOM))
+    # A slice of lanes starts at the first.
+    full = found if isinstance(at, slice) else at[found]
+    if len(full):
+        bottom = bottom[found]
+        tight = full[(bottom ^ (bottom + width[found])) >= _TOP]
+        if len(tight):
+            span[tight] = (~low[tight] + _ONE) & (_BOTTOM - _ONE)
+    return full
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -114,9 +131,10 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
         now = grid[t, at]
         guess, sure = model.predict(last[at], previous[at])
         hit = guess == now
-        _narrow(low, span, at, np.where(hit, np.uint64(0), sure), np.where(hit, sure, np.uint64(_FLAG) - sure), np.uint64(_FLAG))
+        _choose(low, span, at, sure, hit)
         settle(at)
-        missed, rest = every[at][~hit], now[~hit]
+        missed = np.flatnonzero(~hit)
+        rest = now[missed]
         if len(missed):
             _narrow(low, span, missed, model.before[rest], model.frequency[rest], model.before[-1])
             settle(missed)
@@ -158,17 +176,16 @@ def decode(block: bytes) -> np.ndarray:
         for t in range(steps):
             at = slice(max(0, -(-(n - t) // steps)))
             now, sure = model.predict(last[at], previous[at])
-            value = (code[at] - low[at]) // (span[at] // np.uint64(_FLAG))
-            hit = value < sure
-            _narrow(low, span, at, np.where(hit, np.uint64(0), sure), np.where(hit, sure, np.uint64(_FLAG) - sure), np.uint64(_FLAG))
+            hit = code[at] - low[at] < (span[at] >> _WORD) * sure
+            _choose(low, span, at, sure, hit)
             settle(at)
-            missed = every[at][~hit]
+            missed = np.flatnonzero(~hit)
             if len(missed):
                 total = model.before[-1]
                 value = np.minimum((code[missed] - low[missed]) // (span[missed] // total), total - _ONE)
                 order, rest = np.argsort(value), np.empty(len(value), dtype=np.int64)
                 rest[order] = np.searchsorted(model.before, value[order], side="right") - 1  # faster in ascending order
-                now[~hit] = rest
+                now[missed] = rest
                 _narrow(low, span, missed, model.before[rest], model.frequency[rest], total)
                 settle(missed)
             model.learn(now, hit)
